@@ -40,15 +40,23 @@ def violation_counter(rules: list[Expectation]) -> list[Column]:
         F.count_if(~r.passes()).alias(r.name) for r in rules]
 
 
-def apply_expectations(df: DataFrame, rules: list[Expectation]) -> tuple[DataFrame, Observation]:
+def apply_expectations(df: DataFrame, rules: list[Expectation],
+                       name: str | None = None) -> tuple[DataFrame, Observation | None]:
     """Apply rules to ``df``: warn keeps rows, drop filters them, fail aborts the job.
 
     Returns the resulting frame and an :class:`Observation` holding, once an
     action has run, the input row count (``__rows``) and the violation count of
-    each rule, measured before any row is dropped.
+    each rule, measured before any row is dropped. A streaming ``df`` reports
+    the same metrics per micro-batch in the query progress under ``name``
+    (``observedMetrics``), and no Observation is returned.
     """
-    obs = Observation(f"expectations_{uuid.uuid4().hex[:8]}")
-    out = df.observe(obs, *violation_counter(rules))
+    name = name or f"expectations_{uuid.uuid4().hex[:8]}"
+    if df.isStreaming:
+        obs = None
+        out = df.observe(name, *violation_counter(rules))
+    else:
+        obs = Observation(name)
+        out = df.observe(obs, *violation_counter(rules))
     for r in rules:
         if r.action == "drop":
             out = out.filter(r.passes())

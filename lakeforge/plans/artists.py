@@ -47,9 +47,13 @@ def enrich_artists(artists: DataFrame, albums: DataFrame, producers: DataFrame)
     return joined.select(*SILVER_COLUMNS)
 
 
-def silver_from(artists: DataFrame, albums: DataFrame, producers: DataFrame):
-    """Apply the silver quality rule, then enrich; returns (silver, observation)."""
-    kept, obs = apply_expectations(artists, [VALID_ARTIST_ID])
+def silver_from(artists: DataFrame, albums: DataFrame, producers: DataFrame, metrics_name: str | None = None):
+    """Apply the silver quality rule, then enrich; returns (silver, observation).
+
+    For a streaming input the violation counts appear in the query progress
+    under ``metrics_name``.
+    """
+    kept, obs = apply_expectations(artists, [VALID_ARTIST_ID], metrics_name)
     return enrich_artists(kept, albums, producers), obs
 
 
