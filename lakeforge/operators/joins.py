@@ -17,24 +17,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Lookups up to this many rows are broadcast to every task.
+#: Lookups whose input files total at most this many bytes are broadcast.
+#: Compressed Parquet grows several times in memory, so the bound is kept well
+#: below executor memory.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+#: Lookups without input files (derived frames) are broadcast up to this many rows.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``row_limit`` rows (stops counting past the limit)."""
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files ``df`` reads, from file metadata (no job runs).
+
+    An upper bound on what the lookup holds after filters and projections;
+    ``None`` when ``df`` does not read files.
+    """
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return int(total)
+
+
+def fits_broadcast(df: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT,
+                   row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` is proven small enough to copy to every task.
+
+    File-backed frames are checked by input bytes; others by counting rows
+    (the count stops past the limit).
+    """
+    size = input_bytes(df) if not df.isStreaming else None
+    if size is not None:
+        return size <= byte_limit
     return df.limit(row_limit + 1).count() <= row_limit
 
 
-def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint if its size is checked to be within ``row_limit``."""
-    return F.broadcast(df) if fits_broadcast(df, row_limit) else df
+def sized_broadcast(df: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint if its size is checked to be within the limits.
+
+    Beyond them the hint is left out and the planner picks a shuffle join,
+    which adaptive execution can still turn into a broadcast at runtime or
+    split where keys are skewed.
+    """
+    return F.broadcast(df) if fits_broadcast(df, byte_limit) else df
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
-                how: str = "left", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                how: str = "left", byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Join facts to a lookup table on one key, dropping the lookup's key column."""
-    right = sized_broadcast(lookup, row_limit).alias("__lk")
+    right = sized_broadcast(lookup, byte_limit).alias("__lk")
     cond = facts[fact_key] == F.col(f"__lk.`{lookup_key}`")
     joined = facts.join(right, cond, how)
     return joined.drop(F.col(f"__lk.`{lookup_key}`"))

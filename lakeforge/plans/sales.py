@@ -169,7 +169,7 @@ def sales_csv_raw_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_csv_header_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """A comma CSV export read with its header: names from the header, all values strings."""
-    return spark.read.option("header", "true").csv(_comma_export(spark, data_dir))
+    return read_csv(spark, _comma_export(spark, data_dir), header=True)
 
 
 # Reference SQL (DuckDB dialect) for the queries above.

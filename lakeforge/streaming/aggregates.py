@@ -4,18 +4,42 @@ The aggregation state lives in the streaming state store (keyed by group), so
 each run only reads new input. Complete mode re-emits every group after each
 micro-batch; the Parquet sink cannot take that, so ``foreachBatch`` writes the
 emitted groups as a new version of a table. The batch id is recorded with the
-version, which makes a replayed batch a no-op. Complete mode keeps every group
-in state, so it suits grouping keys with bounded cardinality.
+version, which makes a replayed batch a no-op.
+
+Complete mode keeps every group in state, so it suits grouping keys with
+bounded cardinality. Input is combined map-side before the shuffle, so the
+state partitions receive at most one row per group per input task; a few state
+partitions suffice however large the input grows, and ``state_partitions``
+sets how many (fixed by the checkpoint at the first run).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakeforge.operators.versioned import VersionedTable
 
+#: State partitions for bounded-cardinality aggregates.
+DEFAULT_STATE_PARTITIONS = 4
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Temporarily set the shuffle partition count (read when a stateful query first starts)."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
 
 def snapshot_writer(table: VersionedTable, transform: Callable[[DataFrame], DataFrame] | None = None,
                     operation: str = "STREAMING UPDATE"):
@@ -31,14 +55,25 @@ def snapshot_writer(table: VersionedTable, transform: Callable[[DataFrame], Data
     return write
 
 
-def run_complete_aggregate(stream: DataFrame, group_by: list[str], aggregates: list[Column], table: VersionedTable,
-                           checkpoint_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """Aggregate ``stream`` by ``group_by`` and keep ``table`` equal to the full result.
+def start_complete_aggregate(stream: DataFrame, group_by: list[str], aggregates: list[Column],
+                             table: VersionedTable, checkpoint_dir: str,
+                             transform: Callable[[DataFrame], DataFrame] | None = None,
+                             state_partitions: int | None = DEFAULT_STATE_PARTITIONS):
+    """Start a query keeping ``table`` equal to ``stream`` aggregated by ``group_by``.
 
-    Processes all available input, then stops.
+    It processes all available input, then stops; the caller awaits it.
     """
     agg = stream.groupBy(*group_by).agg(*aggregates)
-    query = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(snapshot_writer(table, transform)).trigger(availableNow=True).start())
+    with shuffle_partitions(stream.sparkSession, state_partitions):
+        return (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
+                .foreachBatch(snapshot_writer(table, transform)).trigger(availableNow=True).start())
+
+
+def run_complete_aggregate(stream: DataFrame, group_by: list[str], aggregates: list[Column], table: VersionedTable,
+                           checkpoint_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None,
+                           state_partitions: int | None = DEFAULT_STATE_PARTITIONS):
+    """Run :func:`start_complete_aggregate` to completion."""
+    query = start_complete_aggregate(stream, group_by, aggregates, table, checkpoint_dir, transform,
+                                     state_partitions)
     query.awaitTermination()
     return query

@@ -6,7 +6,8 @@ state with ``foreachBatch``: the state keeps the latest change per key, deletes
 included, with their sequence values, so late and repeated changes resolve the
 same way whatever their arrival order. Each fold is a new state version tagged
 with its batch id; replaying a batch finds its version already written and
-changes nothing. Rows with a NULL key or sequence go to a quarantine table.
+changes nothing. Rows with a NULL key or sequence go to a quarantine folder,
+one ``batch_id=<n>`` partition per micro-batch.
 """
 
 from __future__ import annotations
@@ -33,11 +34,8 @@ def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn):
         try:
             previous = state.read() if state.exists() else None
             _, stored, quarantine = apply(batch, previous)
-            quarantine_table = VersionedTable(spark, quarantine_root)
-            if not (quarantine_table.exists()
-                    and quarantine_table.latest().operation_parameters.get("batch_id", -1) >= batch_id):
-                quarantine_table.commit(quarantine, "APPEND", mode="append" if quarantine_table.exists() else "overwrite",
-                                        parameters={"batch_id": batch_id})
+            # One folder per batch: a replayed batch overwrites its own folder.
+            quarantine.write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
             state.commit(stored, "APPLY CHANGES", parameters={"batch_id": batch_id})
         finally:
             batch.unpersist()

@@ -71,7 +71,8 @@ def read_appended(spark: SparkSession, target_dir: str, schema: str | T.StructTy
     return reader.parquet(target_dir)
 
 
-def saved_schema(spark: SparkSession, landing_dir: str, schema_dir: str, fmt: str = "parquet") -> T.StructType:
+def saved_schema(spark: SparkSession, landing_dir: str, schema_dir: str, fmt: str = "parquet",
+                 options: dict | None = None) -> T.StructType:
     """The schema stored in ``schema_dir``, inferred from the landed files on first use.
 
     Later runs reuse the stored schema, so files landing afterwards cannot
@@ -79,7 +80,7 @@ def saved_schema(spark: SparkSession, landing_dir: str, schema_dir: str, fmt: st
     """
     if path_exists(spark, schema_dir):
         return T.StructType.fromJson(json.loads(spark.read.text(schema_dir).first()[0]))
-    schema = spark.read.format(fmt).load(landing_dir).schema
+    schema = spark.read.format(fmt).options(**(options or {})).load(landing_dir).schema
     spark.createDataFrame([(schema.json(),)], "value STRING").coalesce(1).write.text(schema_dir)
     return schema
 
@@ -91,7 +92,7 @@ def autoload(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_
     The schema location (read side) and the stream checkpoint (write side) are
     separate folders.
     """
-    schema = saved_schema(spark, landing_dir, schema_dir, fmt)
+    schema = saved_schema(spark, landing_dir, schema_dir, fmt, options)
     stream = stamped_stream(spark, landing_dir, schema, fmt, options)
     return run_to_table(stream, target_dir, checkpoint_dir)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.versioned import VersionedTable
 from lakeforge.plans.artists import ARTIST_FILE_SCHEMA, VALID_ARTIST_ID, silver_from, with_average
-from lakeforge.streaming.aggregates import run_complete_aggregate
+from lakeforge.streaming.aggregates import start_complete_aggregate
 from lakeforge.streaming.ingest import ingest_files, observed_total, run_to_table
 
 GOLD_KEYS = {"genre": "artist_genre", "producer": "producer_name"}
@@ -73,14 +73,18 @@ def refresh(spark: SparkSession, landing_dir: str, albums: DataFrame, producers:
     query = run_to_table(silver, layout.silver, layout.checkpoint("silver"))
     dropped = observed_total(query, "silver_quality", rule.name)
 
+    # The two gold aggregates read silver independently, so they run side by side.
     silver_stream = spark.readStream.schema(silver_schema(spark, albums, producers)).parquet(layout.silver)
-    for name, key in GOLD_KEYS.items():
-        table = VersionedTable(spark, layout.gold(name))
-        run_complete_aggregate(
+    queries = [
+        start_complete_aggregate(
             silver_stream, [key],
             [F.count("album_name").alias("count_of_albums"),
              F.sum("album_sales_in_million").cast("bigint").alias("total_sales_in_million")],
-            table, layout.checkpoint(f"gold_{name}"), transform=lambda b, k=key: with_average(b, k))
+            VersionedTable(spark, layout.gold(name)), layout.checkpoint(f"gold_{name}"),
+            transform=lambda b, k=key: with_average(b, k))
+        for name, key in GOLD_KEYS.items()]
+    for query in queries:
+        query.awaitTermination()
     return {rule.name: dropped}
 
 
