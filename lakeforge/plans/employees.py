@@ -241,6 +241,30 @@ def table_file_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_detail(version_sequence(spark, data_dir))
 
 
+def employee_decade_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and salary totals per age decade through views built on CTEs.
+
+    A stored view of employees with a known age; a second stored view defined
+    by a CTE over the first; and a query that reads it through a CTE nested in
+    a subquery. Views are inlined, so the filter and the aggregate run in one
+    plan over the Parquet scan.
+    """
+    db = unique_name("lakeforge_views")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{fresh_dir(spark, db)}'")
+    path = table_path(data_dir, "employees")
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.employees_known_age AS "
+              f"SELECT * FROM parquet.`{path}` WHERE age IS NOT NULL")
+    spark.sql(f"""CREATE OR REPLACE VIEW {db}.decade_salaries AS
+                  WITH by_decade AS (
+                      SELECT CAST((age DIV 10) * 10 AS INT) AS decade, salary FROM {db}.employees_known_age)
+                  SELECT decade, count(*) AS headcount, count(salary) AS paid_headcount,
+                         round(sum(salary), 2) AS total_salary
+                  FROM by_decade GROUP BY decade""")
+    return spark.sql(f"""SELECT decade, headcount, paid_headcount, total_salary FROM (
+                             WITH d AS (SELECT * FROM {db}.decade_salaries)
+                             SELECT * FROM d)""")
+
+
 # Reference SQL (DuckDB dialect) for the queries above.
 _UPDATED = ("SELECT id, name, surname, age, CASE WHEN age >= 60 THEN salary * 1.1 ELSE salary END AS salary "
             "FROM employees")
@@ -279,3 +303,7 @@ EMPLOYEES_TOP_EARNERS_CTE_SQL = """
     FROM employees WHERE age IS NOT NULL AND salary IS NOT NULL GROUP BY 1"""
 EMPLOYEE_AGE_VIEWS_SQL = "SELECT * FROM employees WHERE age >= 40 UNION ALL SELECT * FROM employees WHERE age < 30"
 EMPLOYEES_CREATE_EMPTY_TABLE_SQL = "SELECT * FROM employees"
+EMPLOYEE_DECADE_VIEW_SQL = """
+    SELECT CAST(trunc(age / 10) * 10 AS INT) AS decade, count(*) AS headcount, count(salary) AS paid_headcount,
+           round(sum(salary), 2) AS total_salary
+    FROM employees WHERE age IS NOT NULL GROUP BY 1"""

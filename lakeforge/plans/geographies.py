@@ -69,3 +69,23 @@ GEOGRAPHIES_CITIES_PER_REGION_SQL = """
     SELECT region, country, list_sort(coalesce(list(DISTINCT city) FILTER (WHERE city IS NOT NULL), []))
            AS cities, count(DISTINCT id) AS n_ids
     FROM (""" + _GEO_SQL + ") GROUP BY region, country"
+
+
+def geographies_json_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the geography lines as text files, then read the folder with the JSON reader.
+
+    The reader infers the schema from the files; lines that are not JSON
+    objects land in ``_corrupt_record`` and, like lines without an id, are
+    dropped. ``source_file`` comes from the export's folder names.
+    """
+    path = fresh_dir(spark, "geo_json")
+    export_text_by(read_table(spark, data_dir, "geo_lines"), path, "line", "source_file", "line_id")
+    scanned = spark.read.option("pathGlobFilter", "*.txt").json(path)
+    text = {c: F.col(c).cast("string") if c in scanned.columns else F.lit(None).cast("string")
+            for c in ("region", "country", "city")}
+    ident = F.expr("try_cast(id AS BIGINT)") if "id" in scanned.columns else F.lit(None).cast("bigint")
+    return (scanned.select(ident.alias("id"), *[v.alias(k) for k, v in text.items()], "source_file")
+            .where(F.col("id").isNotNull()))
+
+
+GEOGRAPHIES_JSON_FOLDER_SCAN_SQL = _GEO_SQL

@@ -240,3 +240,17 @@ PLANETS_SUITABILITY_UDF_SQL = """
            CASE WHEN atm ->> 'exist' = 'Yes' AND atm ->> 'acid' = 'No' AND atm ->> 'polluted' = 'No'
                 THEN 'Life can thrive here' ELSE 'Life cannot thrive here' END AS planet_suitability_check
     FROM (""" + _PARSED_SQL + ")"
+
+
+def planets_institutes_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct explorer institutes per planet name, across planets sharing the name.
+
+    The per-planet institute arrays are exploded and then made distinct per
+    (name, institute) by an aggregate, which merges the arrays of a name
+    without collecting them into one row.
+    """
+    return institutes_per_planet(parsed_planets(spark, data_dir)).select(
+        "planet_name", "explorer_institute").distinct()
+
+
+PLANETS_INSTITUTES_PER_NAME_SQL = "SELECT DISTINCT planet_name, explorer_institute FROM (" + _INSTITUTES_SQL + ")"

@@ -172,6 +172,17 @@ def sales_csv_header_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, _comma_export(spark, data_dir), header=True)
 
 
+def product_counts_sql(stream: DataFrame) -> DataFrame:
+    """Rows per product of a (streaming) sales frame, written in SQL over a temp view.
+
+    ``count(product)`` skips NULL, so the NULL product group counts 0.
+    """
+    view = unique_name("sales_stream")
+    stream.createOrReplaceTempView(view)
+    return stream.sparkSession.sql(
+        f"SELECT product, count(product) AS count_of_product FROM {view} GROUP BY product")
+
+
 # Reference SQL (DuckDB dialect) for the queries above.
 PRODUCT_SALES_SQL = "SELECT * FROM product_sales"
 SALES_CTAS_SNAPSHOT_SQL = PRODUCT_SALES_SQL

@@ -55,6 +55,15 @@ def snapshot_writer(table: VersionedTable, transform: Callable[[DataFrame], Data
     return write
 
 
+def start_complete_query(aggregated: DataFrame, table: VersionedTable, checkpoint_dir: str,
+                         transform: Callable[[DataFrame], DataFrame] | None = None,
+                         state_partitions: int | None = DEFAULT_STATE_PARTITIONS):
+    """Start a complete-mode query publishing an aggregated stream (DataFrame or SQL) to ``table``."""
+    with shuffle_partitions(aggregated.sparkSession, state_partitions):
+        return (aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
+                .foreachBatch(snapshot_writer(table, transform)).trigger(availableNow=True).start())
+
+
 def start_complete_aggregate(stream: DataFrame, group_by: list[str], aggregates: list[Column],
                              table: VersionedTable, checkpoint_dir: str,
                              transform: Callable[[DataFrame], DataFrame] | None = None,
@@ -64,9 +73,7 @@ def start_complete_aggregate(stream: DataFrame, group_by: list[str], aggregates:
     It processes all available input, then stops; the caller awaits it.
     """
     agg = stream.groupBy(*group_by).agg(*aggregates)
-    with shuffle_partitions(stream.sparkSession, state_partitions):
-        return (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
-                .foreachBatch(snapshot_writer(table, transform)).trigger(availableNow=True).start())
+    return start_complete_query(agg, table, checkpoint_dir, transform, state_partitions)
 
 
 def run_complete_aggregate(stream: DataFrame, group_by: list[str], aggregates: list[Column], table: VersionedTable,
