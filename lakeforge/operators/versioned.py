@@ -103,8 +103,10 @@ class VersionedTable:
         if not path_exists(self.spark, self.history_dir):
             self._entries = []
             return self._entries
-        rows = (self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_dir)
-                .dropDuplicates(["version"]).orderBy("version").collect())
+        seen: dict[int, object] = {}
+        for r in self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_dir).collect():
+            seen.setdefault(r["version"], r)
+        rows = [seen[v] for v in sorted(seen)]
         self._entries = [
             VersionEntry(
                 version=r["version"], commit_time=r["commit_time"], operation=r["operation"],
@@ -195,7 +197,8 @@ class VersionedTable:
         # Timestamps in the log are UTC wall-clock values.
         (self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.history_dir))
-        self._entries = None
+        if self._entries is not None:
+            self._entries.append(entry)
 
     def write_data(self, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, int]:
         """Write ``df`` as the data folder of the next version; return (folder, rows)."""

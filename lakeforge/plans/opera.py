@@ -89,10 +89,13 @@ def late_changes(changes: DataFrame) -> DataFrame:
 def artist_changes_per_file_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed change file: its landing time, distinct changes and distinct late changes."""
     flagged = late_changes(read_table(spark, data_dir, "artist_changes"))
-    return flagged.groupBy("source_file").agg(
+    # Repeated deliveries of a change collapse first; the per-file totals are then plain counts.
+    per_change = flagged.groupBy("source_file", "change_id").agg(
+        F.min("landed_at").alias("landed_at"), F.max("late").alias("late"))
+    return per_change.groupBy("source_file").agg(
         F.min("landed_at").alias("landed_at"),
-        F.count_distinct("change_id").alias("changes"),
-        F.count_distinct(F.when(F.col("late"), F.col("change_id"))).alias("late_changes"))
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if("late").alias("late_changes"))
 
 
 def bronze_change_table(spark: SparkSession, data_dir: str) -> VersionedTable:
