@@ -74,6 +74,19 @@ class VersionEntry:
     properties: dict = field(default_factory=dict)
 
 
+def _folder(path: str) -> str:
+    """The data folder of a manifest entry (entries are folders or files inside them)."""
+    return path.rsplit("/", 1)[0] if path.rsplit("/", 1)[-1].endswith(".parquet") else path
+
+
+def _plain(path: str) -> str:
+    """A path without its ``file:`` scheme, for comparing manifest entries."""
+    for prefix in ("file://", "file:"):
+        if path.startswith(prefix):
+            return path[len(prefix):]
+    return path
+
+
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     left = [(f.name.lower(), f.dataType.simpleString()) for f in a.fields]
     right = [(f.name.lower(), f.dataType.simpleString()) for f in b.fields]
@@ -171,7 +184,7 @@ class VersionedTable:
         e = self.latest() if version is None else self.entry(version)
         if e.version in self._expired_versions():
             raise VersionError(f"version {e.version} of {self.root} was removed by expire_snapshots")
-        missing = [d for d in e.data_dirs if not path_exists(self.spark, d)]
+        missing = [d for d in sorted({_folder(p) for p in e.data_dirs}) if not path_exists(self.spark, d)]
         if missing:
             raise VersionError(f"version {e.version} of {self.root} references removed data: {missing[0]}")
         if not e.data_dirs:
@@ -270,6 +283,52 @@ class VersionedTable:
         merged.update(properties)
         return self.commit_reference(self.latest(), operation, {"properties": sorted(properties)}, merged)
 
+    # ------------------------------------------------------- file rewrites
+    def files(self, version: int | None = None) -> list[str]:
+        """Data files of a version (listed by Spark's file index; contents unread)."""
+        from lakeforge.sources.filesystem import file_inventory
+        e = self.latest() if version is None else self.entry(version)
+        if not e.data_dirs:
+            return []
+        return [r["path"] for r in file_inventory(self.spark, e.data_dirs, "*.parquet").collect()]
+
+    def rewrite_files(self, touched: list[str], rewrite, operation: str, parameters: dict | None = None,
+                      schema: T.StructType | None = None) -> int:
+        """Commit a version that replaces only the ``touched`` files of the current one.
+
+        ``rewrite`` maps the rows of the touched files (a DataFrame, possibly
+        empty) to their replacement rows. Untouched files are carried over
+        by reference, so the cost of a change follows the files it touches,
+        not the table size. ``schema`` widens the table schema (new columns
+        read as NULL from untouched files).
+        """
+        current = self.latest()
+        if current.partition_columns:
+            raise ValueError("file rewrites apply to unpartitioned tables; use commit()")
+        schema = schema or current.schema
+        touched_set = {_plain(t) for t in touched}
+        all_files = self.files()
+        keep = [f for f in all_files if _plain(f) not in touched_set]
+        obs = Observation(f"touched_{uuid.uuid4().hex[:8]}")
+        if touched:
+            before = self.spark.read.schema(current.schema).parquet(*touched)
+        else:
+            before = self.spark.createDataFrame([], current.schema)
+        before = before.observe(obs, F.count(F.lit(1)).alias("rows"))
+        from lakeforge.operators.constraints import enforce_on_write
+        out = enforce_on_write(rewrite(before), current.properties)
+        if not _same_schema(out.schema, schema):
+            out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        data_dir, written = self.write_data(out)
+        removed = int(obs.get.get("rows", 0) or 0) if touched else 0
+        params = dict(parameters or {})
+        params.update({"files_removed": len(touched), "files_kept": len(keep)})
+        entry = VersionEntry(self._next_version(), self._commit_time(), operation, params,
+                             current.num_rows - removed + written, keep + [data_dir], schema, [],
+                             dict(current.properties))
+        self._append_log(entry)
+        return entry.version
+
     # ------------------------------------------------------------- restore
     def restore(self, version: int) -> int:
         """Roll back to ``version``; recorded as a new version, history is kept."""
@@ -304,9 +363,10 @@ class VersionedTable:
         for prev, nxt in zip(entries, entries[1:]):
             if nxt.commit_time <= cutoff:
                 removed.add(prev.version)
-        kept_dirs = {d for e in entries if e.version not in removed for d in e.data_dirs}
-        doomed = sorted({d for e in entries if e.version in removed for d in e.data_dirs
-                         if d not in kept_dirs and d.startswith(self.root + "/data/")})
+        kept_dirs = {_plain(_folder(d)) for e in entries if e.version not in removed for d in e.data_dirs}
+        doomed = sorted({_plain(_folder(d)) for e in entries if e.version in removed for d in e.data_dirs
+                         if _plain(_folder(d)) not in kept_dirs
+                         and _plain(_folder(d)).startswith(_plain(self.root) + "/data/")})
         if not dry_run:
             new = sorted(removed - already)
             if new:
@@ -318,7 +378,7 @@ class VersionedTable:
                     delete_path(self.spark, d)
         rows = []
         for e in entries:
-            gone = [d for d in e.data_dirs if d in doomed]
+            gone = sorted({_plain(_folder(d)) for d in e.data_dirs} & set(doomed))
             rows.append((e.version, "removed" if e.version in removed else "kept", gone))
         return self.spark.createDataFrame(rows, "version BIGINT, status STRING, removed_dirs ARRAY<STRING>")
 

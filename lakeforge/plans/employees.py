@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators.changes import (WhenMatched, WhenNotMatched, delete_where, insert_new_rows, merge,
-                                         update_where, upsert)
+from lakeforge.operators.changes import WhenMatched, WhenNotMatched, delete_where, insert_new_rows, update_where
+from lakeforge.operators.table_changes import delete_from_table, merge_into_table, update_table, upsert_table
 from lakeforge.operators.versioned import VersionedTable, VersionError
 from lakeforge.session import fresh_dir, unique_name
 from lakeforge.sources.tables import read_table, table_path
@@ -41,13 +41,20 @@ def employee_table(spark: SparkSession, data_dir: str, name: str = "employees")
     return table
 
 
+def raise_salaries_in(table: VersionedTable) -> int:
+    return update_table(table, RAISE_CONDITION, RAISE_ASSIGNMENTS)
+
+
+def remove_young_from(table: VersionedTable) -> int:
+    return delete_from_table(table, YOUNG_CONDITION)
+
+
 def version_sequence(spark: SparkSession, data_dir: str) -> VersionedTable:
     """v0 create, v1 update, v2 delete, v3 merge of the staged updates, v4 restore to v0."""
     table = employee_table(spark, data_dir)
-    table.commit(raise_salaries(table.read()), "UPDATE", parameters={"predicate": RAISE_CONDITION})
-    table.commit(remove_young(table.read()), "DELETE", parameters={"predicate": YOUNG_CONDITION})
-    updates = read_table(spark, data_dir, "employee_updates")
-    table.commit(upsert(table.read(), updates, ["id"]), "MERGE", parameters={"keys": ["id"]})
+    raise_salaries_in(table)
+    remove_young_from(table)
+    upsert_table(table, read_table(spark, data_dir, "employee_updates"), ["id"])
     table.restore(0)
     return table
 
@@ -55,22 +62,21 @@ def version_sequence(spark: SparkSession, data_dir: str) -> VersionedTable:
 def employees_update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise salaries of employees aged 60+ by 10 percent, committed as version 1."""
     table = employee_table(spark, data_dir)
-    table.commit(raise_salaries(table.read()), "UPDATE", parameters={"predicate": RAISE_CONDITION})
+    raise_salaries_in(table)
     return table.read()
 
 
 def employees_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete employees younger than 20, committed as version 1."""
     table = employee_table(spark, data_dir)
-    table.commit(remove_young(table.read()), "DELETE", parameters={"predicate": YOUNG_CONDITION})
+    remove_young_from(table)
     return table.read()
 
 
 def employees_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert staged employee changes: matched ids take the staged row, new ids are inserted."""
     table = employee_table(spark, data_dir)
-    updates = read_table(spark, data_dir, "employee_updates")
-    table.commit(upsert(table.read(), updates, ["id"]), "MERGE", parameters={"keys": ["id"]})
+    upsert_table(table, read_table(spark, data_dir, "employee_updates"), ["id"])
     return table.read()
 
 
@@ -94,14 +100,13 @@ def employees_merge_multi_clause(spark: SparkSession, data_dir: str) -> DataFram
     """Merge with delete, update and conditional insert clauses in one pass."""
     table = employee_table(spark, data_dir)
     updates = read_table(spark, data_dir, "employee_updates")
-    table.commit(merge(table.read(), updates, ["id"], MULTI_CLAUSES), "MERGE", parameters={"keys": ["id"]})
+    merge_into_table(table, updates, ["id"], MULTI_CLAUSES)
     return table.read()
 
 
 def merge_with_new_columns(table: VersionedTable, source: DataFrame, keys: list[str]) -> int:
     """Upsert ``source`` with schema evolution: new source columns widen the table."""
-    merged = merge(table.read(), source, keys, [WhenMatched("update"), WhenNotMatched()], schema_evolution=True)
-    return table.commit(merged, "MERGE", parameters={"keys": keys, "schema_evolution": True})
+    return merge_into_table(table, source, keys, [WhenMatched("update"), WhenNotMatched()], schema_evolution=True)
 
 
 def insert_values(table: VersionedTable, columns: list[str], rows: list[tuple]) -> int:
@@ -149,8 +154,7 @@ def employees_deep_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     source = employee_table(spark, data_dir)
     clone_root = fresh_dir(spark, "employees_clone")
     source.deep_clone(clone_root)
-    updates = read_table(spark, data_dir, "employee_updates")
-    source.commit(upsert(source.read(), updates, ["id"]), "MERGE", parameters={"keys": ["id"]})
+    upsert_table(source, read_table(spark, data_dir, "employee_updates"), ["id"])
     return source.deep_clone(clone_root).read()
 
 
@@ -158,7 +162,7 @@ def employees_shallow_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-copy clone; delete employees under 30 from the clone only."""
     source = employee_table(spark, data_dir)
     clone = source.shallow_clone(fresh_dir(spark, "employees_shallow"))
-    clone.commit(delete_where(clone.read(), "age < 30"), "DELETE", parameters={"predicate": "age < 30"})
+    delete_from_table(clone, "age < 30")
     return clone.read()
 
 

@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators.changes import WhenMatched, WhenNotMatched, merge
+from lakeforge.operators.changes import WhenMatched, WhenNotMatched
+from lakeforge.operators.table_changes import merge_into_table
 from lakeforge.operators.constraints import (ConstraintViolation, add_check_constraint, check_violations,
                                              null_counts)
 from lakeforge.operators.versioned import SchemaMismatchError, VersionedTable
@@ -82,8 +83,7 @@ def sales_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def conditional_merge(table: VersionedTable, corrections: DataFrame) -> int:
     """Merge corrected sales: update product and category only when the category
     differs (a NULL target category is left alone); insert unseen sales."""
-    merged = merge(table.read(), corrections, ["sale_id"], CONDITIONAL_MERGE_CLAUSES)
-    return table.commit(merged, "MERGE", parameters={"keys": ["sale_id"]})
+    return merge_into_table(table, corrections, ["sale_id"], CONDITIONAL_MERGE_CLAUSES)
 
 
 def sales_generated_column(spark: SparkSession, data_dir: str) -> DataFrame:
