@@ -47,9 +47,10 @@ def delete_from_table(table: VersionedTable, condition: str) -> int:
 
 
 def merge_into_table(table: VersionedTable, source: DataFrame, keys: list[str], clauses: list,
-                     schema_evolution: bool = False) -> int:
+                     schema_evolution: bool = False, parameters: dict | None = None) -> int:
     """``MERGE INTO t USING source ON keys ...`` as a new version."""
     params = {"keys": keys, "schema_evolution": schema_evolution}
+    params.update(parameters or {})
     whole = table.latest().partition_columns or any(isinstance(c, WhenNotMatchedBySource) for c in clauses)
     if whole:
         merged = merge(table.read(), source, keys, clauses, schema_evolution)

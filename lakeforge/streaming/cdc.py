@@ -2,11 +2,14 @@
 
 Change files land in a folder. A bronze stream appends their raw rows (each
 file once). A second stream folds each new bronze micro-batch into the stored
-state with ``foreachBatch``: the state keeps the latest change per key, deletes
-included, with their sequence values, so late and repeated changes resolve the
-same way whatever their arrival order. Each fold is a new state version tagged
-with its batch id; replaying a batch finds its version already written and
-changes nothing. Rows with a NULL key or sequence go to a quarantine folder,
+state with ``foreachBatch``: the batch is reduced to its latest change per key
+(a map-side combined aggregate), then merged into the state, replacing a key's
+row only when the incoming sequence is greater. The state keeps deletes as
+tombstones with their sequence values, so late and repeated changes resolve
+the same way whatever their arrival order. The merge rewrites only the state
+files holding keys of the batch. Each fold is a new state version tagged with
+its batch id; replaying a batch finds its version already written and changes
+nothing. Rows with a NULL key or sequence go to a quarantine folder,
 one ``batch_id=<n>`` partition per micro-batch.
 """
 
@@ -16,13 +19,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeforge.operators.changes import WhenMatched, WhenNotMatched
+from lakeforge.operators.table_changes import merge_into_table
 from lakeforge.operators.versioned import VersionedTable
 from lakeforge.streaming.ingest import ingest_files
 
 ApplyFn = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame, DataFrame]]
 
 
-def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn):
+def newer_than_target(sequence_by: list[str]) -> str:
+    """Merge condition: the source row's sequence is greater than the target's."""
+    src = ", ".join(f"s.`{c}`" for c in sequence_by)
+    tgt = ", ".join(f"t.`{c}`" for c in sequence_by)
+    return f"struct({src}) > struct({tgt})"
+
+
+def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn, keys: list[str], sequence_by: list[str]):
     """A ``foreachBatch`` function folding each batch of changes into the state table."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -32,25 +44,30 @@ def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn):
             return
         batch = batch.persist()
         try:
-            previous = state.read() if state.exists() else None
-            _, stored, quarantine = apply(batch, previous)
+            _, winners, quarantine = apply(batch, None)
             # One folder per batch: a replayed batch overwrites its own folder.
             quarantine.write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
-            state.commit(stored, "APPLY CHANGES", parameters={"batch_id": batch_id})
+            params = {"batch_id": batch_id}
+            if not state.exists():
+                state.commit(winners, "APPLY CHANGES", parameters=params)
+            else:
+                clauses = [WhenMatched("update", condition=newer_than_target(sequence_by)), WhenNotMatched()]
+                merge_into_table(state, winners, keys, clauses, parameters=params)
         finally:
             batch.unpersist()
 
     return fold
 
 
-def refresh(spark: SparkSession, landing_dir: str, root: str, file_schema: str, apply: ApplyFn) -> None:
+def refresh(spark: SparkSession, landing_dir: str, root: str, file_schema: str, apply: ApplyFn,
+            keys: list[str], sequence_by: list[str]) -> None:
     """Ingest new change files into bronze, then fold new bronze rows into the state."""
     bronze = f"{root}/bronze"
     ingest_files(spark, landing_dir, bronze, f"{root}/_checkpoints/bronze", file_schema)
     bronze_schema = spark.read.parquet(bronze).schema
     stream = spark.readStream.schema(bronze_schema).parquet(bronze)
     query = (stream.writeStream.option("checkpointLocation", f"{root}/_checkpoints/state")
-             .foreachBatch(fold_batch(f"{root}/state", f"{root}/quarantine", apply))
+             .foreachBatch(fold_batch(f"{root}/state", f"{root}/quarantine", apply, keys, sequence_by))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 

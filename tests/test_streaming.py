@@ -59,3 +59,52 @@ def test_copy_into_skips_loaded_files_and_keeps_duplicates(spark, workdir):
     assert copy_into(spark, landing, target, SCHEMA, glob="*.parquet", options={"recursiveFileLookup": "true"}) == 1
     assert copy_into(spark, landing, target, SCHEMA, glob="*.parquet", options={"recursiveFileLookup": "true"}) == 0
     assert rows(target.read().select("id", "grp")) == [(1, "x"), (1, "x"), (2, "y")]
+
+
+def _write_changes(path, changes):
+    # A made-up landed change file, written directly as one Parquet file.
+    import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    base = datetime.datetime(2023, 1, 1)
+    table = pa.table({
+        "artist_id": pa.array([c[0] for c in changes], pa.int64()),
+        "artist_name": pa.array([c[1] for c in changes], pa.string()),
+        "artist_surname": pa.array(["s"] * len(changes), pa.string()),
+        "repertoire": pa.array(["r"] * len(changes), pa.string()),
+        "operation_date": pa.array([None if c[3] is None else base + datetime.timedelta(seconds=c[3])
+                                    for c in changes], pa.timestamp("us", tz="UTC")),
+        "operation": pa.array([c[2] for c in changes], pa.string()),
+        "change_id": pa.array([c[4] for c in changes], pa.int64()),
+    })
+    pq.write_table(table, path)
+
+
+def test_cdc_stream_equals_batch_for_late_files(spark, workdir):
+    from lakeforge.plans import opera
+    from lakeforge.streaming import cdc as cdc_stream
+    files = [
+        [(1, "a", "INSERT", 10, 1), (2, "b", "INSERT", 10, 2)],
+        [(1, None, "DELETE", 30, 3), (3, "c", None, 5, 4), (None, "x", "INSERT", 1, 5)],
+        [(1, "old", "UPDATE", 20, 6), (2, "b2", "UPDATE", 40, 7), (3, "c0", "UPDATE", None, 8)],  # late file
+        [(1, "back", "INSERT", 50, 9), (2, "b2", "UPDATE", 40, 7)],  # revive 1; repeat of change 7
+    ]
+    landing, root = f"{workdir}/landing", f"{workdir}/cdc"
+    import os
+    os.makedirs(landing, exist_ok=True)
+    for i, changes in enumerate(files):
+        _write_changes(f"{landing}/changes_{i}.parquet", changes)
+        cdc_stream.refresh(spark, landing, root, opera.CHANGE_FILE_SCHEMA, opera.apply_artist_changes,
+                           opera.KEYS, opera.SEQUENCE)
+    version = cdc_stream.stored_state(spark, root).latest().version
+    cdc_stream.refresh(spark, landing, root, opera.CHANGE_FILE_SCHEMA, opera.apply_artist_changes,
+                       opera.KEYS, opera.SEQUENCE)
+    state = cdc_stream.stored_state(spark, root)
+    assert state.latest().version == version
+    current = state.read().where("operation IS NULL OR operation <> 'DELETE'")
+    batch = spark.read.parquet(landing)
+    expected, _, _ = opera.apply_artist_changes(batch)
+    assert rows(current.select(*opera.CURRENT_COLUMNS)) == rows(expected)
+    assert rows(expected.select("artist_id", "artist_name")) == [(1, "back"), (2, "b2"), (3, "c")]
+    assert spark.read.parquet(f"{root}/quarantine").count() == 2
