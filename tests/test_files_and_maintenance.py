@@ -26,7 +26,8 @@ def test_csv_round_trip_keeps_text(spark, workdir):
 def test_json_lines_with_trailing_commas(spark):
     # Made-up geography lines: valid, trailing comma, junk, missing id.
     lines = spark.createDataFrame([('{"id": 1, "city": "A"},',), ('{"id": 2, "city": null} , ',), ("junk",),
-                                   ('{"city": "B"},',), ('{"id": 3, "region": "R"}',)], "line STRING")
+                                   ('{"city": "B"},',), ('{"id": 3, "region": "R"}',), ('{"id": 4} junk',),
+                                   ('{"id": 5},,',), ('[{"id": 6}]',)], "line STRING")
     out = parse_json_lines(lines, "line", "STRUCT<id: BIGINT, region: STRING, city: STRING>", required="id")
     assert rows(out.select("__j.id", "__j.region", "__j.city")) == [(1, None, "A"), (2, None, None), (3, "R", None)]
 
