@@ -396,35 +396,36 @@ class VersionedTable:
     def deep_clone(self, target_root: str) -> "VersionedTable":
         """Copy the current version into ``target_root``, or sync an earlier clone.
 
-        Each source data folder is copied once by a Spark job; a re-run copies
-        only folders the clone does not have yet and records a new clone version
-        when the source changed.
+        Data is copied by one Spark job per sync into a new clone folder. An
+        earlier clone folder is reused while every source entry it was copied
+        from is still part of the source; only the rest is copied. A re-run
+        with an unchanged source records nothing.
         """
         src = self.latest()
         clone = VersionedTable(self.spark, target_root)
-        copied: dict[str, str] = {}
+        copies: dict[str, list[str]] = {}
         if clone.exists():
             last = clone.latest()
-            copied = dict(last.properties.get("_clone_map", {}))
             if last.operation_parameters.get("source_version") == src.version:
                 return clone
-        mapping = {}
-        for i, d in enumerate(src.data_dirs):
-            if d in copied and path_exists(self.spark, copied[d]):
-                mapping[d] = copied[d]
-                continue
+            copies = {dest: list(entries) for dest, entries in last.properties.get("_clone_copies", {}).items()}
+        current = set(src.data_dirs)
+        reused = {dest: entries for dest, entries in copies.items()
+                  if set(entries) <= current and path_exists(self.spark, dest)}
+        covered = {e for entries in reused.values() for e in entries}
+        missing = [d for d in src.data_dirs if d not in covered]
+        if missing:
             dest = f"{clone.root}/data/c{uuid.uuid4().hex[:12]}"
-            writer = self.spark.read.schema(src.schema).parquet(d).write.mode("overwrite")
+            writer = self.spark.read.schema(src.schema).parquet(*missing).write.mode("overwrite")
             if src.partition_columns:
                 writer = writer.partitionBy(*src.partition_columns)
             writer.parquet(dest)
             _CREATED_HERE.add(dest)
-            mapping[d] = dest
+            reused[dest] = missing
         props = dict(src.properties)
-        props["_clone_map"] = mapping
+        props["_clone_copies"] = reused
         entry = VersionEntry(clone._next_version(), clone._commit_time(), "CLONE",
                              {"source": self.root, "source_version": src.version, "deep": True},
-                             src.num_rows, [mapping[d] for d in src.data_dirs], src.schema,
-                             list(src.partition_columns), props)
+                             src.num_rows, sorted(reused), src.schema, list(src.partition_columns), props)
         clone._append_log(entry)
         return clone

@@ -101,4 +101,8 @@ def test_deep_clone_copies_and_syncs_only_changes(spark, workdir):
     clone = source.deep_clone(workdir + "/clone")
     assert clone.read().count() == 7
     assert first_dirs[0] in clone.latest().data_dirs  # unchanged folder was not copied again
+    assert len(clone.latest().data_dirs) == 2
     assert source.deep_clone(workdir + "/clone").latest().version == 1  # nothing new: no new version
+    source.commit(source.read().where("id > 2"), "DELETE")
+    clone = source.deep_clone(workdir + "/clone")
+    assert clone.read().count() == 4 and len(clone.latest().data_dirs) == 1
