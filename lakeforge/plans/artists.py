@@ -98,6 +98,13 @@ def gold_artist_producer_metrics(spark: SparkSession, data_dir: str) -> DataFram
     return sales_metrics(artist_silver_enrich(spark, data_dir), "producer_name")
 
 
+def gold_artist_clean_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold metrics per cleaned genre: genre text trimmed and lower-cased, so
+    variants such as ``'rock '`` and ``'ROCK'`` form one group."""
+    silver = artist_silver_enrich(spark, data_dir).withColumn("genre_key", F.lower(F.trim("artist_genre")))
+    return sales_metrics(silver, "genre_key")
+
+
 def artist_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passing and failing artist rows per silver quality rule, one aggregate pass."""
     return quality_metrics(read_table(spark, data_dir, "artist_loads"), [VALID_ARTIST_ID])
@@ -240,6 +247,11 @@ _METRICS_SQL = """
 GOLD_ARTIST_GENRE_METRICS_SQL = _METRICS_SQL.format(key="artist_genre")
 GOLD_ARTIST_PRODUCER_METRICS_SQL = _METRICS_SQL.format(key="producer_name")
 
+GOLD_ARTIST_CLEAN_GENRE_METRICS_SQL = _METRICS_SQL.replace(
+    "FROM (" + _SILVER_SQL + ") GROUP BY {key}",
+    "FROM (SELECT *, lower(trim(artist_genre)) AS genre_key FROM (" + _SILVER_SQL + ")) GROUP BY {key}").format(
+    key="genre_key")
+
 ARTIST_QUALITY_METRICS_SQL = """
     SELECT 'valid_artist_id' AS rule, 'drop' AS action,
            count(*) FILTER (WHERE artist_id IS NOT NULL) AS passed_records,
