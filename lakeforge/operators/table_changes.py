@@ -7,6 +7,10 @@ DataFrame operators of :mod:`lakeforge.operators.changes` and written again;
 every other file is carried into the new version by reference. A merge with a
 ``WhenNotMatchedBySource`` clause, or a partitioned table, rewrites the whole
 table instead.
+
+Finding the touched files costs extra jobs, which only pays off on large
+tables: a table whose row count (known from its audit log, no job needed) is
+at most ``whole_rewrite_rows`` is rewritten in a single pass.
 """
 
 from __future__ import annotations
@@ -19,6 +23,14 @@ from lakeforge.operators.changes import WhenMatched, WhenNotMatched, WhenNotMatc
 from lakeforge.operators.joins import sized_broadcast
 from lakeforge.operators.versioned import VersionedTable
 
+#: Tables up to this many rows are rewritten whole in one pass.
+WHOLE_REWRITE_ROWS = 1_000_000
+
+
+def _rewrite_whole(table: VersionedTable, limit: int) -> bool:
+    e = table.latest()
+    return bool(e.partition_columns) or e.num_rows <= limit
+
 
 def _files_where(df: DataFrame, condition: Column) -> list[str]:
     return [r[0] for r in df.where(condition).select(F.col("_metadata.file_path")).distinct().collect()]
@@ -28,30 +40,32 @@ def _cond(condition: str | Column) -> Column:
     return F.expr(condition) if isinstance(condition, str) else condition
 
 
-def update_table(table: VersionedTable, condition: str, assignments: dict[str, str]) -> int:
+def update_table(table: VersionedTable, condition: str, assignments: dict[str, str],
+                 whole_rewrite_rows: int = WHOLE_REWRITE_ROWS) -> int:
     """``UPDATE t SET ... WHERE condition`` as a new version."""
     params = {"predicate": condition}
-    if table.latest().partition_columns:
+    if _rewrite_whole(table, whole_rewrite_rows):
         return table.commit(update_where(table.read(), condition, assignments), "UPDATE", parameters=params)
     touched = _files_where(table.read(), F.coalesce(_cond(condition), F.lit(False)))
     return table.rewrite_files(touched, lambda rows: update_where(rows, condition, assignments), "UPDATE", params)
 
 
-def delete_from_table(table: VersionedTable, condition: str) -> int:
+def delete_from_table(table: VersionedTable, condition: str, whole_rewrite_rows: int = WHOLE_REWRITE_ROWS) -> int:
     """``DELETE FROM t WHERE condition`` as a new version."""
     params = {"predicate": condition}
-    if table.latest().partition_columns:
+    if _rewrite_whole(table, whole_rewrite_rows):
         return table.commit(delete_where(table.read(), condition), "DELETE", parameters=params)
     touched = _files_where(table.read(), F.coalesce(_cond(condition), F.lit(False)))
     return table.rewrite_files(touched, lambda rows: delete_where(rows, condition), "DELETE", params)
 
 
 def merge_into_table(table: VersionedTable, source: DataFrame, keys: list[str], clauses: list,
-                     schema_evolution: bool = False, parameters: dict | None = None) -> int:
+                     schema_evolution: bool = False, parameters: dict | None = None,
+                     whole_rewrite_rows: int = WHOLE_REWRITE_ROWS) -> int:
     """``MERGE INTO t USING source ON keys ...`` as a new version."""
     params = {"keys": keys, "schema_evolution": schema_evolution}
     params.update(parameters or {})
-    whole = table.latest().partition_columns or any(isinstance(c, WhenNotMatchedBySource) for c in clauses)
+    whole = _rewrite_whole(table, whole_rewrite_rows) or any(isinstance(c, WhenNotMatchedBySource) for c in clauses)
     if whole:
         merged = merge(table.read(), source, keys, clauses, schema_evolution)
         return table.commit(merged, "MERGE", parameters=params)
@@ -69,6 +83,8 @@ def merge_into_table(table: VersionedTable, source: DataFrame, keys: list[str],
                                "MERGE", params, schema)
 
 
-def upsert_table(table: VersionedTable, source: DataFrame, keys: list[str]) -> int:
+def upsert_table(table: VersionedTable, source: DataFrame, keys: list[str],
+                 whole_rewrite_rows: int = WHOLE_REWRITE_ROWS) -> int:
     """Matched keys take the source row; unseen source keys are inserted."""
-    return merge_into_table(table, source, keys, [WhenMatched("update"), WhenNotMatched()])
+    return merge_into_table(table, source, keys, [WhenMatched("update"), WhenNotMatched()],
+                            whole_rewrite_rows=whole_rewrite_rows)

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeforge.operators.changes import WhenMatched, WhenNotMatched
-from lakeforge.operators.table_changes import merge_into_table
+from lakeforge.operators.table_changes import WHOLE_REWRITE_ROWS, merge_into_table
 from lakeforge.operators.versioned import VersionedTable
 from lakeforge.streaming.ingest import ingest_files
 
@@ -34,8 +34,14 @@ def newer_than_target(sequence_by: list[str]) -> str:
     return f"struct({src}) > struct({tgt})"
 
 
-def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn, keys: list[str], sequence_by: list[str]):
-    """A ``foreachBatch`` function folding each batch of changes into the state table."""
+def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn, keys: list[str], sequence_by: list[str],
+               whole_rewrite_rows: int = WHOLE_REWRITE_ROWS):
+    """A ``foreachBatch`` function folding each batch of changes into the state table.
+
+    A small state (by the row count in its audit log) is rebuilt in one pass
+    as the latest change per key over state and batch; a large one takes a
+    file-pruned merge of the batch's winners.
+    """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -50,6 +56,9 @@ def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn, keys: list
             params = {"batch_id": batch_id}
             if not state.exists():
                 state.commit(winners, "APPLY CHANGES", parameters=params)
+            elif state.latest().num_rows <= whole_rewrite_rows:
+                _, stored, _ = apply(batch, state.read())
+                state.commit(stored, "APPLY CHANGES", parameters=params)
             else:
                 clauses = [WhenMatched("update", condition=newer_than_target(sequence_by)), WhenNotMatched()]
                 merge_into_table(state, winners, keys, clauses, parameters=params)
@@ -60,14 +69,15 @@ def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn, keys: list
 
 
 def refresh(spark: SparkSession, landing_dir: str, root: str, file_schema: str, apply: ApplyFn,
-            keys: list[str], sequence_by: list[str]) -> None:
+            keys: list[str], sequence_by: list[str], whole_rewrite_rows: int = WHOLE_REWRITE_ROWS) -> None:
     """Ingest new change files into bronze, then fold new bronze rows into the state."""
     bronze = f"{root}/bronze"
     ingest_files(spark, landing_dir, bronze, f"{root}/_checkpoints/bronze", file_schema)
     bronze_schema = spark.read.parquet(bronze).schema
     stream = spark.readStream.schema(bronze_schema).parquet(bronze)
     query = (stream.writeStream.option("checkpointLocation", f"{root}/_checkpoints/state")
-             .foreachBatch(fold_batch(f"{root}/state", f"{root}/quarantine", apply, keys, sequence_by))
+             .foreachBatch(fold_batch(f"{root}/state", f"{root}/quarantine", apply, keys, sequence_by,
+                                      whole_rewrite_rows))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from lakeforge.operators.versioned import VersionedTable
@@ -80,7 +81,8 @@ def _write_changes(path, changes):
     pq.write_table(table, path)
 
 
-def test_cdc_stream_equals_batch_for_late_files(spark, workdir):
+@pytest.mark.parametrize("whole_rewrite_rows", [0, 1_000_000])
+def test_cdc_stream_equals_batch_for_late_files(spark, workdir, whole_rewrite_rows):
     from lakeforge.plans import opera
     from lakeforge.streaming import cdc as cdc_stream
     files = [
@@ -95,10 +97,10 @@ def test_cdc_stream_equals_batch_for_late_files(spark, workdir):
     for i, changes in enumerate(files):
         _write_changes(f"{landing}/changes_{i}.parquet", changes)
         cdc_stream.refresh(spark, landing, root, opera.CHANGE_FILE_SCHEMA, opera.apply_artist_changes,
-                           opera.KEYS, opera.SEQUENCE)
+                           opera.KEYS, opera.SEQUENCE, whole_rewrite_rows)
     version = cdc_stream.stored_state(spark, root).latest().version
     cdc_stream.refresh(spark, landing, root, opera.CHANGE_FILE_SCHEMA, opera.apply_artist_changes,
-                       opera.KEYS, opera.SEQUENCE)
+                       opera.KEYS, opera.SEQUENCE, whole_rewrite_rows)
     state = cdc_stream.stored_state(spark, root)
     assert state.latest().version == version
     current = state.read().where("operation IS NULL OR operation <> 'DELETE'")

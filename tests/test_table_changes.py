@@ -15,7 +15,7 @@ def _table(spark, workdir):
 def test_update_rewrites_only_touched_files(spark, workdir):
     table = _table(spark, workdir)
     assert len(table.files()) == 5
-    update_table(table, "id = 3", {"v": "v + 1"})
+    update_table(table, "id = 3", {"v": "v + 1"}, whole_rewrite_rows=0)
     e = table.latest()
     assert e.operation_parameters["files_removed"] == 1 and e.operation_parameters["files_kept"] == 4
     assert e.num_rows == 10
@@ -25,9 +25,9 @@ def test_update_rewrites_only_touched_files(spark, workdir):
 
 def test_delete_and_noop_delete(spark, workdir):
     table = _table(spark, workdir)
-    delete_from_table(table, "id >= 8 OR v IS NULL")
+    delete_from_table(table, "id >= 8 OR v IS NULL", whole_rewrite_rows=0)
     assert table.latest().num_rows == 8 and table.read().count() == 8
-    delete_from_table(table, "id > 100")
+    delete_from_table(table, "id > 100", whole_rewrite_rows=0)
     assert table.latest().operation_parameters["files_removed"] == 0
     assert table.read().count() == 8
 
@@ -35,7 +35,7 @@ def test_delete_and_noop_delete(spark, workdir):
 def test_merge_touches_matching_files_and_inserts(spark, workdir):
     table = _table(spark, workdir)
     source = spark.createDataFrame([(1, -1), (42, 420), (None, 0)], "id BIGINT, v INT")
-    upsert_table(table, source, ["id"])
+    upsert_table(table, source, ["id"], whole_rewrite_rows=0)
     e = table.latest()
     assert e.operation_parameters["files_removed"] == 1
     assert e.num_rows == 12
@@ -46,7 +46,18 @@ def test_merge_touches_matching_files_and_inserts(spark, workdir):
 def test_merge_with_new_column_reads_null_from_untouched_files(spark, workdir):
     table = _table(spark, workdir)
     source = spark.createDataFrame([(5, 7)], "id BIGINT, grade INT")
-    merge_into_table(table, source, ["id"], [WhenMatched("update"), WhenNotMatched()], schema_evolution=True)
+    merge_into_table(table, source, ["id"], [WhenMatched("update"), WhenNotMatched()], schema_evolution=True,
+                     whole_rewrite_rows=0)
     out = table.read()
     assert out.columns == ["id", "v", "grade"]
     assert rows(out.where("id IN (4, 5)")) == [(4, 40, None), (5, 50, 7)]
+
+
+def test_small_tables_take_the_single_pass_and_agree(spark, workdir):
+    source = spark.createDataFrame([(1, -1), (42, 420)], "id BIGINT, v INT")
+    small = _table(spark, workdir + "/small")
+    big = _table(spark, workdir + "/big")
+    upsert_table(small, source, ["id"])
+    upsert_table(big, source, ["id"], whole_rewrite_rows=0)
+    assert "files_removed" not in small.latest().operation_parameters
+    assert rows(small.read()) == rows(big.read())
