@@ -66,22 +66,22 @@ def late_changes(changes: DataFrame) -> DataFrame:
     A change is late when some change of the same artist has a greater
     operation date and a strictly smaller landing time. The minimum landing
     time over strictly newer changes is computed in two levels so that a hot
-    artist never lands in one task: per (artist, day) buckets give the minimum
-    over later days (a window over the small bucket table), and a window
-    partitioned by (artist, day) gives the minimum over newer changes of the
-    same day.
+    artist never lands in one task: per (artist, hour) buckets give the
+    minimum over later hours (a window over the much smaller bucket table),
+    and a window partitioned by (artist, hour) gives the minimum over newer
+    changes of the same hour.
     """
     c = (changes.where(F.col("artist_id").isNotNull() & F.col("operation_date").isNotNull())
          .select("artist_id", "operation_date", "landed_at", "change_id", "source_file",
-                 F.to_date("operation_date").alias("__day"),
+                 F.date_trunc("hour", "operation_date").alias("__bucket"),
                  F.unix_micros("operation_date").alias("__t")))
-    buckets = c.groupBy("artist_id", "__day").agg(F.min("landed_at").alias("__day_min"))
-    later_days = Window.partitionBy("artist_id").orderBy("__day").rowsBetween(1, Window.unboundedFollowing)
-    buckets = buckets.select("artist_id", "__day", F.min("__day_min").over(later_days).alias("__later_days_min"))
-    same_day = Window.partitionBy("artist_id", "__day").orderBy("__t").rangeBetween(1, Window.unboundedFollowing)
-    flagged = (c.withColumn("__same_day_min", F.min("landed_at").over(same_day))
-               .join(buckets, ["artist_id", "__day"], "left"))
-    newer_min = F.least(F.col("__same_day_min"), F.col("__later_days_min"))
+    buckets = c.groupBy("artist_id", "__bucket").agg(F.min("landed_at").alias("__bucket_min"))
+    later_buckets = Window.partitionBy("artist_id").orderBy("__bucket").rowsBetween(1, Window.unboundedFollowing)
+    buckets = buckets.select("artist_id", "__bucket", F.min("__bucket_min").over(later_buckets).alias("__later_buckets_min"))
+    same_bucket = Window.partitionBy("artist_id", "__bucket").orderBy("__t").rangeBetween(1, Window.unboundedFollowing)
+    flagged = (c.withColumn("__same_bucket_min", F.min("landed_at").over(same_bucket))
+               .join(buckets, ["artist_id", "__bucket"], "left"))
+    newer_min = F.least(F.col("__same_bucket_min"), F.col("__later_buckets_min"))
     return flagged.select("source_file", "landed_at", "change_id",
                           F.coalesce(newer_min < F.col("landed_at"), F.lit(False)).alias("late"))
 
