@@ -74,3 +74,10 @@ def test_schema_evolution_adds_columns_and_keeps_missing(spark):
     out = merge(target, source, ["id"], [WhenMatched("update"), WhenNotMatched()], schema_evolution=True)
     assert out.columns == ["id", "name", "age", "salary", "grade"]
     assert rows(out) == [(1, "A", 11, 1.0, 1), (2, "b", 20, 2.0, None), (3, "C", 33, None, 3)]
+
+
+def test_unmatched_only_merge_keeps_target_rows_once(spark):
+    target = spark.createDataFrame([(1, "a", 1, 1.0), (2, "b", 2, 2.0)], SCHEMA)
+    source = spark.createDataFrame([(1, "x", 1, 1.0), (1, "y", 2, 2.0), (3, "z", 3, 3.0)], SCHEMA)
+    clauses = [WhenNotMatched(), WhenNotMatchedBySource("delete")]
+    assert rows(merge(target, source, ["id"], clauses)) == [(1, "a", 1, 1.0), (3, "z", 3, 3.0)]
