@@ -67,13 +67,52 @@ def sized_broadcast(df: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> Da
     return F.broadcast(df) if fits_broadcast(df, byte_limit) else df
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
-                how: str = "left", byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Join facts to a lookup table on one key, dropping the lookup's key column."""
-    right = sized_broadcast(lookup, byte_limit).alias("__lk")
+#: Salt buckets for shuffled stream-static lookup joins.
+STREAM_SALT_BUCKETS = 16
+
+
+def _join_on(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, how: str,
+             extra: list[tuple[str, str]] | None = None) -> DataFrame:
+    right = lookup.alias("__lk")
     cond = facts[fact_key] == F.col(f"__lk.`{lookup_key}`")
-    joined = facts.join(right, cond, how)
-    return joined.drop(F.col(f"__lk.`{lookup_key}`"))
+    for f_col, l_col in extra or []:
+        cond = cond & (facts[f_col] == F.col(f"__lk.`{l_col}`"))
+    return facts.join(right, cond, how).drop(F.col(f"__lk.`{lookup_key}`"))
+
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
+                how: str = "left", byte_limit: int = BROADCAST_BYTE_LIMIT,
+                salt_buckets: int = STREAM_SALT_BUCKETS) -> DataFrame:
+    """Join facts to a lookup table on one key, dropping the lookup's key column.
+
+    A lookup within the size bound is broadcast. Beyond it the join shuffles,
+    and two things keep hot keys from landing in one task:
+
+    * for a left join, fact rows with a NULL key skip the join (they cannot
+      match) and get NULL lookup columns;
+    * for streaming facts, where adaptive execution does not split skewed
+      partitions, facts are salted by a hash of the row into ``salt_buckets``
+      groups and the lookup is replicated once per group, so a hot key spreads
+      over that many tasks. Batch joins leave skew to adaptive execution.
+    """
+    if fits_broadcast(lookup, byte_limit):
+        return _join_on(facts, F.broadcast(lookup), fact_key, lookup_key, how)
+    keyed = facts
+    if how == "left":
+        keyed = facts.where(F.col(fact_key).isNotNull())
+    if facts.isStreaming and salt_buckets > 1:
+        keyed = keyed.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt_buckets)))
+        salted = lookup.withColumn("__lk_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")))
+        joined = _join_on(keyed, salted, fact_key, lookup_key, how, [("__salt", "__lk_salt")]).drop(
+            "__salt", "__lk_salt")
+    else:
+        joined = _join_on(keyed, lookup, fact_key, lookup_key, how)
+    if how != "left":
+        return joined
+    lookup_cols = [f for f in lookup.schema.fields if f.name != lookup_key]
+    without_key = facts.where(F.col(fact_key).isNull()).select(
+        *facts.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in lookup_cols])
+    return joined.unionByName(without_key)
 
 
 def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:

@@ -81,3 +81,32 @@ def test_unmatched_only_merge_keeps_target_rows_once(spark):
     source = spark.createDataFrame([(1, "x", 1, 1.0), (1, "y", 2, 2.0), (3, "z", 3, 3.0)], SCHEMA)
     clauses = [WhenNotMatched(), WhenNotMatchedBySource("delete")]
     assert rows(merge(target, source, ["id"], clauses)) == [(1, "a", 1, 1.0), (3, "z", 3, 3.0)]
+
+
+def test_lookup_join_paths_agree(spark, workdir):
+    from lakeforge.operators.joins import join_lookup
+    # Made-up facts with a hot key, a NULL key and a key with no lookup row.
+    facts = spark.createDataFrame([(1, 7)] * 5 + [(2, None), (3, 8), (4, 99)], "fid BIGINT, k BIGINT")
+    spark.createDataFrame([(7, "seven"), (8, "eight")], "k BIGINT, name STRING").write.parquet(f"{workdir}/lk")
+    lookup = spark.read.parquet(f"{workdir}/lk")
+    broadcast = join_lookup(facts, lookup, "k", "k")
+    shuffled = join_lookup(facts, lookup, "k", "k", byte_limit=0)
+    assert rows(broadcast) == rows(shuffled)
+    assert rows(shuffled.where("fid > 1")) == [(2, None, None), (3, 8, "eight"), (4, 99, None)]
+    assert rows(join_lookup(facts, lookup, "k", "k", how="inner", byte_limit=0)) == sorted(
+        [(1, 7, "seven")] * 5 + [(3, 8, "eight")])
+
+
+def test_salted_stream_lookup_join(spark, workdir):
+    from lakeforge.operators.joins import join_lookup
+    facts = spark.createDataFrame([(1, 7)] * 5 + [(2, None), (3, 8), (4, 99)], "fid BIGINT, k BIGINT")
+    facts.write.parquet(f"{workdir}/facts")
+    spark.createDataFrame([(7, "seven"), (8, "eight")], "k BIGINT, name STRING").write.parquet(f"{workdir}/lk")
+    stream = spark.readStream.schema("fid BIGINT, k BIGINT").parquet(f"{workdir}/facts")
+    joined = join_lookup(stream, spark.read.parquet(f"{workdir}/lk"), "k", "k", byte_limit=0, salt_buckets=4)
+    q = (joined.writeStream.format("parquet").option("checkpointLocation", f"{workdir}/ck")
+         .trigger(availableNow=True).start(f"{workdir}/out"))
+    q.awaitTermination()
+    got = rows(spark.read.parquet(f"{workdir}/out"))
+    assert got == sorted([(1, 7, "seven")] * 5 + [(2, None, None), (3, 8, "eight"), (4, 99, None)],
+                         key=lambda r: tuple((x is not None, x if x is not None else 0) for x in r))
