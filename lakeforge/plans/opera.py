@@ -66,14 +66,16 @@ def late_changes(changes: DataFrame) -> DataFrame:
     A change is late when some change of the same artist has a greater
     operation date and a strictly smaller landing time. The minimum landing
     time over strictly newer changes is computed in two levels so that a hot
-    artist never lands in one task: per (artist, hour) buckets give the
-    minimum over later hours (a window over the much smaller bucket table),
-    and a window partitioned by (artist, hour) gives the minimum over newer
-    changes of the same hour.
+    artist never lands in one task: per (artist, day) buckets give the
+    minimum over later days (a window over the bucket table, at most one row
+    per artist and day), and a window partitioned by (artist, day) gives the
+    minimum over newer changes of the same day. Days balance the two levels:
+    a hot artist has at most a few thousand buckets, each with a small share
+    of its rows.
     """
     c = (changes.where(F.col("artist_id").isNotNull() & F.col("operation_date").isNotNull())
          .select("artist_id", "operation_date", "landed_at", "change_id", "source_file",
-                 F.date_trunc("hour", "operation_date").alias("__bucket"),
+                 F.to_date("operation_date").alias("__bucket"),
                  F.unix_micros("operation_date").alias("__t")))
     buckets = c.groupBy("artist_id", "__bucket").agg(F.min("landed_at").alias("__bucket_min"))
     later_buckets = Window.partitionBy("artist_id").orderBy("__bucket").rowsBetween(1, Window.unboundedFollowing)
