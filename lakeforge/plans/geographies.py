@@ -88,4 +88,16 @@ def geographies_json_folder_scan(spark: SparkSession, data_dir: str) -> DataFram
             .where(F.col("id").isNotNull()))
 
 
+def geographies_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the geography lines as text files and read them back one string per line.
+
+    The text reader gives a single ``value`` column for custom extraction;
+    the source file comes from the export's folder names.
+    """
+    path = fresh_dir(spark, "geo_text_lines")
+    export_text_by(read_table(spark, data_dir, "geo_lines"), path, "line", "source_file", "line_id")
+    return spark.read.option("pathGlobFilter", "*.txt").text(path).select("source_file", "value")
+
+
 GEOGRAPHIES_JSON_FOLDER_SCAN_SQL = _GEO_SQL
+GEOGRAPHIES_TEXT_SCAN_SQL = "SELECT source_file, line AS value FROM geo_lines"
