@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators.changes import WhenMatched, WhenNotMatched, delete_where, insert_new_rows, update_where
+from lakeforge.operators.changes import WhenMatched, WhenNotMatched, insert_new_rows
 from lakeforge.operators.table_changes import delete_from_table, merge_into_table, update_table, upsert_table
 from lakeforge.operators.versioned import VersionedTable
 from lakeforge.session import fresh_dir, unique_name
@@ -24,16 +24,6 @@ RAISE_ASSIGNMENTS = {"salary": "salary * 1.1"}
 YOUNG_CONDITION = "age < 20"
 
 
-def raise_salaries(df: DataFrame) -> DataFrame:
-    """Salaries of employees aged 60 or more grow by 10 percent."""
-    return update_where(df, RAISE_CONDITION, RAISE_ASSIGNMENTS)
-
-
-def remove_young(df: DataFrame) -> DataFrame:
-    """Employees younger than 20 are deleted (NULL age stays)."""
-    return delete_where(df, YOUNG_CONDITION)
-
-
 def employee_table(spark: SparkSession, data_dir: str, name: str = "employees") -> VersionedTable:
     """A new versioned table whose version 0 is created from the employees rows."""
     table = VersionedTable(spark, fresh_dir(spark, name))
@@ -42,10 +32,12 @@ def employee_table(spark: SparkSession, data_dir: str, name: str = "employees")
 
 
 def raise_salaries_in(table: VersionedTable) -> int:
+    """Salaries of employees aged 60 or more grow by 10 percent (NULL age: unchanged)."""
     return update_table(table, RAISE_CONDITION, RAISE_ASSIGNMENTS)
 
 
 def remove_young_from(table: VersionedTable) -> int:
+    """Employees younger than 20 are deleted (NULL age stays)."""
     return delete_from_table(table, YOUNG_CONDITION)
 
 

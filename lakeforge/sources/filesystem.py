@@ -36,12 +36,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """Fully qualified form of ``path`` (scheme included), as Spark reports file paths."""
-    fs, hpath = _fs_and_path(spark, path)
-    return str(fs.makeQualified(hpath).toString())
-
-
 def file_inventory(spark: SparkSession, paths: list[str], glob: str | None = None) -> DataFrame:
     """One row per data file under ``paths``: path, modificationTime, length.
 

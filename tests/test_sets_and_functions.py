@@ -32,3 +32,21 @@ def test_json_shapes(spark):
     got = out.select("a.exist", "a.acid", distinct_field_values(F.col("d"), "explorer_institute").alias("i")).collect()
     assert [tuple(r) for r in got] == [("Yes", "NA", ["A"]), (None, None, None), (None, None, None),
                                        (None, "Yes", [])]
+
+
+def test_parse_with_sample_schema(spark):
+    from lakeforge.functions.nested import parse_with_sample
+    df = spark.createDataFrame([('{"b": "x", "a": 1}',), ("bad",)], "j STRING")
+    out = df.select(parse_with_sample("j", '{"a": 0, "b": "s"}').alias("p")).select("p.a", "p.b").collect()
+    assert [tuple(r) for r in out] == [(1, "x"), (None, None)]
+
+
+def test_stored_function_describe_and_drop(spark):
+    from lakeforge.functions.sql_udfs import CONVERT_AGE_SQL, create_function, describe_function, drop_function
+    name = create_function(spark, CONVERT_AGE_SQL, "lakeforge_test_convert_age")
+    assert spark.sql(f"SELECT {name}(5), {name}(9), {name}(NULL)").first() == (4, 7, None)
+    text = " ".join(r[0] for r in describe_function(spark, name).collect())
+    assert "1.14" in text
+    drop_function(spark, name)
+    drop_function(spark, name)
+    assert not spark.catalog.functionExists(name)
