@@ -31,12 +31,18 @@ _fallback_root: str | None = None
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, app_name: str = "lakeforge",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or return) a session with the recommended settings."""
+    """Create (or return) a session with the recommended settings.
+
+    ``checkpoint_dir`` names the shared folder for job state; the catalog's
+    warehouse is placed under it as well.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
+        # Managed tables of the default database go to the shared folder too.
+        conf["spark.sql.warehouse.dir"] = f"{checkpoint_dir.rstrip('/')}/warehouse"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
