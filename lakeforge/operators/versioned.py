@@ -6,7 +6,7 @@ A table is a root folder holding
 * ``_history/``: an append-only Parquet audit table, one row per committed
   version: time, operation, row count, schema, partition columns, the data
   folders that make up the version, and the table properties in force
-  (comment, constraints, generated columns);
+  (comment, constraints, generated columns, clustering columns);
 * ``_expired/``: versions removed by :meth:`VersionedTable.expire`.
 
 A change first writes its data folder, then appends its audit row. Readers use
@@ -213,8 +213,17 @@ class VersionedTable:
         if self._entries is not None:
             self._entries.append(entry)
 
-    def write_data(self, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, int]:
-        """Write ``df`` as the data folder of the next version; return (folder, rows)."""
+    def write_data(self, df: DataFrame, partition_by: list[str] | None = None,
+                   cluster_by: list[str] | None = None, files: int | None = None) -> tuple[str, int]:
+        """Write ``df`` as the data folder of the next version; return (folder, rows).
+
+        With ``cluster_by`` the rows are range-partitioned and sorted on those
+        columns, so each file covers a narrow key range and later changes to a
+        few keys touch few files; ``files`` sets the number of ranges.
+        """
+        if cluster_by:
+            df = df.repartitionByRange(files, *cluster_by) if files else df.repartitionByRange(*cluster_by)
+            df = df.sortWithinPartitions(*cluster_by)
         data_dir = f"{self.root}/data/v{self._next_version():05d}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
@@ -253,7 +262,7 @@ class VersionedTable:
         partition_by = list(partition_by or [])
         if partition_by:
             df = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
-        data_dir, rows = self.write_data(df, partition_by)
+        data_dir, rows = self.write_data(df, partition_by, props.get("cluster_by"))
         if mode == "append" and current is not None:
             dirs, total = current.data_dirs + [data_dir], current.num_rows + rows
         elif mode in ("overwrite", "append"):
@@ -319,7 +328,8 @@ class VersionedTable:
         out = enforce_on_write(rewrite(before), current.properties)
         if not _same_schema(out.schema, schema):
             out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        data_dir, written = self.write_data(out)
+        data_dir, written = self.write_data(out, cluster_by=current.properties.get("cluster_by"),
+                                            files=max(1, len(touched)))
         removed = int(obs.get.get("rows", 0) or 0) if touched else 0
         params = dict(parameters or {})
         params.update({"files_removed": len(touched), "files_kept": len(keep)})

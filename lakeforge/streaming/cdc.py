@@ -55,7 +55,8 @@ def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn, keys: list
             quarantine.write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
             params = {"batch_id": batch_id}
             if not state.exists():
-                state.commit(winners, "APPLY CHANGES", parameters=params)
+                # Clustered by key, so a later batch rewrites only the files holding its keys.
+                state.commit(winners, "APPLY CHANGES", parameters=params, properties={"cluster_by": keys})
             elif state.latest().num_rows <= whole_rewrite_rows:
                 _, stored, _ = apply(batch, state.read())
                 state.commit(stored, "APPLY CHANGES", parameters=params)

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from lakeforge.operators.changes import WhenMatched, WhenNotMatched
 from lakeforge.operators.table_changes import delete_from_table, merge_into_table, update_table, upsert_table
 from lakeforge.operators.versioned import VersionedTable
@@ -61,3 +63,23 @@ def test_small_tables_take_the_single_pass_and_agree(spark, workdir):
     upsert_table(big, source, ["id"], whole_rewrite_rows=0)
     assert "files_removed" not in small.latest().operation_parameters
     assert rows(small.read()) == rows(big.read())
+
+
+def test_clustered_table_merge_touches_few_files(spark, workdir):
+    table = VersionedTable(spark, workdir)
+    df = spark.range(2000).selectExpr("id", "CAST(id AS INT) AS v").repartition(8)  # ids scattered over files
+    # Small test data: keep the range partitions as separate files instead of coalescing them.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        table.commit(df, "CREATE TABLE AS SELECT", properties={"cluster_by": ["id"]})
+    finally:
+        spark.conf.set(key, old)
+    assert len(table.files()) > 2
+    spans = (table.read().groupBy("_metadata.file_path").agg(F.max("id") - F.min("id")).collect())
+    assert all(r[1] < 2000 // 2 for r in spans)
+    upsert_table(table, spark.createDataFrame([(10, -1), (11, -2)], "id BIGINT, v INT"), ["id"],
+                 whole_rewrite_rows=0)
+    assert table.latest().operation_parameters["files_removed"] == 1
+    assert table.read().count() == 2000 and rows(table.read().where("id IN (10, 11)")) == [(10, -1), (11, -2)]
