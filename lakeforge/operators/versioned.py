@@ -87,6 +87,15 @@ def _plain(path: str) -> str:
     return path
 
 
+def _list_parquet(spark: SparkSession, folder: str) -> list[str]:
+    """Parquet files directly inside ``folder`` (metadata listing only)."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [_plain(str(st.getPath().toString())) for st in fs.listStatus(path)
+            if str(st.getPath().getName()).endswith(".parquet")]
+
+
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     left = [(f.name.lower(), f.dataType.simpleString()) for f in a.fields]
     right = [(f.name.lower(), f.dataType.simpleString()) for f in b.fields]
@@ -355,9 +364,11 @@ class VersionedTable:
         The current version is never removed. Age counts from when a version
         was superseded. Retention under 168 hours is refused unless
         ``enforce_retention`` is False. Only data folders under this table's
-        root and not used by a kept version are deleted. ``dry_run`` reports
-        without deleting. Returns one row per version: version, status
-        ('removed' or 'kept'), and the folders deleted (or to delete).
+        root and not used by a kept version are deleted; a folder still partly
+        used (after file-level rewrites) loses only its unreferenced files.
+        ``dry_run`` reports without deleting. Returns one row per version:
+        version, status ('removed' or 'kept'), and the paths deleted (or to
+        delete).
         """
         if enforce_retention and retention_hours < DEFAULT_RETENTION_HOURS:
             raise ValueError(
@@ -373,10 +384,20 @@ class VersionedTable:
         for prev, nxt in zip(entries, entries[1:]):
             if nxt.commit_time <= cutoff:
                 removed.add(prev.version)
-        kept_dirs = {_plain(_folder(d)) for e in entries if e.version not in removed for d in e.data_dirs}
-        doomed = sorted({_plain(_folder(d)) for e in entries if e.version in removed for d in e.data_dirs
-                         if _plain(_folder(d)) not in kept_dirs
-                         and _plain(_folder(d)).startswith(_plain(self.root) + "/data/")})
+        kept = [e for e in entries if e.version not in removed]
+        kept_whole = {_plain(d) for e in kept for d in e.data_dirs if _folder(d) == d}
+        kept_files = {_plain(d) for e in kept for d in e.data_dirs if _folder(d) != d}
+        kept_file_folders = {_folder(f) for f in kept_files}
+        data_root = _plain(self.root) + "/data/"
+        candidates = {_plain(_folder(d)) for e in entries if e.version in removed for d in e.data_dirs}
+        candidates = {c for c in candidates if c.startswith(data_root) and c not in kept_whole}
+        doomed = sorted(candidates - kept_file_folders)
+        # Folders still partly used by kept versions lose only their unreferenced files.
+        partial = sorted(candidates & kept_file_folders)
+        doomed_files = []
+        for folder in partial:
+            if folder in _CREATED_HERE and path_exists(self.spark, folder):
+                doomed_files += [f for f in _list_parquet(self.spark, folder) if _plain(f) not in kept_files]
         if not dry_run:
             new = sorted(removed - already)
             if new:
@@ -386,11 +407,16 @@ class VersionedTable:
             for d in doomed:
                 if d in _CREATED_HERE and path_exists(self.spark, d):
                     delete_path(self.spark, d)
+            for f in doomed_files:
+                delete_path(self.spark, f)
+        gone_files = {_plain(f) for f in doomed_files}
         rows = []
         for e in entries:
-            gone = sorted({_plain(_folder(d)) for d in e.data_dirs} & set(doomed))
+            folders = {_plain(_folder(d)) for d in e.data_dirs}
+            gone = sorted((folders & set(doomed))
+                          | {f for f in gone_files if _folder(f) in folders or f in {_plain(d) for d in e.data_dirs}})
             rows.append((e.version, "removed" if e.version in removed else "kept", gone))
-        return self.spark.createDataFrame(rows, "version BIGINT, status STRING, removed_dirs ARRAY<STRING>")
+        return self.spark.createDataFrame(rows, "version BIGINT, status STRING, removed_paths ARRAY<STRING>")
 
     # -------------------------------------------------------------- clones
     def shallow_clone(self, target_root: str, version: int | None = None) -> "VersionedTable":

@@ -83,3 +83,17 @@ def test_clustered_table_merge_touches_few_files(spark, workdir):
                  whole_rewrite_rows=0)
     assert table.latest().operation_parameters["files_removed"] == 1
     assert table.read().count() == 2000 and rows(table.read().where("id IN (10, 11)")) == [(10, -1), (11, -2)]
+
+
+def test_expire_after_file_rewrite_deletes_only_replaced_files(spark, workdir):
+    from lakeforge.sources.filesystem import path_exists
+    table = _table(spark, workdir)
+    before = table.files()
+    update_table(table, "id = 3", {"v": "v + 1"}, whole_rewrite_rows=0)
+    replaced = [f for f in before if f not in table.files()]
+    assert len(replaced) == 1
+    report = {r["version"]: r for r in table.expire(0, enforce_retention=False).collect()}
+    assert report[0]["status"] == "removed" and report[1]["status"] == "kept"
+    assert not path_exists(spark, replaced[0])
+    assert all(path_exists(spark, f) for f in table.files())
+    assert table.read().count() == 10
