@@ -110,3 +110,14 @@ def test_salted_stream_lookup_join(spark, workdir):
     got = rows(spark.read.parquet(f"{workdir}/out"))
     assert got == sorted([(1, 7, "seven")] * 5 + [(2, None, None), (3, 8, "eight"), (4, 99, None)],
                          key=lambda r: tuple((x is not None, x if x is not None else 0) for x in r))
+
+
+def test_broadcast_size_checks(spark, workdir):
+    from lakeforge.operators.joins import fits_broadcast, input_bytes
+    spark.range(100).write.parquet(f"{workdir}/small")
+    files = spark.read.parquet(f"{workdir}/small")
+    assert input_bytes(files) > 0
+    assert fits_broadcast(files) and not fits_broadcast(files, byte_limit=1)
+    derived = spark.range(50)  # reads no files: checked by a bounded row count
+    assert input_bytes(derived) is None
+    assert fits_broadcast(derived, row_limit=50) and not fits_broadcast(derived, row_limit=49)
