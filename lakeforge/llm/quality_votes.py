@@ -17,7 +17,7 @@ SPACES, SYMBOLS = [9, 10, 11, 12, 13, 32], list(b"#*$%&|<>")
 UPPER, LOWER, DIGITS = slice(65, 91), slice(97, 123), slice(48, 58)
 LINE_END = re.compile(rb"[.!?:;\"')][ \t\r]*$")
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, " \
-           "upper double, digits double, closed_lines double, distinct_words double, shouts double"
+           "upper double, digits double, closed_lines double, distinct_words double, shouts double, letters double, glued double"
 
 #: Each rule: a name, when it votes for good text, when it votes against; else it abstains.
 RULES = [
@@ -29,6 +29,8 @@ RULES = [
     ("repeated_lines", "n_dup_lines = 0", "n_dup_lines > 2"),
     ("repeated_runs", "n_repeat_words = 0", "10 * n_repeat_words > n_words"),
     ("word_variety", "distinct_words > 0.35", "distinct_words < 0.2"),
+    ("letters", "letters > 0.9", "letters < 0.8"),
+    ("glued_symbols", "glued < 0.01", "glued > 0.1"),
     ("exclamations", "shouts < 0.02", "shouts > 0.1"),
     ("length", "n_words >= 50", "n_words < 25"),
 ]
@@ -55,7 +57,8 @@ def measure(text: str | None) -> tuple:
     letters = max(1, int(counts[UPPER].sum() + counts[LOWER].sum()))
     return (n, chars, int(counts[SYMBOLS].sum()), len(lines) - len(set(lines)), repeated,
             counts[UPPER].sum() / letters, counts[DIGITS].sum() / max(1, chars),
-            sum(1 for x in lines if LINE_END.search(x[-8:])) / max(1, len(lines)), len(set(words)) / max(1, n), counts[33] / max(1, n))
+            sum(1 for x in lines if LINE_END.search(x[-8:])) / max(1, len(lines)), len(set(words)) / max(1, n), counts[33] / max(1, n),
+            (letters + int(counts[192:].sum())) / max(1, chars), sum(1 for w in words if w[-1] in SYMBOLS) / max(1, n))
 
 
 def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,9 +71,9 @@ def learn_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100
     """Expectation-maximisation over vote patterns (-1, 0, 1), seen ``counts`` times each.
 
     Returns the prior log-odds of good text and, for each rule and vote, the log-odds that it
-    adds. Starts from the majority vote. Rules are taken as independent given the quality.
+    adds. Starts from taking texts with two or more votes against them as bad. Rules are taken as independent given the quality.
     """
-    good = 1 / (1 + np.exp(-patterns.sum(axis=1) * 1.0))
+    good = 1 / (1 + np.exp(2.0 * (patterns < 0).sum(axis=1) - 3.0))
     votes = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
     for _ in range(rounds):
         weight = np.stack([counts * (1 - good), counts * good])
@@ -86,18 +89,19 @@ def quality_by_votes(docs: DataFrame, least: float = 0.5) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are left out. A null text counts as
     empty. Repeated rows give repeated results; an empty table gives none. The driver receives
-    counts of vote patterns, at most three to the number of rules. ``kept`` is false where the
-    base limits fail, else whether the posterior is ``least`` or more.
+    counts of vote patterns, at most three to the number of rules. Accuracies are
+    learned from the texts that pass the base limits. ``kept`` is false where these
+    limits fail, else whether the posterior is ``least`` or more.
     """
     table = written(docs.select("doc_id", "text").mapInPandas(_measured, f"doc_id long, {MEASURES}"), "measures")
     votes = table.withColumns({f"vote_{n}": F.expr(f"case when {bad} then -1 when {good} then 1 else 0 end") for n, good, bad in RULES})
     names = [f"vote_{n}" for n, _, _ in RULES]
-    seen = votes.groupBy(names).count().collect()
+    failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
+    seen = votes.filter(~failed).groupBy(names).count().collect()
     prior, gain = learn_accuracies(np.array([r[:-1] for r in seen]).reshape(-1, len(names)), np.array([r[-1] for r in seen], float))
     odds = F.lit(prior)
     for name, (bad, none, good) in zip(names, gain.tolist()):
         odds = odds + F.when(F.col(name) < 0, bad).when(F.col(name) > 0, good).otherwise(none)
-    failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
     return (votes.withColumn("quality", 1 / (1 + F.exp(-odds))).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality", *names))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeforge.llm.storage import sample_rows, written
 
 WORD = re.compile(r"[^\W\d_]+")
-BLOCK = 64
+BLOCK = 256
 
 
 def terms(text: str | None) -> list[str]:
@@ -61,19 +61,23 @@ class ExampleIndex:
         return [(t, w / length) for t, w in weights]
 
     def nearest(self, counts: dict[str, int], k: int) -> list[tuple[float, int]]:
-        """The ``k`` examples of largest cosine above 0, exactly, as (cosine, place); earlier ones first on ties."""
+        """The ``k`` examples of largest cosine above 0, exactly, as (cosine, place); of ties at the end, any."""
         query = self.unit(counts)
         bounds = sum((w * self.most[t] for t, w in query), np.zeros(self.most.shape[1]))
-        best: list[tuple[float, int]] = []
+        top, places = np.empty(0), np.empty(0, np.int64)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
+            least = top[-1] if len(top) == k else 0.0
+            if bounds[block] <= least + 1e-12:
                 break
             scores = np.zeros(BLOCK)
             for t, w in query:
                 if (found := self.lists.get((t, block))) is not None:
                     scores[found[0]] += w * found[1]
-            best = sorted(best + [(-round(scores[i], 12), int(block) * BLOCK + int(i)) for i in np.flatnonzero(scores)])[:k]
-        return [(-s, i) for s, i in best]
+            more = np.flatnonzero(scores > least + 1e-12)
+            top, places = np.concatenate([top, scores[more]]), np.concatenate([places, more + block * BLOCK])
+            order = np.argsort(-top.round(12), kind="stable")[:k]
+            top, places = top[order], places[order]
+        return list(zip(top.tolist(), places.tolist()))
 
     def score(self, counts: dict[str, int], k: int = 15) -> tuple[float, list[int]]:
         """Share of toxic labels among the nearest examples, weighted by cosine, and the examples' ids."""
@@ -83,19 +87,20 @@ class ExampleIndex:
         return min(1.0, (toxic + 0.5 * self.base) / (weight + 0.5)), [int(self.ids[i]) for _, i in near[:3]]
 
 
-def fit_examples(labelled: DataFrame, most_rows: int = 20_000, most_terms: int = 5_000) -> ExampleIndex:
+def fit_examples(labelled: DataFrame, most_rows: int = 12_000, most_terms: int = 5_000) -> ExampleIndex:
     """An index of about ``most_rows`` labelled rows (``doc_id``, ``text``, ``toxic`` 0 or 1).
 
-    Terms are those that stand in at least five rows and go with the rarer label at least three
-    times as often as labels do overall; the driver receives ``most_terms`` of them at most, and
-    for each sampled row its counts of these.
+    Terms are those that stand in toxic rows at least three times as often as in others, and more
+    often than chance allows (four to six standard deviations, by the number of rows). The driver receives ``most_terms`` of them
+    at most, and for each sampled row its counts of these.
     """
     rows = sample_rows(labelled.filter("toxic in (0, 1)").select("doc_id", "text", "toxic"), "doc_id", most_rows)
     rows = written(rows.repartition(16), "examples")
     total, toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
     seen = rows.mapInPandas(_term_counts, "term string, pos long, neg long").groupBy("term").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     share = max(1, toxic or 0) / max(1, total)
-    chosen = (seen.filter(f"pos + neg >= 5 and (pos + 0.0) / (pos + neg) >= {min(0.9, 3 * share)}")
+    surprise = (3.2 * np.log(max(2, total))) ** 0.5
+    chosen = (seen.filter(f"pos >= {share} * (pos + neg) + {surprise} * sqrt({share} * (pos + neg)) and pos >= {min(0.9, 3 * share)} * (pos + neg)")
               .orderBy(F.desc("pos"), "term").limit(most_terms).collect())
     idf = {t: float(np.log(1 + total / (pos + neg))) for t, pos, neg in sorted(chosen)}
 
