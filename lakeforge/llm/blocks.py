@@ -29,7 +29,7 @@ def in_block_pairs(members: DataFrame, sizes: DataFrame, group: str, by: str, bl
 def linked_in_groups(members: DataFrame, sizes: DataFrame, group: str, near: Callable[[pd.DataFrame], np.ndarray], block: int = 512) -> DataFrame:
     """Links between the members of each group, as counts and roots for each node.
 
-    ``members`` has ``node`` (long), ``copies`` and what ``near`` needs; ``sizes`` has ``group`` and
+    ``members`` has ``node`` (long; repeated rows count once), ``copies`` and what ``near`` needs; ``sizes`` has ``group`` and
     ``n``. Each group is cut into blocks, and each pair of blocks is one unit of work for ``near``,
     which returns a matrix of booleans for the unit's rows.
     """
@@ -37,7 +37,7 @@ def linked_in_groups(members: DataFrame, sizes: DataFrame, group: str, near: Cal
     keys = [group, "low", "high"]
 
     def unit(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.reset_index(drop=True)
+        rows = rows.drop_duplicates("node", ignore_index=True)
         found = near(rows)
         if rows["low"].iloc[0] != rows["high"].iloc[0]:
             found = found & (rows["block"].to_numpy()[:, None] != rows["block"].to_numpy()[None, :])

@@ -87,20 +87,22 @@ def ngram_jaccard_join(docs: DataFrame, least: float = 0.8, recall: float = 0.99
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, body in zip(batch["doc_id"], batch["text"], batch["body"]):
                 values = shingles(text)
                 node = int((mixed(values + np.uint64(9)).sum() ^ np.uint64(len(values))).view(np.int64)) if len(values) else None
-                out.append((doc_id, node, signature(values, length) if len(values) else None))
-            yield pd.DataFrame(out, columns=["doc_id", "node", "prefixes"]).astype({"doc_id": "Int64", "node": "Int64"})
-
-    signed_docs = written(docs.select("doc_id", "text").mapInPandas(signed, "doc_id long, node long, prefixes array<long>"), "signatures")
-    nodes = signed_docs.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes"))
-    nodes = written(nodes, "texts")
+                out.append((doc_id, body, node, signature(values, length) if len(values) else None))
+            yield pd.DataFrame(out, columns=["doc_id", "body", "node", "prefixes"]).astype({"doc_id": "Int64", "node": "Int64"})
+
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("body"))
+    signed_docs = written(texts.mapInPandas(signed, "doc_id long, body long, node long, prefixes array<long>"), "signatures")
+    nodes = signed_docs.filter("node is not null").groupBy("node").agg(
+        F.min_by(F.struct("doc_id", "body"), F.coalesce("doc_id", F.lit((1 << 63) - 1))).alias("first"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes"))
+    nodes = written(nodes.select("node", "first.*", "copies", "prefixes"), "texts")
     prefixes = nodes.select("node", F.explode("prefixes").alias("prefix"))
     shared = prefixes.groupBy("prefix").agg(F.min("node").alias("low"), F.count("*").alias("n")).filter("n > 1").drop("n")
     groups = written(components(prefixes.join(shared, "prefix").filter("node != low").select("node", "low")), "groups")
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    members = groups.join(nodes.drop("prefixes"), "node").join(docs.select("doc_id", "text"), "doc_id").select("node", "copies", "component", "text")
+    members = groups.join(nodes.drop("prefixes"), "node").withColumnRenamed("doc_id", "id").join(texts, ["body"]).filter("id <=> doc_id").select("node", "copies", "component", "text")
     named = classes(nodes, linked_in_groups(members, sizes, "component", _near(least)), "doc_id")
     return (signed_docs.select("doc_id", "node").join(named, "node", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
