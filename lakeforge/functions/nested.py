@@ -1,8 +1,7 @@
 """Parsing nested JSON text columns into structs and arrays.
 
 ``from_json`` runs inside whole-stage code generation and Catalyst prunes the
-fields that a query does not use. Malformed text parses to a struct of NULLs,
-or to a NULL array for array schemas.
+fields that a query does not use. Malformed text parses to NULL.
 """
 
 from __future__ import annotations
@@ -20,8 +19,10 @@ GEOGRAPHY_SCHEMA = "STRUCT<id: BIGINT, region: STRING, country: STRING, city: ST
 
 
 def parse_json(column: str | Column, schema: str) -> Column:
+    """Parse a text that holds exactly one JSON value; NULL if anything else stands beside it."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.from_json(col, schema)
+    alone = F.from_json(F.concat(F.lit("["), col, F.lit("]")), f"ARRAY<{schema}>")
+    return F.when(F.size(alone) == 1, F.get(alone, F.lit(0)))
 
 
 def parse_with_sample(column: str | Column, sample_json: str) -> Column:

@@ -122,5 +122,5 @@ def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFram
 
 def unmatched_rows(side: DataFrame, other: DataFrame, side_key: str, other_key: str) -> DataFrame:
     """Rows of ``side`` whose key matches no row of ``other`` (NULL keys included)."""
-    keys = distinct_keys(other, other_key, "__k")
+    keys = other.select(F.col(other_key).alias("__k")).where("__k is not null")
     return side.join(keys, side[side_key] == keys["__k"], "left_anti")

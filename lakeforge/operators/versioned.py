@@ -23,7 +23,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -181,6 +181,8 @@ class VersionedTable:
     # ----------------------------------------------------------------- read
     def version_at(self, timestamp: datetime) -> int:
         """The latest version committed at or before ``timestamp``."""
+        if timestamp.tzinfo is not None:
+            timestamp = timestamp.astimezone().replace(tzinfo=None)
         candidates = [e.version for e in self._load() if e.commit_time <= timestamp]
         if not candidates:
             raise VersionError(f"no version of {self.root} was committed at or before {timestamp}")
@@ -206,7 +208,7 @@ class VersionedTable:
         return entries[-1].version + 1 if entries else 0
 
     def _commit_time(self) -> datetime:
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        now = datetime.now()  # PySpark takes naive times as local ones
         entries = self._load()
         if entries and now <= entries[-1].commit_time:
             now = entries[-1].commit_time + timedelta(milliseconds=1)
@@ -377,7 +379,7 @@ class VersionedTable:
         entries = self._load()
         if not entries:
             raise VersionError(f"table at {self.root} has no versions")
-        now = now or datetime.now(timezone.utc).replace(tzinfo=None)
+        now = now or datetime.now()
         cutoff = now - timedelta(hours=retention_hours)
         already = self._expired_versions()
         removed = set(already)

@@ -200,7 +200,7 @@ def age_views(spark: SparkSession, data_dir: str) -> dict[str, str]:
     session = unique_name("employees_under_30")
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {session} AS SELECT * FROM parquet.`{path}` WHERE age < 30")
     shared = unique_name("employees_under_30_shared")
-    spark.sql(f"CREATE OR REPLACE GLOBAL TEMP VIEW {shared} AS SELECT * FROM {session}")
+    spark.sql(f"CREATE OR REPLACE GLOBAL TEMP VIEW {shared} AS SELECT * FROM parquet.`{path}` WHERE age < 30")
     return {"stored": stored, "session": session, "global": f"global_temp.{shared}", "database": db}
 
 

@@ -41,16 +41,27 @@ def shuffle_partitions(spark: SparkSession, n: int | None):
         spark.conf.set(key, old)
 
 
+def query_id(spark: SparkSession) -> str | None:
+    """The id of the streaming query that runs the current batch; a new checkpoint has a new one."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def already_written(table: VersionedTable, batch_id: int) -> bool:
+    """Whether the table's latest version holds this batch, or a later one, of the same query."""
+    params = table.latest().operation_parameters if table.exists() else {}
+    return params.get("query_id") == query_id(table.spark) and params.get("batch_id", -1) >= batch_id
+
+
 def snapshot_writer(table: VersionedTable, transform: Callable[[DataFrame], DataFrame] | None = None,
                     operation: str = "STREAMING UPDATE"):
     """A ``foreachBatch`` function that replaces the table with each emitted batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = VersionedTable(table.spark, table.root)
-        if fresh.exists() and fresh.latest().operation_parameters.get("batch_id", -1) >= batch_id:
+        if already_written(fresh, batch_id):
             return
         out = transform(batch) if transform else batch
-        fresh.commit(out, operation, parameters={"batch_id": batch_id, "output_mode": "complete"})
+        fresh.commit(out, operation, parameters={"batch_id": batch_id, "query_id": query_id(table.spark), "output_mode": "complete"})
 
     return write
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeforge.operators.changes import WhenMatched, WhenNotMatched
 from lakeforge.operators.table_changes import WHOLE_REWRITE_ROWS, merge_into_table
 from lakeforge.operators.versioned import VersionedTable
-from lakeforge.streaming.ingest import ingest_files
+from lakeforge.streaming.aggregates import already_written, query_id
+from lakeforge.streaming.ingest import ANY_AGE, ingest_files
 
 ApplyFn = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame, DataFrame]]
 
@@ -46,14 +47,14 @@ def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn, keys: list
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = VersionedTable(spark, state_root)
-        if state.exists() and state.latest().operation_parameters.get("batch_id", -1) >= batch_id:
+        if already_written(state, batch_id):
             return
         batch = batch.persist()
         try:
             _, winners, quarantine = apply(batch, None)
             # One folder per batch: a replayed batch overwrites its own folder.
-            quarantine.write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
-            params = {"batch_id": batch_id}
+            quarantine.write.mode("overwrite").parquet(f"{quarantine_root}/query_id={query_id(spark)}/batch_id={batch_id}")
+            params = {"batch_id": batch_id, "query_id": query_id(spark)}
             if not state.exists():
                 # Clustered by key, so a later batch rewrites only the files holding its keys.
                 state.commit(winners, "APPLY CHANGES", parameters=params, properties={"cluster_by": keys})
@@ -75,7 +76,7 @@ def refresh(spark: SparkSession, landing_dir: str, root: str, file_schema: str,
     bronze = f"{root}/bronze"
     ingest_files(spark, landing_dir, bronze, f"{root}/_checkpoints/bronze", file_schema)
     bronze_schema = spark.read.parquet(bronze).schema
-    stream = spark.readStream.schema(bronze_schema).parquet(bronze)
+    stream = spark.readStream.schema(bronze_schema).options(**ANY_AGE).parquet(bronze)
     query = (stream.writeStream.option("checkpointLocation", f"{root}/_checkpoints/state")
              .foreachBatch(fold_batch(f"{root}/state", f"{root}/quarantine", apply, keys, sequence_by,
                                       whole_rewrite_rows))

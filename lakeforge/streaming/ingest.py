@@ -18,12 +18,16 @@ from pyspark.sql import types as T
 from lakeforge.sources.filesystem import path_exists
 
 
+#: Files count as new whatever their modification time; the default skips those a week older than the newest.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def stamped_stream(spark: SparkSession, landing_dir: str, schema: str | T.StructType, fmt: str = "parquet",
                    options: dict | None = None, source_col: str = "source_file",
                    time_col: str = "ingestion_time") -> DataFrame:
     """A stream of the files landing in ``landing_dir``, each row stamped with its
     file name and the time of the micro-batch that loaded it."""
-    reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
+    reader = spark.readStream.format(fmt).schema(schema).options(**ANY_AGE | (options or {}))
     stream = reader.load(landing_dir)
     return stream.select("*", F.col("_metadata.file_name").alias(source_col),
                          F.current_timestamp().alias(time_col))

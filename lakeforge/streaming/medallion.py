@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lakeforge.operators.versioned import VersionedTable
 from lakeforge.plans.artists import ARTIST_FILE_SCHEMA, VALID_ARTIST_ID, silver_from, with_average
 from lakeforge.streaming.aggregates import start_complete_aggregate
-from lakeforge.streaming.ingest import ingest_files, observed_total, run_to_table
+from lakeforge.streaming.ingest import ANY_AGE, ingest_files, observed_total, run_to_table
 
 GOLD_KEYS = {"genre": "artist_genre", "producer": "producer_name"}
 
@@ -67,14 +67,14 @@ def refresh(spark: SparkSession, landing_dir: str, albums: DataFrame, producers:
     """
     ingest_files(spark, landing_dir, layout.bronze, layout.checkpoint("bronze"), ARTIST_FILE_SCHEMA)
 
-    bronze_stream = spark.readStream.schema(bronze_schema(spark)).parquet(layout.bronze)
+    bronze_stream = spark.readStream.schema(bronze_schema(spark)).options(**ANY_AGE).parquet(layout.bronze)
     rule = VALID_ARTIST_ID
     silver = silver_from(bronze_stream, albums, producers, metrics_name="silver_quality")[0]
     query = run_to_table(silver, layout.silver, layout.checkpoint("silver"))
     dropped = observed_total(query, "silver_quality", rule.name)
 
     # The two gold aggregates read silver independently, so they run side by side.
-    silver_stream = spark.readStream.schema(silver_schema(spark, albums, producers)).parquet(layout.silver)
+    silver_stream = spark.readStream.schema(silver_schema(spark, albums, producers)).options(**ANY_AGE).parquet(layout.silver)
     queries = [
         start_complete_aggregate(
             silver_stream, [key],
