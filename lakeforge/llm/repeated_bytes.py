@@ -144,14 +144,14 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _left(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in (x.iloc[at : at + 500] for x in batches for at in range(0, len(x), 500)):
         out = []
-        for doc_id, text, cuts in zip(batch["doc_id"], batch["text"], batch["cuts"]):
+        for doc_id, text, begins, ends in zip(batch["doc_id"], batch["text"], batch["begins"], batch["ends"]):
             data = utf8(text)
-            change = np.zeros(len(data) + 1, np.int64)
-            for x in cuts if cuts is not None else []:
-                change[x["a"]] += 1
-                change[x["b"]] -= 1
+            change = np.zeros(len(data) + 1, np.int32)
+            if begins is not None:
+                np.add.at(change, begins, 1)
+                np.add.at(change, ends, -1)
             gone = np.cumsum(change)[:-1] > 0
             left = np.frombuffer(data, np.uint8)[~gone].tobytes()
             spans = int((np.diff(gone.astype(np.int8), prepend=0) > 0).sum())
@@ -185,4 +185,4 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     spans = written(partly.union(whole), "spans")
     cuts = runs.join(spans, ["key", "piece"]).select("node", (F.col("first") + F.col("from")).alias("a"), (F.col("first") + F.col("to") + LENGTH).alias("b")).distinct()
     cuts = cuts.groupBy("node").agg(F.collect_list(F.struct("a", "b")).alias("cuts"))
-    return texts.join(cuts, "node", "left").select("doc_id", "text", "cuts").mapInPandas(_left, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
+    return texts.join(cuts, "node", "left").select("doc_id", "text", F.col("cuts.a").alias("begins"), F.col("cuts.b").alias("ends")).mapInPandas(_left, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
