@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from lakeforge.llm.storage import written
 
 SIZE = 2048
+#: A plain letter, then the full stop or comma that ends a word.
+BEFORE_STOP = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ][.,]\Z")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -22,7 +25,8 @@ class WordIds(dict):
     """Token ids of a run of characters without spaces, as little-endian 32-bit bytes, kept once made.
 
     The tokenizer drops white space and never joins characters across it, so a text's ids are
-    those of its words in a row.
+    those of its words in a row. It also ignores case, and parts letters from the full stop or comma
+    behind them, so such forms of a word share what is kept.
     """
 
     def __init__(self, path: str):
@@ -31,7 +35,11 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > 400_000:
+        if BEFORE_STOP.search(word):
+            return self[word[:-1]] + self[word[-1]]
+        if word.isascii() and word != word.lower():
+            return self[word.lower()]
+        if len(self) > 800_000:
             self.clear()
         self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return ids
