@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.llm.storage import written
 from lakeforge.llm.text import mixed, utf8
 
 #: A sentence with the white space behind it.
@@ -64,7 +65,7 @@ def drop_repeated_sentences(docs: DataFrame, sentences: int = 2, words: int = 25
 
     found = docs.select("doc_id", "text").mapInPandas(_joined(hashed), "run long, doc_id long, at long")
     place = F.struct("doc_id", "at")
-    once = found.groupBy("run", "doc_id").agg(F.min("at").alias("at"), F.count("*").alias("n"))
+    once = written(found.groupBy("run", "doc_id").agg(F.min("at").alias("at"), F.count("*").alias("n")), "sentence_runs")
     first = once.groupBy("run").agg(F.min(place).alias("first"), F.sum("n").alias("n")).filter("n > 1").drop("n")
     cut = once.join(first, "run").groupBy("doc_id").agg(F.collect_list(F.struct("run", F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("first.at")).otherwise(-1).alias("first"))).alias("__cut"))
 
