@@ -12,7 +12,7 @@ condition is TRUE in a single projection per side.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +20,25 @@ from pyspark.sql import functions as F
 _S = "__merge_source"
 
 
+def _refuse_unknown(assigned, columns: list[str]) -> None:
+    unknown = sorted({name.lower() for name in assigned} - {c.lower() for c in columns})
+    if unknown:
+        raise ValueError(f"no such column to set: {', '.join(unknown)}")
+
+
 def update_where(df: DataFrame, condition: str | Column, assignments: dict[str, str | Column]) -> DataFrame:
     """``UPDATE t SET c = e WHERE p``: one projection; every assignment reads the old row.
 
-    Rows where ``condition`` is NULL or FALSE are unchanged.
+    Rows where ``condition`` is NULL or FALSE are unchanged. Column names match
+    whatever their case; an unknown one raises ``ValueError``.
     """
+    assignments = {name.lower(): value for name, value in assignments.items()}
+    _refuse_unknown(assignments, df.columns)
     cond = F.expr(condition) if isinstance(condition, str) else condition
     cols = []
     for f in df.schema.fields:
-        if f.name in assignments:
-            value = assignments[f.name]
+        if f.name.lower() in assignments:
+            value = assignments[f.name.lower()]
             value = F.expr(value) if isinstance(value, str) else value
             cols.append(F.when(cond, value.cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name))
         else:
@@ -135,6 +144,17 @@ def _apply_clauses(df: DataFrame, numbered: list, kind_of, out_cols: list[str],
     return df.filter(keep).select(*select)
 
 
+def _with_table_names(clause, columns: list[str]):
+    """The clause with its assigned columns named as in the table."""
+    field_name = "values" if isinstance(clause, WhenNotMatched) else "assignments"
+    given = getattr(clause, field_name)
+    if not given:
+        return clause
+    _refuse_unknown(given, columns)
+    names = {c.lower(): c for c in columns}
+    return replace(clause, **{field_name: {names[k.lower()]: v for k, v in given.items()}})
+
+
 def merge(target: DataFrame, source: DataFrame, keys: list[str], clauses: list,
           schema_evolution: bool = False) -> DataFrame:
     """``MERGE INTO t USING s ON keys WHEN ...``: the merged table as a DataFrame.
@@ -161,6 +181,7 @@ def merge(target: DataFrame, source: DataFrame, keys: list[str], clauses: list,
     types = {f.name: f.dataType for f in target.schema.fields}
     types.update({f.name: f.dataType for f in source.schema.fields if f.name in new_cols})
     s_has = {c.lower(): c for c in s_cols}
+    clauses = [_with_table_names(c, out_cols) for c in clauses]
     numbered = list(enumerate(clauses))
     on_target = [(i, c) for i, c in numbered if not isinstance(c, WhenNotMatched)]
     inserts = [(i, c) for i, c in numbered if isinstance(c, WhenNotMatched)]

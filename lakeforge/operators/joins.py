@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Lookups whose input files total at most this many bytes are broadcast.
@@ -26,22 +26,15 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files ``df`` reads, from file metadata (no job runs).
+    """Total size of the files ``df`` reads, as its plan's sources state it (no job runs).
 
     An upper bound on what the lookup holds after filters and projections;
     ``None`` when ``df`` does not read files.
     """
-    files = df.inputFiles()
-    if not files:
+    if not df.inputFiles():
         return None
-    spark = df.sparkSession
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return int(total)
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
 def fits_broadcast(df: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT,
@@ -72,9 +65,11 @@ STREAM_SALT_BUCKETS = 16
 
 
 def _join_on(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, how: str,
-             extra: list[tuple[str, str]] | None = None) -> DataFrame:
+             extra: list[tuple[str, str]] | None = None, spread: Column | None = None) -> DataFrame:
     right = lookup.alias("__lk")
-    cond = facts[fact_key] == F.col(f"__lk.`{lookup_key}`")
+    cond = (facts[fact_key] if spread is None else spread) == F.col(f"__lk.`{lookup_key}`")
+    if spread is not None:
+        cond = cond & facts[fact_key].isNotNull()
     for f_col, l_col in extra or []:
         cond = cond & (facts[f_col] == F.col(f"__lk.`{l_col}`"))
     return facts.join(right, cond, how).drop(F.col(f"__lk.`{lookup_key}`"))
@@ -88,8 +83,8 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key:
     A lookup within the size bound is broadcast. Beyond it the join shuffles,
     and two things keep hot keys from landing in one task:
 
-    * for a left join, fact rows with a NULL key skip the join (they cannot
-      match) and get NULL lookup columns;
+    * for a left join, fact rows with a NULL key are spread by a hash of the row,
+      under a condition that keeps them from matching;
     * for streaming facts, where adaptive execution does not split skewed
       partitions, facts are salted by a hash of the row into ``salt_buckets``
       groups and the lookup is replicated once per group, so a hot key spreads
@@ -97,22 +92,16 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key:
     """
     if fits_broadcast(lookup, byte_limit):
         return _join_on(facts, F.broadcast(lookup), fact_key, lookup_key, how)
-    keyed = facts
-    if how == "left":
-        keyed = facts.where(F.col(fact_key).isNotNull())
     if facts.isStreaming and salt_buckets > 1:
-        keyed = keyed.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt_buckets)))
+        keyed = facts.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt_buckets)))
         salted = lookup.withColumn("__lk_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")))
-        joined = _join_on(keyed, salted, fact_key, lookup_key, how, [("__salt", "__lk_salt")]).drop(
+        return _join_on(keyed, salted, fact_key, lookup_key, how, [("__salt", "__lk_salt")]).drop(
             "__salt", "__lk_salt")
-    else:
-        joined = _join_on(keyed, lookup, fact_key, lookup_key, how)
     if how != "left":
-        return joined
-    lookup_cols = [f for f in lookup.schema.fields if f.name != lookup_key]
-    without_key = facts.where(F.col(fact_key).isNull()).select(
-        *facts.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in lookup_cols])
-    return joined.unionByName(without_key)
+        return _join_on(facts, lookup, fact_key, lookup_key, how)
+    row = F.pmod(F.xxhash64(*[facts[c] for c in facts.columns]), F.lit(1 << 30))
+    spread = F.coalesce(facts[fact_key], row.cast(facts.schema[fact_key].dataType))
+    return _join_on(facts, lookup, fact_key, lookup_key, how, spread=spread)
 
 
 def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeforge.operators.versioned import VersionedTable
 from lakeforge.session import shared_root
@@ -51,55 +52,58 @@ def compact_files(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BY
     files, size = total_bytes(file_inventory(table.spark, e.data_dirs, "*.parquet"))
     n = files_for(size, target_file_bytes)
     df = table.read()
-    return table.commit(df.coalesce(n), "OPTIMIZE", partition_by=e.partition_columns,
+    return table.commit(df.coalesce(n), "OPTIMIZE",
                         parameters={"files_before": files, "target_file_bytes": target_file_bytes})
 
 
-def _scaled(col: Column, lo, hi, bits: int) -> Column:
-    """Map ``col`` linearly from [lo, hi] onto integers 0 .. 2**bits - 1."""
-    top = (1 << bits) - 1
-    span = F.lit(hi).cast("double") - F.lit(lo).cast("double")
-    scaled = (col.cast("double") - F.lit(lo).cast("double")) / F.when(span > 0, span).otherwise(F.lit(1.0)) * top
-    return F.least(F.greatest(F.floor(scaled), F.lit(0)), F.lit(top)).cast("long")
+def _as_number(df: DataFrame, name: str) -> Column:
+    """A number in the column's order; texts count by their first six bytes."""
+    kind = df.schema[name].dataType
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.conv(F.rpad(F.substring(F.hex(name), 1, 12), 12, "0"), 16, 10).cast("double")
+    if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.col(name).cast("timestamp").cast("double")
+    return F.col(name).cast("double")
 
 
-def z_value(columns: list[Column], bounds: list[tuple], bits: int = 16) -> Column:
-    """Interleave the bits of each column's scaled value (a Z-order curve key)."""
-    scaled = [_scaled(c, lo, hi, bits) for c, (lo, hi) in zip(columns, bounds)]
-    n = len(scaled)
+def _bucket(value: Column, cuts: list[float]) -> Column:
+    """How many of ``cuts`` lie below ``value``; 0 for NULL."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < value)) if cuts else F.lit(0)
+
+
+def z_value(buckets: list[Column], bits: int) -> Column:
+    """Interleave the bits of each column's bucket number (a Z-order curve key)."""
+    n = len(buckets)
     z = F.lit(0).cast("long")
     for bit in range(bits):
-        for i, s in enumerate(scaled):
-            piece = F.shiftleft(F.shiftright(s, bit).bitwiseAND(F.lit(1)), bit * n + (n - 1 - i))
+        for i, bucket in enumerate(buckets):
+            piece = F.shiftleft(F.shiftright(bucket, bit).bitwiseAND(F.lit(1)).cast("long"), bit * n + (n - 1 - i))
             z = z.bitwiseOR(piece)
     return z
 
 
 def zorder_cluster(table: VersionedTable, columns: list[str], target_file_bytes: int = TARGET_FILE_BYTES,
-                   bits: int = 16) -> int:
-    """Cluster the table's files on several columns with a Z-order curve.
-
-    Column ranges come from one min/max aggregate; each row's Z value
-    interleaves the bits of its scaled column values, so rows close in all
-    columns get close Z values. ``repartitionByRange`` on Z (sampled range
-    bounds) gives each file a narrow Z range, and so narrow min/max statistics
-    on every clustered column, which lets filtered reads skip files. A hot
-    value on one column is spread over many files by the other columns' bits.
+                   bits: int = 6) -> int:
+    """Cluster the table's files on several columns (numbers, times or texts) with a Z-order curve.
+
+    One aggregate finds approximate quantiles that cut each column into
+    ``2 ** bits`` buckets of about equal row counts, so outlying values don't
+    squeeze the others together. Each row's Z value interleaves the bits of its
+    buckets; ``repartitionByRange`` on it, then on the columns, gives each file
+    a narrow range of every clustered column, which lets filtered reads skip
+    files. A hot value of one column is spread over files by the others.
     """
     df = table.read()
     e = table.latest()
-    numeric = [F.col(c).cast("timestamp").cast("double") if dict(df.dtypes)[c] in ("timestamp", "timestamp_ntz", "date")
-               else F.col(c).cast("double") for c in columns]
-    stats = df.select(*[v.alias(f"__v{i}") for i, v in enumerate(numeric)]).agg(
-        *[F.min(f"__v{i}").alias(f"lo{i}") for i in range(len(columns))],
-        *[F.max(f"__v{i}").alias(f"hi{i}") for i in range(len(columns))]).first()
-    bounds = [(stats[f"lo{i}"] or 0.0, stats[f"hi{i}"] or 0.0) for i in range(len(columns))]
+    numbers = [_as_number(df, c) for c in columns]
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    cuts = df.agg(*[F.percentile_approx(v, shares, 10_000).alias(f"cuts{i}") for i, v in enumerate(numbers)]).first()
+    buckets = [_bucket(v, found or []) for v, found in zip(numbers, cuts)]
     files, size = total_bytes(file_inventory(table.spark, e.data_dirs, "*.parquet"))
     n = files_for(size, target_file_bytes)
-    clustered = (df.withColumn("__z", z_value(numeric, bounds, bits))
-                 .repartitionByRange(n, "__z").sortWithinPartitions("__z").drop("__z"))
-    return table.commit(clustered, "OPTIMIZE", partition_by=e.partition_columns,
-                        parameters={"zorder_by": columns, "files": n})
+    clustered = (df.withColumn("__z", z_value(buckets, bits))
+                 .repartitionByRange(n, "__z", *columns).sortWithinPartitions("__z", *columns).drop("__z"))
+    return table.commit(clustered, "OPTIMIZE", parameters={"zorder_by": columns, "files": n})
 
 
 def file_ranges(table: VersionedTable, columns: list[str], version: int | None = None) -> DataFrame:
@@ -109,4 +113,3 @@ def file_ranges(table: VersionedTable, columns: list[str], version: int | None =
     return df.groupBy(path.alias("file")).agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.min(c).alias(f"min_{c}") for c in columns], *[F.max(c).alias(f"max_{c}") for c in columns])
-

@@ -1,90 +1,37 @@
-"""UPDATE, DELETE and MERGE applied to versioned tables, rewriting only touched files.
+"""UPDATE, DELETE and MERGE applied to versioned tables.
 
-The first job reads just the columns needed to find which data files hold a
-matching row (the predicate's columns, or the merge keys semi-joined with the
-distinct source keys). Only those files are read in full, changed with the
-DataFrame operators of :mod:`lakeforge.operators.changes` and written again;
-every other file is carried into the new version by reference. A merge with a
-``WhenNotMatchedBySource`` clause, or a partitioned table, rewrites the whole
-table instead.
-
-Finding the touched files costs extra jobs, which only pays off on large
-tables: a table whose row count (known from its audit log, no job needed) is
-at most ``whole_rewrite_rows`` is rewritten in a single pass.
+Each change reads the current version once, changes it with the DataFrame
+operators of :mod:`lakeforge.operators.changes` and writes the outcome as a new
+version, whatever the table's size. Partitioning and properties are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
-from lakeforge.operators.changes import WhenMatched, WhenNotMatched, WhenNotMatchedBySource, delete_where, merge, update_where
-from lakeforge.operators.joins import sized_broadcast
+from lakeforge.operators.changes import WhenMatched, WhenNotMatched, delete_where, merge, update_where
 from lakeforge.operators.versioned import VersionedTable
 
-#: Tables up to this many rows are rewritten whole in one pass.
-WHOLE_REWRITE_ROWS = 1_000_000
-
-
-def _rewrite_whole(table: VersionedTable, limit: int) -> bool:
-    e = table.latest()
-    return bool(e.partition_columns) or e.num_rows <= limit
-
-
-def _files_where(df: DataFrame, condition: Column) -> list[str]:
-    return [r[0] for r in df.where(condition).select(F.col("_metadata.file_path")).distinct().collect()]
-
-
-def _cond(condition: str | Column) -> Column:
-    return F.expr(condition) if isinstance(condition, str) else condition
-
 
-def update_table(table: VersionedTable, condition: str, assignments: dict[str, str],
-                 whole_rewrite_rows: int = WHOLE_REWRITE_ROWS) -> int:
+def update_table(table: VersionedTable, condition: str, assignments: dict[str, str]) -> int:
     """``UPDATE t SET ... WHERE condition`` as a new version."""
-    params = {"predicate": condition}
-    if _rewrite_whole(table, whole_rewrite_rows):
-        return table.commit(update_where(table.read(), condition, assignments), "UPDATE", parameters=params)
-    touched = _files_where(table.read(), F.coalesce(_cond(condition), F.lit(False)))
-    return table.rewrite_files(touched, lambda rows: update_where(rows, condition, assignments), "UPDATE", params)
+    return table.commit(update_where(table.read(), condition, assignments), "UPDATE",
+                        parameters={"predicate": condition})
 
 
-def delete_from_table(table: VersionedTable, condition: str, whole_rewrite_rows: int = WHOLE_REWRITE_ROWS) -> int:
+def delete_from_table(table: VersionedTable, condition: str) -> int:
     """``DELETE FROM t WHERE condition`` as a new version."""
-    params = {"predicate": condition}
-    if _rewrite_whole(table, whole_rewrite_rows):
-        return table.commit(delete_where(table.read(), condition), "DELETE", parameters=params)
-    touched = _files_where(table.read(), F.coalesce(_cond(condition), F.lit(False)))
-    return table.rewrite_files(touched, lambda rows: delete_where(rows, condition), "DELETE", params)
+    return table.commit(delete_where(table.read(), condition), "DELETE", parameters={"predicate": condition})
 
 
 def merge_into_table(table: VersionedTable, source: DataFrame, keys: list[str], clauses: list,
-                     schema_evolution: bool = False, parameters: dict | None = None,
-                     whole_rewrite_rows: int = WHOLE_REWRITE_ROWS) -> int:
+                     schema_evolution: bool = False, parameters: dict | None = None) -> int:
     """``MERGE INTO t USING source ON keys ...`` as a new version."""
     params = {"keys": keys, "schema_evolution": schema_evolution}
     params.update(parameters or {})
-    whole = _rewrite_whole(table, whole_rewrite_rows) or any(isinstance(c, WhenNotMatchedBySource) for c in clauses)
-    if whole:
-        merged = merge(table.read(), source, keys, clauses, schema_evolution)
-        return table.commit(merged, "MERGE", parameters=params)
-    source_keys = source.select(*keys).where(
-        " AND ".join(f"`{k}` IS NOT NULL" for k in keys)).distinct()
-    target_keys = table.read().select(F.col("_metadata.file_path").alias("__file"), *keys)
-    touched = [r[0] for r in target_keys.join(sized_broadcast(source_keys), keys, "left_semi")
-               .select("__file").distinct().collect()]
-    schema = None
-    if schema_evolution:
-        current = table.latest().schema
-        names = {f.name.lower() for f in current.fields}
-        schema = T.StructType(current.fields + [f for f in source.schema.fields if f.name.lower() not in names])
-    return table.rewrite_files(touched, lambda rows: merge(rows, source, keys, clauses, schema_evolution),
-                               "MERGE", params, schema)
+    return table.commit(merge(table.read(), source, keys, clauses, schema_evolution), "MERGE", parameters=params)
 
 
-def upsert_table(table: VersionedTable, source: DataFrame, keys: list[str],
-                 whole_rewrite_rows: int = WHOLE_REWRITE_ROWS) -> int:
+def upsert_table(table: VersionedTable, source: DataFrame, keys: list[str]) -> int:
     """Matched keys take the source row; unseen source keys are inserted."""
-    return merge_into_table(table, source, keys, [WhenMatched("update"), WhenNotMatched()],
-                            whole_rewrite_rows=whole_rewrite_rows)
+    return merge_into_table(table, source, keys, [WhenMatched("update"), WhenNotMatched()])

@@ -6,7 +6,7 @@ A table is a root folder holding
 * ``_history/``: an append-only Parquet audit table, one row per committed
   version: time, operation, row count, schema, partition columns, the data
   folders that make up the version, and the table properties in force
-  (comment, constraints, generated columns, clustering columns);
+  (comment, constraints, generated columns);
 * ``_expired/``: versions removed by :meth:`VersionedTable.expire`.
 
 A change first writes its data folder, then appends its audit row. Readers use
@@ -74,28 +74,6 @@ class VersionEntry:
     properties: dict = field(default_factory=dict)
 
 
-def _folder(path: str) -> str:
-    """The data folder of a manifest entry (entries are folders or files inside them)."""
-    return path.rsplit("/", 1)[0] if path.rsplit("/", 1)[-1].endswith(".parquet") else path
-
-
-def _plain(path: str) -> str:
-    """A path without its ``file:`` scheme, for comparing manifest entries."""
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            return path[len(prefix):]
-    return path
-
-
-def _list_parquet(spark: SparkSession, folder: str) -> list[str]:
-    """Parquet files directly inside ``folder`` (metadata listing only)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return [_plain(str(st.getPath().toString())) for st in fs.listStatus(path)
-            if str(st.getPath().getName()).endswith(".parquet")]
-
-
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     left = [(f.name.lower(), f.dataType.simpleString()) for f in a.fields]
     right = [(f.name.lower(), f.dataType.simpleString()) for f in b.fields]
@@ -195,7 +173,7 @@ class VersionedTable:
         e = self.latest() if version is None else self.entry(version)
         if e.version in self._expired_versions():
             raise VersionError(f"version {e.version} of {self.root} was removed by expire_snapshots")
-        missing = [d for d in sorted({_folder(p) for p in e.data_dirs}) if not path_exists(self.spark, d)]
+        missing = [d for d in e.data_dirs if not path_exists(self.spark, d)]
         if missing:
             raise VersionError(f"version {e.version} of {self.root} references removed data: {missing[0]}")
         if not e.data_dirs:
@@ -224,17 +202,8 @@ class VersionedTable:
         if self._entries is not None:
             self._entries.append(entry)
 
-    def write_data(self, df: DataFrame, partition_by: list[str] | None = None,
-                   cluster_by: list[str] | None = None, files: int | None = None) -> tuple[str, int]:
-        """Write ``df`` as the data folder of the next version; return (folder, rows).
-
-        With ``cluster_by`` the rows are range-partitioned and sorted on those
-        columns, so each file covers a narrow key range and later changes to a
-        few keys touch few files; ``files`` sets the number of ranges.
-        """
-        if cluster_by:
-            df = df.repartitionByRange(files, *cluster_by) if files else df.repartitionByRange(*cluster_by)
-            df = df.sortWithinPartitions(*cluster_by)
+    def write_data(self, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, int]:
+        """Write ``df`` as the data folder of the next version; return (folder, rows)."""
         data_dir = f"{self.root}/data/v{self._next_version():05d}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
@@ -250,7 +219,8 @@ class VersionedTable:
         """Write ``df`` as a new version and record it; return the version number.
 
         ``mode="overwrite"`` replaces the rows; ``mode="append"`` adds them and
-        keeps the folders of the current version. ``check_schema`` rejects a
+        keeps the folders of the current version. The table stays partitioned as
+        it is unless ``partition_by`` says otherwise. ``check_schema`` rejects a
         frame whose columns differ from the current schema (appends always
         check). Constraints and generated columns in the table properties are
         enforced on the written rows; a violation fails the whole write and
@@ -268,12 +238,12 @@ class VersionedTable:
                 raise SchemaMismatchError(
                     f"schema {df.schema.simpleString()} does not match table schema "
                     f"{current.schema.simpleString()}")
-        if partition_by is None and current is not None and mode == "append":
-            partition_by = current.partition_columns
+        if partition_by is None and current is not None:
+            partition_by = [c for c in current.partition_columns if c in df.columns]
         partition_by = list(partition_by or [])
         if partition_by:
             df = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
-        data_dir, rows = self.write_data(df, partition_by, props.get("cluster_by"))
+        data_dir, rows = self.write_data(df, partition_by)
         if mode == "append" and current is not None:
             dirs, total = current.data_dirs + [data_dir], current.num_rows + rows
         elif mode in ("overwrite", "append"):
@@ -303,53 +273,6 @@ class VersionedTable:
         merged.update(properties)
         return self.commit_reference(self.latest(), operation, {"properties": sorted(properties)}, merged)
 
-    # ------------------------------------------------------- file rewrites
-    def files(self, version: int | None = None) -> list[str]:
-        """Data files of a version (listed by Spark's file index; contents unread)."""
-        from lakeforge.sources.filesystem import file_inventory
-        e = self.latest() if version is None else self.entry(version)
-        if not e.data_dirs:
-            return []
-        return [r["path"] for r in file_inventory(self.spark, e.data_dirs, "*.parquet").collect()]
-
-    def rewrite_files(self, touched: list[str], rewrite, operation: str, parameters: dict | None = None,
-                      schema: T.StructType | None = None) -> int:
-        """Commit a version that replaces only the ``touched`` files of the current one.
-
-        ``rewrite`` maps the rows of the touched files (a DataFrame, possibly
-        empty) to their replacement rows. Untouched files are carried over
-        by reference, so the cost of a change follows the files it touches,
-        not the table size. ``schema`` widens the table schema (new columns
-        read as NULL from untouched files).
-        """
-        current = self.latest()
-        if current.partition_columns:
-            raise ValueError("file rewrites apply to unpartitioned tables; use commit()")
-        schema = schema or current.schema
-        touched_set = {_plain(t) for t in touched}
-        all_files = self.files()
-        keep = [f for f in all_files if _plain(f) not in touched_set]
-        obs = Observation(f"touched_{uuid.uuid4().hex[:8]}")
-        if touched:
-            before = self.spark.read.schema(current.schema).parquet(*touched)
-        else:
-            before = self.spark.createDataFrame([], current.schema)
-        before = before.observe(obs, F.count(F.lit(1)).alias("rows"))
-        from lakeforge.operators.constraints import enforce_on_write
-        out = enforce_on_write(rewrite(before), current.properties)
-        if not _same_schema(out.schema, schema):
-            out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        data_dir, written = self.write_data(out, cluster_by=current.properties.get("cluster_by"),
-                                            files=max(1, len(touched)))
-        removed = int(obs.get.get("rows", 0) or 0) if touched else 0
-        params = dict(parameters or {})
-        params.update({"files_removed": len(touched), "files_kept": len(keep)})
-        entry = VersionEntry(self._next_version(), self._commit_time(), operation, params,
-                             current.num_rows - removed + written, keep + [data_dir], schema, [],
-                             dict(current.properties))
-        self._append_log(entry)
-        return entry.version
-
     # ------------------------------------------------------------- restore
     def restore(self, version: int) -> int:
         """Roll back to ``version``; recorded as a new version, history is kept."""
@@ -365,12 +288,12 @@ class VersionedTable:
 
         The current version is never removed. Age counts from when a version
         was superseded. Retention under 168 hours is refused unless
-        ``enforce_retention`` is False. Only data folders under this table's
-        root and not used by a kept version are deleted; a folder still partly
-        used (after file-level rewrites) loses only its unreferenced files.
+        ``enforce_retention`` is False. Deleted are only data folders that this
+        process wrote under the table's root and that no kept version uses.
         ``dry_run`` reports without deleting. Returns one row per version:
-        version, status ('removed' or 'kept'), and the paths deleted (or to
-        delete).
+        version, status ('removed' or 'kept'), the folders deleted (or to
+        delete) and, in ``left_paths``, unused folders that other processes
+        wrote and that stay on disk.
         """
         if enforce_retention and retention_hours < DEFAULT_RETENTION_HOURS:
             raise ValueError(
@@ -386,39 +309,22 @@ class VersionedTable:
         for prev, nxt in zip(entries, entries[1:]):
             if nxt.commit_time <= cutoff:
                 removed.add(prev.version)
-        kept = [e for e in entries if e.version not in removed]
-        kept_whole = {_plain(d) for e in kept for d in e.data_dirs if _folder(d) == d}
-        kept_files = {_plain(d) for e in kept for d in e.data_dirs if _folder(d) != d}
-        kept_file_folders = {_folder(f) for f in kept_files}
-        data_root = _plain(self.root) + "/data/"
-        candidates = {_plain(_folder(d)) for e in entries if e.version in removed for d in e.data_dirs}
-        candidates = {c for c in candidates if c.startswith(data_root) and c not in kept_whole}
-        doomed = sorted(candidates - kept_file_folders)
-        # Folders still partly used by kept versions lose only their unreferenced files.
-        partial = sorted(candidates & kept_file_folders)
-        doomed_files = []
-        for folder in partial:
-            if folder in _CREATED_HERE and path_exists(self.spark, folder):
-                doomed_files += [f for f in _list_parquet(self.spark, folder) if _plain(f) not in kept_files]
+        in_use = {d for e in entries if e.version not in removed for d in e.data_dirs}
+        unused = {d for e in entries if e.version in removed for d in e.data_dirs} - in_use
+        unused = {d for d in unused if d.startswith(f"{self.root}/data/") and path_exists(self.spark, d)}
+        doomed = unused & _CREATED_HERE
         if not dry_run:
             new = sorted(removed - already)
             if new:
                 stamp = now
                 (self.spark.createDataFrame([(v, stamp) for v in new], EXPIRED_SCHEMA).coalesce(1)
                  .write.mode("append").parquet(self.expired_dir))
-            for d in doomed:
-                if d in _CREATED_HERE and path_exists(self.spark, d):
-                    delete_path(self.spark, d)
-            for f in doomed_files:
-                delete_path(self.spark, f)
-        gone_files = {_plain(f) for f in doomed_files}
-        rows = []
-        for e in entries:
-            folders = {_plain(_folder(d)) for d in e.data_dirs}
-            gone = sorted((folders & set(doomed))
-                          | {f for f in gone_files if _folder(f) in folders or f in {_plain(d) for d in e.data_dirs}})
-            rows.append((e.version, "removed" if e.version in removed else "kept", gone))
-        return self.spark.createDataFrame(rows, "version BIGINT, status STRING, removed_paths ARRAY<STRING>")
+            for d in sorted(doomed):
+                delete_path(self.spark, d)
+        rows = [(e.version, "removed" if e.version in removed else "kept", sorted(doomed & set(e.data_dirs)),
+                 sorted((unused - doomed) & set(e.data_dirs))) for e in entries]
+        return self.spark.createDataFrame(
+            rows, "version BIGINT, status STRING, removed_paths ARRAY<STRING>, left_paths ARRAY<STRING>")
 
     # -------------------------------------------------------------- clones
     def shallow_clone(self, target_root: str, version: int | None = None) -> "VersionedTable":

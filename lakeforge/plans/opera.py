@@ -103,9 +103,12 @@ def artist_changes_per_file_late(spark: SparkSession, data_dir: str) -> DataFram
 def bronze_change_table(spark: SparkSession, data_dir: str) -> VersionedTable:
     """Raw change rows stored as one file per landed source file (version 0)."""
     changes = read_table(spark, data_dir, "artist_changes")
-    n_files = changes.select("source_file").distinct().count()
+    names = changes.select("source_file").distinct()
+    numbered = names.select(F.col("source_file").alias("__name"),
+                            (F.row_number().over(Window.orderBy("source_file")) - 1).alias("__number"))
+    landed = changes.join(numbered, F.col("source_file").eqNullSafe(F.col("__name")))
     table = VersionedTable(spark, fresh_dir(spark, "artist_changes_bronze"))
-    table.commit(changes.repartition(max(1, n_files), "source_file"), "WRITE")
+    table.commit(landed.repartitionById(max(1, names.count()), "__number").drop("__name", "__number"), "WRITE")
     return table
 
 
@@ -118,7 +121,7 @@ def changes_compact_files(spark: SparkSession, data_dir: str,
 
 
 def changes_zorder_cluster(spark: SparkSession, data_dir: str,
-                           target_file_bytes: int = 1024 * 1024) -> DataFrame:
+                           target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """The change table after Z-order clustering on artist_id and operation_date."""
     table = bronze_change_table(spark, data_dir)
     zorder_cluster(table, ["artist_id", "operation_date"], target_file_bytes)

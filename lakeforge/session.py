@@ -2,8 +2,8 @@
 
 Jobs that must materialize intermediate state (versioned tables, streaming
 checkpoints, exported files) write under the shared folder the cluster names in
-``spark.checkpoint.dir``. The setting is read from the session; a private
-fallback is created only when it is unset (local runs and tests).
+``spark.checkpoint.dir``. The setting is read from the session; where it is
+unset, local runs get a private folder and clusters an error.
 """
 
 from __future__ import annotations
@@ -56,12 +56,16 @@ def shared_root(spark: SparkSession) -> str:
 
     Returns ``spark.checkpoint.dir`` when the cluster sets it. Otherwise a
     private folder is made once per process and registered as the RDD checkpoint
-    folder, so ``DataFrame.checkpoint()`` works too.
+    folder, so ``DataFrame.checkpoint()`` works too. On a cluster, whose
+    executors don't share such a folder, an unset one raises ``RuntimeError``.
     """
     global _fallback_root
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if not (master == "local" or master.startswith("local[")):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if _fallback_root is None:
         _fallback_root = tempfile.mkdtemp(prefix="lakeforge-")
         spark.sparkContext.setCheckpointDir(os.path.join(_fallback_root, "rdd"))

@@ -6,8 +6,7 @@ state with ``foreachBatch``: the batch is reduced to its latest change per key
 (a map-side combined aggregate), then merged into the state, replacing a key's
 row only when the incoming sequence is greater. The state keeps deletes as
 tombstones with their sequence values, so late and repeated changes resolve
-the same way whatever their arrival order. The merge rewrites only the state
-files holding keys of the batch. Each fold is a new state version tagged with
+the same way whatever their arrival order. Each fold is a new state version tagged with
 its batch id; replaying a batch finds its version already written and changes
 nothing. Rows with a NULL key or sequence go to a quarantine folder,
 one ``batch_id=<n>`` partition per micro-batch.
@@ -19,8 +18,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeforge.operators.changes import WhenMatched, WhenNotMatched
-from lakeforge.operators.table_changes import WHOLE_REWRITE_ROWS, merge_into_table
 from lakeforge.operators.versioned import VersionedTable
 from lakeforge.streaming.aggregates import already_written, query_id
 from lakeforge.streaming.ingest import ANY_AGE, ingest_files
@@ -28,20 +25,10 @@ from lakeforge.streaming.ingest import ANY_AGE, ingest_files
 ApplyFn = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame, DataFrame]]
 
 
-def newer_than_target(sequence_by: list[str]) -> str:
-    """Merge condition: the source row's sequence is greater than the target's."""
-    src = ", ".join(f"s.`{c}`" for c in sequence_by)
-    tgt = ", ".join(f"t.`{c}`" for c in sequence_by)
-    return f"struct({src}) > struct({tgt})"
-
-
-def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn, keys: list[str], sequence_by: list[str],
-               whole_rewrite_rows: int = WHOLE_REWRITE_ROWS):
+def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn):
     """A ``foreachBatch`` function folding each batch of changes into the state table.
 
-    A small state (by the row count in its audit log) is rebuilt in one pass
-    as the latest change per key over state and batch; a large one takes a
-    file-pruned merge of the batch's winners.
+    The new state is the latest change per key over the stored state and the batch.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -51,35 +38,24 @@ def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn, keys: list
             return
         batch = batch.persist()
         try:
-            _, winners, quarantine = apply(batch, None)
+            _, stored, quarantine = apply(batch, state.read() if state.exists() else None)
             # One folder per batch: a replayed batch overwrites its own folder.
             quarantine.write.mode("overwrite").parquet(f"{quarantine_root}/query_id={query_id(spark)}/batch_id={batch_id}")
-            params = {"batch_id": batch_id, "query_id": query_id(spark)}
-            if not state.exists():
-                # Clustered by key, so a later batch rewrites only the files holding its keys.
-                state.commit(winners, "APPLY CHANGES", parameters=params, properties={"cluster_by": keys})
-            elif state.latest().num_rows <= whole_rewrite_rows:
-                _, stored, _ = apply(batch, state.read())
-                state.commit(stored, "APPLY CHANGES", parameters=params)
-            else:
-                clauses = [WhenMatched("update", condition=newer_than_target(sequence_by)), WhenNotMatched()]
-                merge_into_table(state, winners, keys, clauses, parameters=params)
+            state.commit(stored, "APPLY CHANGES", parameters={"batch_id": batch_id, "query_id": query_id(spark)})
         finally:
             batch.unpersist()
 
     return fold
 
 
-def refresh(spark: SparkSession, landing_dir: str, root: str, file_schema: str, apply: ApplyFn,
-            keys: list[str], sequence_by: list[str], whole_rewrite_rows: int = WHOLE_REWRITE_ROWS) -> None:
+def refresh(spark: SparkSession, landing_dir: str, root: str, file_schema: str, apply: ApplyFn) -> None:
     """Ingest new change files into bronze, then fold new bronze rows into the state."""
     bronze = f"{root}/bronze"
     ingest_files(spark, landing_dir, bronze, f"{root}/_checkpoints/bronze", file_schema)
     bronze_schema = spark.read.parquet(bronze).schema
     stream = spark.readStream.schema(bronze_schema).options(**ANY_AGE).parquet(bronze)
     query = (stream.writeStream.option("checkpointLocation", f"{root}/_checkpoints/state")
-             .foreachBatch(fold_batch(f"{root}/state", f"{root}/quarantine", apply, keys, sequence_by,
-                                      whole_rewrite_rows))
+             .foreachBatch(fold_batch(f"{root}/state", f"{root}/quarantine", apply))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -51,14 +51,20 @@ def test_compaction_makes_fewer_files_with_same_rows(spark, workdir):
     assert table.read(version=0).count() == 20000
 
 
-def test_zorder_narrows_file_ranges(spark, workdir):
-    table, df = _small_files_table(spark, workdir)
+def test_zorder_narrows_each_column_despite_an_outlier(spark, workdir):
+    table = VersionedTable(spark, workdir)
+    df = spark.range(20000).select(
+        F.when(F.col("id") == 5, 10**9).otherwise(F.col("id") % 97).alias("a"),
+        F.timestamp_seconds(F.col("id") * 37 % 100000).alias("t"),
+        F.concat(F.char(F.lit(97) + F.col("id") * 7 % 26), F.lit("é")).alias("name"))
+    table.commit(df.repartition(8), "WRITE")
     size = total_bytes(file_inventory(spark, table.latest().data_dirs, "*.parquet"))[1]
-    zorder_cluster(table, ["a", "t"], target_file_bytes=max(1, size // 8))
-    assert table.read().exceptAll(df).count() == 0 and df.exceptAll(table.read()).count() == 0
-
-    def mean_span(version):
-        r = file_ranges(table, ["a"], version).agg(F.avg(F.col("max_a") - F.col("min_a"))).first()[0]
-        return r
-
-    assert mean_span(1) < 0.75 * mean_span(0)
+    for columns in (["a", "t"], ["name", "t"]):
+        zorder_cluster(table, columns, target_file_bytes=size // 16)
+        assert table.read().exceptAll(df).count() == 0 and df.exceptAll(table.read()).count() == 0
+        widest = {"a": 97, "name": 26, "t": 100000}
+        span = {"a": F.col("max_a") - F.col("min_a"), "name": F.ascii("max_name") - F.ascii("min_name"),
+                "t": F.unix_timestamp("max_t") - F.unix_timestamp("min_t")}
+        ranges = file_ranges(table, columns)
+        for c in columns:
+            assert ranges.agg(F.median(span[c])).first()[0] < 0.6 * widest[c], c

@@ -1,99 +1,60 @@
-from pyspark.sql import functions as F
+import pytest
 
-from lakeforge.operators.changes import WhenMatched, WhenNotMatched
+from lakeforge.operators.changes import WhenMatched, WhenNotMatched, update_where
 from lakeforge.operators.table_changes import delete_from_table, merge_into_table, update_table, upsert_table
 from lakeforge.operators.versioned import VersionedTable
 from tests.conftest import rows
 
 
-def _table(spark, workdir):
-    """Ten rows in five files (ids 0-9, two per file)."""
+def _table(spark, workdir, **options):
     table = VersionedTable(spark, workdir)
-    df = spark.range(10).selectExpr("id", "CAST(id * 10 AS INT) AS v").repartitionByRange(5, "id")
-    table.commit(df, "CREATE TABLE AS SELECT")
+    table.commit(spark.range(10).selectExpr("id", "CAST(id * 10 AS INT) AS v", "id % 2 AS p"), "WRITE", **options)
     return table
 
 
-def test_update_rewrites_only_touched_files(spark, workdir):
+def test_update_keeps_other_rows_and_the_old_version(spark, workdir):
     table = _table(spark, workdir)
-    assert len(table.files()) == 5
-    update_table(table, "id = 3", {"v": "v + 1"}, whole_rewrite_rows=0)
-    e = table.latest()
-    assert e.operation_parameters["files_removed"] == 1 and e.operation_parameters["files_kept"] == 4
-    assert e.num_rows == 10
-    assert rows(table.read().where("id IN (2, 3, 4)")) == [(2, 20), (3, 31), (4, 40)]
+    update_table(table, "id = 3", {"V": "v + 1"})
+    assert table.latest().num_rows == 10
+    assert rows(table.read().where("id IN (2, 3, 4)").select("id", "v")) == [(2, 20), (3, 31), (4, 40)]
     assert table.read(version=0).where("id = 3").first()["v"] == 30
 
 
-def test_delete_and_noop_delete(spark, workdir):
-    table = _table(spark, workdir)
-    delete_from_table(table, "id >= 8 OR v IS NULL", whole_rewrite_rows=0)
-    assert table.latest().num_rows == 8 and table.read().count() == 8
-    delete_from_table(table, "id > 100", whole_rewrite_rows=0)
-    assert table.latest().operation_parameters["files_removed"] == 0
-    assert table.read().count() == 8
+def test_unknown_set_column_is_refused(spark):
+    with pytest.raises(ValueError, match="salry"):
+        update_where(spark.range(1), "id = 0", {"salry": "1"})
 
 
-def test_merge_touches_matching_files_and_inserts(spark, workdir):
-    table = _table(spark, workdir)
-    source = spark.createDataFrame([(1, -1), (42, 420), (None, 0)], "id BIGINT, v INT")
-    upsert_table(table, source, ["id"], whole_rewrite_rows=0)
-    e = table.latest()
-    assert e.operation_parameters["files_removed"] == 1
-    assert e.num_rows == 12
-    got = rows(table.read())
-    assert (1, -1) in got and (42, 420) in got and (None, 0) in got and (0, 0) in got
+def test_changes_keep_the_partitioning(spark, workdir):
+    table = _table(spark, workdir + "/with space", partition_by=["p"])
+    update_table(table, "id = 3", {"v": "0"})
+    delete_from_table(table, "id >= 8 OR v IS NULL")
+    upsert_table(table, spark.range(7, 12).selectExpr("id", "-1 AS v", "5L AS p"), ["id"])
+    assert table.latest().partition_columns == ["p"]
+    assert table.latest().num_rows == table.read().count() == 12
+    assert table.read().where("p = 5").count() == 5
 
 
-def test_merge_with_new_column_reads_null_from_untouched_files(spark, workdir):
+def test_merge_from_a_computed_source_with_shuffled_joins(spark, workdir):
     table = _table(spark, workdir)
-    source = spark.createDataFrame([(5, 7)], "id BIGINT, grade INT")
-    merge_into_table(table, source, ["id"], [WhenMatched("update"), WhenNotMatched()], schema_evolution=True,
-                     whole_rewrite_rows=0)
-    out = table.read()
-    assert out.columns == ["id", "v", "grade"]
-    assert rows(out.where("id IN (4, 5)")) == [(4, 40, None), (5, 50, 7)]
-
-
-def test_small_tables_take_the_single_pass_and_agree(spark, workdir):
-    source = spark.createDataFrame([(1, -1), (42, 420)], "id BIGINT, v INT")
-    small = _table(spark, workdir + "/small")
-    big = _table(spark, workdir + "/big")
-    upsert_table(small, source, ["id"])
-    upsert_table(big, source, ["id"], whole_rewrite_rows=0)
-    assert "files_removed" not in small.latest().operation_parameters
-    assert rows(small.read()) == rows(big.read())
-
-
-def test_clustered_table_merge_touches_few_files(spark, workdir):
-    table = VersionedTable(spark, workdir)
-    df = spark.range(2000).selectExpr("id", "CAST(id AS INT) AS v").repartition(8)  # ids scattered over files
-    # Small test data: keep the range partitions as separate files instead of coalescing them.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    key = "spark.sql.autoBroadcastJoinThreshold"
     old = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    spark.conf.set(key, "-1")
     try:
-        table.commit(df, "CREATE TABLE AS SELECT", properties={"cluster_by": ["id"]})
+        merge_into_table(table, spark.range(5, 15).selectExpr("id", "id AS grade"), ["id"],
+                         [WhenMatched("update"), WhenNotMatched()], schema_evolution=True)
     finally:
         spark.conf.set(key, old)
-    assert len(table.files()) > 2
-    spans = (table.read().groupBy("_metadata.file_path").agg(F.max("id") - F.min("id")).collect())
-    assert all(r[1] < 2000 // 2 for r in spans)
-    upsert_table(table, spark.createDataFrame([(10, -1), (11, -2)], "id BIGINT, v INT"), ["id"],
-                 whole_rewrite_rows=0)
-    assert table.latest().operation_parameters["files_removed"] == 1
-    assert table.read().count() == 2000 and rows(table.read().where("id IN (10, 11)")) == [(10, -1), (11, -2)]
+    out = table.read()
+    assert out.columns == ["id", "v", "p", "grade"] and out.count() == 15
+    assert rows(out.where("id IN (4, 5)").select("id", "v", "grade")) == [(4, 40, None), (5, 50, 5)]
 
 
-def test_expire_after_file_rewrite_deletes_only_replaced_files(spark, workdir):
-    from lakeforge.sources.filesystem import path_exists
+def test_expire_says_what_stays_on_disk(spark, workdir, monkeypatch):
+    from lakeforge.operators import versioned
     table = _table(spark, workdir)
-    before = table.files()
-    update_table(table, "id = 3", {"v": "v + 1"}, whole_rewrite_rows=0)
-    replaced = [f for f in before if f not in table.files()]
-    assert len(replaced) == 1
+    delete_from_table(table, "id = 0")
+    monkeypatch.setattr(versioned, "_CREATED_HERE", set())  # as if another process had written the table
     report = {r["version"]: r for r in table.expire(0, enforce_retention=False).collect()}
-    assert report[0]["status"] == "removed" and report[1]["status"] == "kept"
-    assert not path_exists(spark, replaced[0])
-    assert all(path_exists(spark, f) for f in table.files())
-    assert table.read().count() == 10
+    assert report[0]["removed_paths"] == [] and len(report[0]["left_paths"]) == 1
+    assert report[1]["status"] == "kept" and table.read().count() == 9
