@@ -88,14 +88,21 @@ def artist_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver
 
 
+def _replace_gold(spark: SparkSession, name: str, metrics: DataFrame) -> DataFrame:
+    """Write ``metrics`` as the whole gold table and read it back."""
+    table = VersionedTable(spark, fresh_dir(spark, f"gold_{name}"))
+    table.commit(metrics, "CREATE OR REPLACE TABLE AS SELECT")
+    return table.read()
+
+
 def gold_artist_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Album count, total and average album sales per artist genre (exact text)."""
-    return sales_metrics(artist_silver_enrich(spark, data_dir), "artist_genre")
+    return _replace_gold(spark, "genre", sales_metrics(artist_silver_enrich(spark, data_dir), "artist_genre"))
 
 
 def gold_artist_producer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Album count, total and average album sales per producer name (exact text)."""
-    return sales_metrics(artist_silver_enrich(spark, data_dir), "producer_name")
+    return _replace_gold(spark, "producer", sales_metrics(artist_silver_enrich(spark, data_dir), "producer_name"))
 
 
 def gold_artist_clean_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
