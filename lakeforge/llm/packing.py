@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from lakeforge.llm.storage import written
 
 SIZE = 2048
-#: A plain letter, then the full stop or comma that ends a word.
-BEFORE_STOP = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ][.,]\Z")
+#: Latin letters, which the tokenizer only puts into lower case.
+LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: The full stop or comma right behind a Latin letter that ends a word.
+STOP = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])[.,](?=[ \n]|\Z)")
+BEYOND_LATIN = re.compile(r"[^\x00-\xff]")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -26,26 +30,33 @@ class WordIds(dict):
 
     The tokenizer drops white space and never joins characters across it, so a text's ids are
     those of its words in a row. It also ignores case, and parts letters from the full stop or comma
-    behind them, so such forms of a word share what is kept.
+    behind them, so such forms of a word share what is kept. New words of Latin letters go straight
+    to the tokenizer's merge rules, in the spelling that it gives to their UTF-8 bytes.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {code: spell(chr(code))[0][0] for code in range(ord("ß"), ord("ÿ") + 1) if chr(code).isalpha()}
 
     def __missing__(self, word: str) -> bytes:
-        if BEFORE_STOP.search(word):
-            return self[word[:-1]] + self[word[-1]]
-        if word.isascii() and word != word.lower():
-            return self[word.lower()]
+        if LETTERS.fullmatch(word):
+            found = [x.id for x in self.model.tokenize(word.lower().translate(self.spelling))]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
         if len(self) > 800_000:
             self.clear()
-        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        text = STOP.sub(r" \g<0>", text or "")
+        if not BEYOND_LATIN.search(text):
+            text = text.lower()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
