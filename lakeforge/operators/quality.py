@@ -10,10 +10,11 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ACTIONS = ("warn", "drop", "fail")
+COUNTS_SCHEMA = "rule STRING, action STRING, passed_records BIGINT, failed_records BIGINT"
 
 
 class ExpectationFailed(RuntimeError):
@@ -66,6 +67,18 @@ def apply_expectations(df: DataFrame, rules: list[Expectation],
     return out, obs
 
 
+def record_counts(observation: Observation, rules: list[Expectation], target: str) -> DataFrame:
+    """Append the rule counts of a finished job to the table ``target``, and return the table.
+
+    One row per rule: rule, action, passed_records, failed_records.
+    """
+    spark, seen = SparkSession.active(), observation.get
+    failed = {r: int(seen.get(r.name) or 0) for r in rules}
+    rows = [(r.name, r.action, int(seen.get("__rows") or 0) - n, n) for r, n in failed.items()]
+    spark.createDataFrame(rows, COUNTS_SCHEMA).coalesce(1).write.mode("append").parquet(target)
+    return spark.read.schema(COUNTS_SCHEMA).parquet(target)
+
+
 def flag_violations(df: DataFrame, rules: list[Expectation], prefix: str = "violates_") -> DataFrame:
     """Add a boolean column per rule, TRUE where the row fails it."""
     return df.select("*", *[(~r.passes()).alias(f"{prefix}{r.name}") for r in rules])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.metrics import rounded_ratio
 from lakeforge.operators.joins import distinct_keys, join_lookup, sized_broadcast, unmatched_rows
-from lakeforge.operators.quality import Expectation, apply_expectations, flag_violations, quality_metrics
+from lakeforge.operators.quality import Expectation, apply_expectations, flag_violations, quality_metrics, record_counts
 from lakeforge.operators.versioned import VersionedTable
 from lakeforge.session import fresh_dir
 from lakeforge.sources.tables import read_table
@@ -120,11 +120,15 @@ def artist_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_expect_warn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist row plus a violation flag for the warn-only album rule.
 
-    The violation count is recorded by an observation on the same job.
+    The rows are written, and the violation count that the same job observes is
+    stored beside them in ``rule_counts``.
     """
     artists = read_table(spark, data_dir, "artist_loads")
-    kept, _obs = apply_expectations(artists, [VALID_ALBUM_ID_WARN])
-    return flag_violations(kept, [VALID_ALBUM_ID_WARN])
+    kept, observation = apply_expectations(artists, [VALID_ALBUM_ID_WARN])
+    flagged, target = flag_violations(kept, [VALID_ALBUM_ID_WARN]), fresh_dir(spark, "artist_expect_warn")
+    flagged.write.parquet(f"{target}/artists")
+    record_counts(observation, [VALID_ALBUM_ID_WARN], f"{target}/rule_counts")
+    return spark.read.schema(flagged.schema).parquet(f"{target}/artists")
 
 
 def artist_expect_fail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,17 +26,11 @@ def geographies_directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def cities_per_region(geo: DataFrame) -> DataFrame:
     """Per (region, country): sorted distinct non-NULL cities and the number of distinct ids.
 
-    Distinct (region, country, city) values are formed by a partial aggregate
-    first, so the collected lists hold distinct values only.
+    One grouping reads the lines once; the collected sets hold distinct cities only,
+    and are merged before the shuffle.
     """
-    cities = (geo.where(F.col("city").isNotNull()).select("region", "country", "city").distinct()
-              .groupBy("region", "country").agg(F.collect_list("city").alias("cities")))
-    ids = geo.groupBy("region", "country").agg(F.count_distinct("id").alias("n_ids"))
-    keys = ids.alias("i").join(cities.alias("c"), F.col("i.region").eqNullSafe(F.col("c.region"))
-                               & F.col("i.country").eqNullSafe(F.col("c.country")), "left")
-    return keys.select(F.col("i.region").alias("region"), F.col("i.country").alias("country"),
-                       F.array_sort(F.coalesce(F.col("c.cities"), F.array().cast("array<string>"))).alias("cities"),
-                       F.col("i.n_ids").alias("n_ids"))
+    return geo.groupBy("region", "country").agg(
+        F.array_sort(F.collect_set("city")).alias("cities"), F.count_distinct("id").alias("n_ids"))
 
 
 def geographies_cities_per_region(spark: SparkSession, data_dir: str) -> DataFrame:

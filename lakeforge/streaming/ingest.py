@@ -33,38 +33,31 @@ def stamped_stream(spark: SparkSession, landing_dir: str, schema: str | T.Struct
                          F.current_timestamp().alias(time_col))
 
 
-def run_to_table(stream: DataFrame, target_dir: str, checkpoint_dir: str, query_name: str | None = None):
+def run_to_table(stream: DataFrame, target_dir: str, checkpoint_dir: str, query_name: str | None = None,
+                 every: str | None = None):
     """Append ``stream`` to the Parquet folder ``target_dir``: process all available input, then stop.
 
-    Returns the finished query (its ``recentProgress`` holds per-batch metrics).
+    Returns the finished query (its ``recentProgress`` holds per-batch metrics). With ``every``
+    (such as ``"10 seconds"``) the query looks for new input that often until it is stopped, and
+    is returned while it runs.
     """
     writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint_dir)
+              .trigger(**({"processingTime": every} if every else {"availableNow": True})))
     if query_name:
         writer = writer.queryName(query_name)
     query = writer.start(target_dir)
-    query.awaitTermination()
+    if not every:
+        query.awaitTermination()
     return query
 
 
-def observed_total(query, name: str, field: str) -> int:
-    """Sum of an observed metric over the micro-batches of a finished query."""
-    total = 0
-    for progress in query.recentProgress:
-        metrics = getattr(progress, "observedMetrics", None)
-        if metrics is None and isinstance(progress, dict):
-            metrics = progress.get("observedMetrics")
-        row = (metrics or {}).get(name)
-        if row is not None:
-            total += int(row[field] or 0)
-    return total
-
-
 def ingest_files(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-                 schema: str | T.StructType, fmt: str = "parquet", options: dict | None = None):
-    """Load files not loaded before from ``landing_dir`` into the bronze folder ``target_dir``."""
+                 schema: str | T.StructType, fmt: str = "parquet", options: dict | None = None,
+                 every: str | None = None):
+    """Load files not loaded before from ``landing_dir`` into the bronze folder ``target_dir``; ``every``: see :func:`run_to_table`."""
     stream = stamped_stream(spark, landing_dir, schema, fmt, options)
-    return run_to_table(stream, target_dir, checkpoint_dir)
+    return run_to_table(stream, target_dir, checkpoint_dir, every=every)
 
 
 def read_appended(spark: SparkSession, target_dir: str, schema: str | T.StructType | None = None) -> DataFrame:

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.versioned import VersionedTable
 from lakeforge.plans.artists import ARTIST_FILE_SCHEMA, VALID_ARTIST_ID, silver_from, with_average
-from lakeforge.streaming.aggregates import start_complete_aggregate
-from lakeforge.streaming.ingest import ANY_AGE, ingest_files, observed_total, run_to_table
+from lakeforge.session import fresh_dir
+from lakeforge.sources.tables import read_table
+from lakeforge.streaming.aggregates import run_complete_aggregate, start_complete_aggregate
+from lakeforge.streaming.ingest import ANY_AGE, ingest_files, read_appended, run_to_table
 
 GOLD_KEYS = {"genre": "artist_genre", "producer": "producer_name"}
 
@@ -43,6 +45,10 @@ class MedallionLayout:
     def silver(self) -> str:
         return self.path("silver")
 
+    @property
+    def rule_counts(self) -> str:
+        return self.path("rule_counts")
+
     def gold(self, name: str) -> str:
         return self.path(f"gold_{name}")
 
@@ -59,6 +65,42 @@ def silver_schema(spark: SparkSession, albums: DataFrame, producers: DataFrame):
     return silver_from(empty, albums, producers)[0].schema
 
 
+def append_silver(bronze: DataFrame, albums: DataFrame, producers: DataFrame, layout: MedallionLayout) -> dict:
+    """Append what is new in the stream ``bronze`` to the silver table, and count its rows by rule.
+
+    The counts are a table of their own over all rows read so far, kept by a stream with its own
+    checkpoint, so a stop between the two loses nothing. Returns the rows newly dropped by rule.
+    """
+    rule = VALID_ARTIST_ID
+
+    def dropped() -> int:
+        counts = VersionedTable(bronze.sparkSession, layout.rule_counts)
+        return counts.read().first()["failed_records"] if counts.exists() else 0
+
+    before = dropped()
+    run_to_table(silver_from(bronze, albums, producers)[0], layout.silver, layout.checkpoint("silver"))
+
+    def by_rule(batch: DataFrame) -> DataFrame:
+        return batch.agg(*[F.coalesce(F.sum(F.when(F.col("passed") == passed, F.col("n"))), F.lit(0)).alias(name)
+                           for name, passed in (("passed_records", True), ("failed_records", False))]
+                         ).select(F.lit(rule.name).alias("rule"), F.lit(rule.action).alias("action"), "*")
+
+    run_complete_aggregate(bronze.select(rule.passes().alias("passed")), ["passed"], [F.count(F.lit(1)).alias("n")],
+                           VersionedTable(bronze.sparkSession, layout.rule_counts), layout.checkpoint("rule_counts"), transform=by_rule, state_partitions=1)
+    return {rule.name: dropped() - before}
+
+
+def artist_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver artist table, appended from the bronze rows by a stream with its own checkpoint."""
+    albums, producers = read_table(spark, data_dir, "albums"), read_table(spark, data_dir, "producers")
+    loads = read_table(spark, data_dir, "artist_loads")
+    # Streams take a single file only by a pattern; this one matches the table's name alone.
+    bronze = spark.readStream.schema(loads.schema).options(**ANY_AGE).parquet(f"{data_dir}/artist_loads.parque[t]")
+    layout = MedallionLayout(fresh_dir(spark, "artist_silver"))
+    append_silver(bronze, albums, producers, layout)
+    return read_appended(spark, layout.silver, silver_schema(spark, albums, producers))
+
+
 def refresh(spark: SparkSession, landing_dir: str, albums: DataFrame, producers: DataFrame,
             layout: MedallionLayout) -> dict:
     """Run bronze, then silver, then both gold aggregates over what is new.
@@ -68,10 +110,7 @@ def refresh(spark: SparkSession, landing_dir: str, albums: DataFrame, producers:
     ingest_files(spark, landing_dir, layout.bronze, layout.checkpoint("bronze"), ARTIST_FILE_SCHEMA)
 
     bronze_stream = spark.readStream.schema(bronze_schema(spark)).options(**ANY_AGE).parquet(layout.bronze)
-    rule = VALID_ARTIST_ID
-    silver = silver_from(bronze_stream, albums, producers, metrics_name="silver_quality")[0]
-    query = run_to_table(silver, layout.silver, layout.checkpoint("silver"))
-    dropped = observed_total(query, "silver_quality", rule.name)
+    dropped = append_silver(bronze_stream, albums, producers, layout)
 
     # The two gold aggregates read silver independently, so they run side by side.
     silver_stream = spark.readStream.schema(silver_schema(spark, albums, producers)).options(**ANY_AGE).parquet(layout.silver)
@@ -85,7 +124,7 @@ def refresh(spark: SparkSession, landing_dir: str, albums: DataFrame, producers:
         for name, key in GOLD_KEYS.items()]
     for query in queries:
         query.awaitTermination()
-    return {rule.name: dropped}
+    return dropped
 
 
 def gold_table(spark: SparkSession, layout: MedallionLayout, name: str) -> DataFrame:

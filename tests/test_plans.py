@@ -18,7 +18,7 @@ def plan(df) -> str:
 
 
 def test_gold_metric_broadcasts_lookups_and_prunes_columns(spark, data_dir):
-    text = plan(artists.gold_artist_genre_metrics(spark, data_dir))
+    text = plan(artists.sales_metrics(artists.artist_silver_enrich(spark, data_dir), "artist_genre"))
     assert text.count("BroadcastHashJoin LeftOuter") == 2
     assert "partial_count" in text and "partial_sum" in text
     artist_scan = next(line for line in text.splitlines() if "ReadSchema" in line and "artist_genre" in line)

@@ -1,7 +1,7 @@
 import pytest
 
 from lakeforge.operators.quality import (Expectation, apply_expectations, failed_rule_names, flag_violations,
-                                         quality_metrics)
+                                         quality_metrics, record_counts)
 
 
 def _df(spark):
@@ -40,3 +40,12 @@ def test_failed_rule_names_sorted(spark):
 def test_unknown_action_rejected():
     with pytest.raises(ValueError):
         Expectation("x", "true", "ignore")
+
+
+def test_counts_of_a_finished_job_are_stored(spark, workdir):
+    rules = [Expectation("has_id", "id IS NOT NULL", "drop"), Expectation("pos_qty", "qty > 0", "warn")]
+    for _ in range(2):
+        out, observation = apply_expectations(_df(spark), rules)
+        out.write.mode("append").parquet(f"{workdir}/rows")
+        stored = record_counts(observation, rules, f"{workdir}/counts")
+    assert sorted(map(tuple, stored.collect())) == [("has_id", "drop", 3, 1)] * 2 + [("pos_qty", "warn", 1, 3)] * 2

@@ -106,3 +106,36 @@ def test_cdc_stream_equals_batch_for_late_files(spark, workdir):
     assert rows(current.select(*opera.CURRENT_COLUMNS)) == rows(expected)
     assert rows(expected.select("artist_id", "artist_name")) == [(1, "back"), (2, "b2"), (3, "c")]
     assert spark.read.parquet(f"{root}/quarantine").count() == 2
+
+
+def test_silver_counts_dropped_rows_over_all_refreshes(spark, workdir):
+    from lakeforge.streaming import medallion
+    albums = spark.createDataFrame([], "album_id BIGINT, album_name STRING, album_genre STRING, release_date DATE, album_sales_in_million INT")
+    producers = spark.createDataFrame([], "producer_id BIGINT, producer_name STRING, producer_country STRING, producer_type STRING, "
+                                          "first_project_date DATE, last_project_date DATE")
+    layout = medallion.MedallionLayout(workdir)
+    for ids, dropped in (([1, None, None], 2), ([2, None], 1)):
+        spark.createDataFrame([(i,) for i in ids], "artist_id BIGINT").coalesce(1).write.mode("append").parquet(f"{workdir}/in")
+        stream = spark.readStream.schema(medallion.bronze_schema(spark)).parquet(f"{workdir}/in")
+        assert medallion.append_silver(stream, albums, producers, layout) == {"valid_artist_id": dropped}
+    counts = medallion.VersionedTable(spark, layout.rule_counts).read()
+    assert rows(counts) == [("valid_artist_id", "drop", 2, 3)]
+    assert rows(spark.read.parquet(layout.silver).select("artist_id")) == [(1,), (2,)]
+
+
+def test_ingest_runs_until_stopped(spark, workdir):
+    import time
+
+    from lakeforge.streaming.ingest import ingest_files
+    spark.range(3).write.parquet(f"{workdir}/in")
+    query = ingest_files(spark, f"{workdir}/in", f"{workdir}/out", f"{workdir}/checkpoint", "id BIGINT", every="1 second")
+    try:
+        query.processAllAvailable()
+        spark.range(3, 5).write.mode("append").parquet(f"{workdir}/in")
+        until = time.time() + 30
+        while spark.read.schema("id BIGINT").parquet(f"{workdir}/out").count() < 5 and time.time() < until:
+            time.sleep(0.5)
+        assert query.isActive
+    finally:
+        query.stop()
+    assert rows(spark.read.parquet(f"{workdir}/out").select("id")) == [(i,) for i in range(5)]
