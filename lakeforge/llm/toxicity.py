@@ -79,12 +79,15 @@ class ExampleIndex:
             top, places = top[order], places[order]
         return list(zip(top.tolist(), places.tolist()))
 
-    def score(self, counts: dict[str, int], k: int = 15) -> tuple[float, list[int]]:
-        """Share of toxic labels among the nearest examples, weighted by cosine, and the examples' ids."""
+    def score(self, counts: dict[str, int], k: int = 15, prior: float = 2.0) -> tuple[float, list[int]]:
+        """Share of toxic labels among the nearest examples, weighted by cosine, and the examples' ids.
+
+        ``prior`` is the weight of the rate without evidence, so that few or distant examples decide little.
+        """
         near = self.nearest(counts, k) if counts else []
         weight = sum(s for s, _ in near)
         toxic = sum(s * self.toxic[i] for s, i in near)
-        return min(1.0, (toxic + 0.5 * self.base) / (weight + 0.5)), [int(self.ids[i]) for _, i in near[:3]]
+        return min(1.0, (toxic + prior * self.base) / (weight + prior)), [int(self.ids[i]) for _, i in near[:3]]
 
 
 def fit_examples(labelled: DataFrame, most_rows: int = 12_000, most_terms: int = 5_000) -> ExampleIndex:
