@@ -1,8 +1,7 @@
-"""Removal of passages that repeat across a corpus, by runs of whole sentences."""
+"""Removal of passages that repeat across a corpus, whole sentences or parts of them."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -14,54 +13,103 @@ from pyspark.sql import functions as F
 from lakeforge.llm.storage import written
 from lakeforge.llm.text import mixed, utf8
 
-#: A sentence with the white space behind it.
-SENTENCE = re.compile(r"[^\n]*?[.!?]+(?=\s)\s*|[^\n]*\n\s*|[^\n]+$")
-
-
+#: Any so many words in a row hold the end of a piece.
+REACH = 12
 #: An odd number, so it has an inverse modulo 2 to the 64.
 BASE = 0x9E3779B97F4A7C15
+WHITE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+#: How well a piece ends behind a word, by the word's last byte: 0 at a sentence's end, 1 at a comma or the like.
+RANK = np.array([0 if c in b".!?" else 1 if c in b",;:" else 2 for c in range(256)], np.uint64)
 
 
-def runs(text: str | None, sentences: int, words: int) -> tuple[list[str], np.ndarray, list[tuple[int, int]]]:
-    """The text's sentences, and hash and ends of each run of several of them.
+def piece_ends(data: bytes, starts: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """For each word, whether a piece ends behind it; ``starts`` are the words' places in ``data``.
 
-    For each sentence, the shortest run that begins there and the shortest that ends there, of at
-    least so many ``sentences`` and ``words``.
+    Pieces end with sentences and lines, and behind the best word of every ``REACH`` in a row: a comma
+    if there is one, else the word of the least code. This depends on near words only, so copies of
+    a passage are cut alike, whatever stands around them, but for up to ``REACH`` words at its ends.
     """
-    parts = SENTENCE.findall(text or "")
-    tokens = [utf8(p).split() for p in parts]
-    sums = np.concatenate([[0], np.cumsum([len(x) for x in tokens], dtype=np.int64)])
-    n = len(parts)
-    first = np.arange(n)
-    to = np.maximum(np.searchsorted(sums, sums[:-1] + words), first + sentences)
-    back = np.minimum(np.searchsorted(sums, sums[1:] - words, side="right") - 1, first + 1 - sentences)
-    spans = sorted({(int(a), int(b)) for a, b in zip(first, to) if b <= n} | {(int(a), int(b)) for a, b in zip(back, first + 1) if a >= 0})
+    letters = np.frombuffer(data, np.uint8)
+    white = WHITE[letters]
+    rank = RANK[letters[np.flatnonzero(~white & np.append(white[1:], True))]]
+    behind = np.searchsorted(starts, np.flatnonzero(letters == 10))
+    rank[behind[behind > 0] - 1] = 0
+    keys = np.where(rank == 0, np.uint64(0), rank << np.uint64(62) | codes >> np.uint64(2))
+    ends = rank == 0
+    n = len(keys) - REACH + 1
+    if n > 0:
+        least, place = keys[:n], np.zeros(n, np.int64)
+        for k in range(1, REACH):
+            lower = keys[k : k + n] <= least
+            least, place = np.where(lower, keys[k : k + n], least), np.where(lower, k, place)
+        ends[place + np.arange(n)] = True
+    ends[-1] = True
+    return ends
+
+
+def runs(text: str | None, words: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The text's bytes, its words' places in them, and hash and ends (in words) of runs of pieces.
+
+    For each piece, the shortest run of at least so many ``words`` that begins with it and the
+    shortest that ends with it.
+    """
+    data = utf8(text)
+    tokens = data.split()
+    n = len(tokens)
+    if n < max(1, words):
+        return data, np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, 2), np.int64)
+    white = WHITE[np.frombuffer(data, np.uint8)]
+    starts = np.flatnonzero(~white & np.insert(white[:-1], 0, True))
+    codes = mixed(np.fromiter(map(crc32, tokens), np.uint64, n) + np.uint64(1))
+    bounds = np.append(0, np.flatnonzero(piece_ends(data, starts, codes)) + 1)
+    to = np.searchsorted(bounds, bounds[:-1] + words)
+    back = np.searchsorted(bounds, bounds[1:] - words, side="right") - 1
+    begin, end = np.append(bounds[:-1][to < len(bounds)], bounds[back[back >= 0]]), np.append(bounds[to[to < len(bounds)]], bounds[1:][back >= 0])
+    begin, end = np.divmod(np.unique(begin * (n + 1) + end), n + 1)
     # A running sum of word hashes, each times a power that marks its place, gives any run's hash.
-    codes = mixed(np.fromiter((crc32(w) for x in tokens for w in x), np.uint64, int(sums[-1])) + np.uint64(1))
-    powers = np.cumprod(np.full(len(codes) + 1, BASE, np.uint64))
-    back_again = np.cumprod(np.full(len(codes) + 1, pow(BASE, -1, 1 << 64), np.uint64))
-    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers[:-1], dtype=np.uint64)])
-    ends = sums[np.array(spans, np.int64).reshape(-1, 2)]
-    hashes = mixed((totals[ends[:, 1]] - totals[ends[:, 0]]) * back_again[ends[:, 0]]) if spans else np.empty(0, np.uint64)
-    return parts, hashes.view(np.int64), spans
-
-
-def drop_repeated_sentences(docs: DataFrame, sentences: int = 2, words: int = 25) -> DataFrame:
-    """``docs`` without the sentences of every repeated run but its first; adds ``n_removed``.
-
-    The first run is that of the smallest ``doc_id``, then the earliest in its text; of rows with
-    one ``doc_id``, equal runs count as repeated only within a text. A null text stays null, and a
-    text of fewer than ``sentences`` or ``words`` stays as it is. A text can become empty. All
-    columns of ``docs`` are kept; ``n_removed`` (sentences) is replaced.
+    powers = np.cumprod(np.full(n, BASE, np.uint64))
+    back_again = np.cumprod(np.full(n, pow(BASE, -1, 1 << 64), np.uint64))
+    totals = np.append(np.uint64(0), np.cumsum(codes * powers, dtype=np.uint64))
+    return data, starts, mixed((totals[end] - totals[begin]) * back_again[begin]).view(np.int64), np.stack([begin, end], axis=1)
+
+
+def without_runs(text: str, words: int, first: dict[int, int]) -> tuple[str, int]:
+    """The text without the runs in ``first``, and the number of words removed.
+
+    ``first`` maps a run's hash to the word where its first copy begins, if that is in this text, or to -1.
+    The first copy stays whole, also where later ones overlap it.
+    """
+    data, starts, found, spans = runs(text, words)
+    gone = np.zeros(len(starts), bool)
+    for h, (a, b) in zip(found.tolist(), spans.tolist()):
+        if (at := first.get(h, a)) != a:
+            gone[a if at < 0 else max(a, at + b - a) : b] = True
+    if not gone.any():
+        return text, 0
+    places = np.append(starts, len(data))
+    places[0] = 0
+    turns = places[np.flatnonzero(np.diff(gone, prepend=True, append=True))].tolist()
+    return b"".join(data[a:b] for a, b in zip(turns[::2], turns[1::2])).decode("utf-8", "surrogatepass"), int(gone.sum())
+
+
+def drop_repeated_sentences(docs: DataFrame, words: int = 25) -> DataFrame:
+    """``docs`` without the sentences, or parts of them, of every repeated run but its first; adds ``n_removed``.
+
+    A run is at least so many ``words``. A passage that repeats is found wherever it begins and ends
+    if it has ``words`` + 2 * ``REACH`` words or more; up to ``REACH`` words at either end can stay. The first run is that of
+    the smallest ``doc_id``, then the earliest in its text; of rows with one ``doc_id``, equal runs
+    count as repeated only within a text. A null text stays null, and a text of fewer than ``words``
+    stays as it is. A text can become empty. All columns of ``docs`` are kept; ``n_removed`` (words)
+    is replaced.
     """
     keep = [c for c in docs.columns if c not in ("n_removed", "text")]
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i, text in zip(batch["doc_id"], batch["text"]):
-                _, found, spans = runs(text, sentences, words)
+                _, _, found, spans = runs(text, words)
                 if len(found):
-                    yield pd.DataFrame({"run": found, "doc_id": pd.array([i] * len(found), "Int64"), "at": [a for a, _ in spans]})
+                    yield pd.DataFrame({"run": found, "doc_id": pd.array([i] * len(found), "Int64"), "at": spans[:, 0]})
 
     found = docs.select("doc_id", "text").mapInPandas(_joined(hashed), "run long, doc_id long, at long")
     place = F.struct("doc_id", "at")
@@ -77,11 +125,9 @@ def drop_repeated_sentences(docs: DataFrame, sentences: int = 2, words: int = 25
                     texts.append(text)
                     counts.append(0)
                     continue
-                known = {x["run"]: x["first"] for x in cut}
-                parts, found, spans = runs(text, sentences, words)
-                gone = {k for h, (a, b) in zip(found.tolist(), spans) if h in known and known[h] != a for k in range(a, b)}
-                texts.append("".join(p for k, p in enumerate(parts) if k not in gone) if gone else text)
-                counts.append(len(gone))
+                text, n = without_runs(text, words, {x["run"]: x["first"] for x in cut})
+                texts.append(text)
+                counts.append(n)
             yield batch[keep].assign(text=texts, n_removed=counts)
 
     schema = ", ".join([*(f"`{c}` {t}" for c, t in docs.dtypes if c in keep), "text string, n_removed long"])

@@ -19,7 +19,7 @@ from lakeforge.llm.ngram_join import drop_near_duplicates, ngram_jaccard_join
 from lakeforge.llm.packing import pack_documents, plan_bins
 from lakeforge.llm.quality_votes import measure, quality_by_votes
 from lakeforge.llm.repeated_bytes import remove_repeated_bytes
-from lakeforge.llm.repeated_sentences import drop_repeated_sentences
+from lakeforge.llm.repeated_sentences import drop_repeated_sentences, runs, without_runs
 from lakeforge.llm.toxicity import score_toxicity
 
 SCHEMA = "doc_id LONG, text STRING, lang STRING, source STRING, score STRING, node STRING, block STRING"
@@ -77,6 +77,20 @@ def test_repeated_passage_stays_once(docs):
     assert found[1].n_removed == found[3].n_removed == 0 and found[8].text.startswith("start here.") and len(found[8].text) < 100
 
 
+def test_repeated_passage_inside_sentences_stays_once(spark):
+    rng = random.Random(8)
+    for _ in range(20):
+        shared, *around = (text_of(rng, n).replace(".", "") for n in (50, 30, 20, 7, 40))
+        texts = [f"{around[0]} {shared} {around[1]}.", f"{around[2]} {shared} {around[3]}."]
+        first, second = (runs(x, 25)[2].tolist() for x in texts)
+        left, n = without_runs(texts[1], 25, {h: -1 for h in set(first) & set(second)})
+        assert 25 <= n <= 50 and left.startswith(around[2]) and left.endswith(f"{around[3]}.")
+    rows = spark.createDataFrame([(1, texts[0]), (2, texts[1]), (3, f"{shared}."), (4, f"Oh. {shared}."), (5, "well " * 200)], "doc_id LONG, text STRING")
+    found = {r.doc_id: r for r in drop_repeated_sentences(rows).collect()}
+    assert found[1].n_removed == 0 and found[2].n_removed >= 25 and found[3].n_removed >= 25 and found[4].text.startswith("Oh. ") and found[4].n_removed >= 49
+    assert found[5].text.split() == ["well"] * 25
+
+
 def test_toxic_words_decide(spark):
     rng = random.Random(6)
     rows = [(i, text_of(rng, 40) + (" badword" if i % 5 == 0 else ""), int(i % 5 == 0), "x") for i in range(300)]
