@@ -26,8 +26,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Nine tenths of the tokens, cut where a domain, language or source has more than its weight."""
-    return queries.mix(docs, 0.9, 1).select(*docs.columns)
+    """Documents mixed to the target weights; those of scarce domains, languages and sources repeat."""
+    return queries.mix(docs).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

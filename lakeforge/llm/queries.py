@@ -39,13 +39,16 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Half of the corpus' tokens, mixed to the target weights of domains, languages and sources."""
-    docs = table(spark, folder, "documents")
-    return mix(docs, 0.5, 4).select("doc_id", "epoch", "source", "lang", "n_chars")
+    """The corpus mixed to the target weights of domains, languages and sources."""
+    return mix(table(spark, folder, "documents")).select("doc_id", "epoch", "source", "lang", "n_chars")
+
 
+def mix(docs: DataFrame) -> DataFrame:
+    """Half as many tokens again as ``docs`` has, so that scarce sources repeat (up to four epochs) and common ones stay whole.
 
-def mix(docs: DataFrame, share: float, epochs: int) -> DataFrame:
-    return mixing.mix_sources(docs, {"domain": F.expr(DOMAIN), "lang": F.col("lang"), "source": F.col("source")}, WEIGHTS, share, epochs)
+    Only a source with over one and a half times the tokens that its weight asks for is cut.
+    """
+    return mixing.mix_sources(docs, {"domain": F.expr(DOMAIN), "lang": F.col("lang"), "source": F.col("source")}, WEIGHTS, share=1.5, epochs=4)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

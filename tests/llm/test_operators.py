@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_to_weights
 from lakeforge.llm.components import components
 from lakeforge.llm.language import identify_language
 from lakeforge.llm.lattice_dedup import embedding_near_duplicates
@@ -18,6 +19,7 @@ from lakeforge.llm.mixing import leaf_budgets, mix_sources
 from lakeforge.llm.ngram_join import drop_near_duplicates, ngram_jaccard_join
 from lakeforge.llm.packing import pack_documents, plan_bins
 from lakeforge.llm.quality_votes import measure, quality_by_votes
+from lakeforge.llm.queries import mixed_documents
 from lakeforge.llm.repeated_bytes import remove_repeated_bytes
 from lakeforge.llm.repeated_sentences import drop_repeated_sentences, runs, without_runs
 from lakeforge.llm.toxicity import score_toxicity
@@ -134,3 +136,14 @@ def test_mixing_repeats_what_is_scarce(spark):
     rows = spark.range(2000).selectExpr("id AS doc_id", "'a b c d e' AS text", "if(id < 200, 'rare', 'common') AS source", "'x' AS epoch")
     found = {r.source: r["count"] for r in mix_sources(rows, {"source": F.col("source")}, {}, 0.1, 3).groupBy("source").count().collect()}
     assert abs(found["rare"] - 100) <= 1 and abs(found["common"] - 100) <= 1
+
+
+def test_corpus_mix_meets_weights_without_cuts(spark, tmp_path):
+    lang = "case when id % 100 < 60 then 'en' when id % 100 < 78 then 'de' when id % 100 < 94 then 'fr' else 'es' end"
+    spark.range(8000).selectExpr("id AS doc_id", "'a b c d e' AS text", f"{lang} AS lang", "if(id div 100 % 4 = 0, 'src1', 'src9') AS source", "9 AS n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = mixed_documents(spark, str(tmp_path)).cache()
+    n = mixed.count()
+    found = {r.lang: r["count"] / n for r in mixed.groupBy("lang").count().collect()}
+    assert found == pytest.approx({"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}, abs=0.002)
+    assert mixed.select("doc_id").distinct().count() == 8000 and mixed.filter("epoch > 0 and lang = 'es'").count() > 0
+    assert mix_to_weights(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path)).count() == n
