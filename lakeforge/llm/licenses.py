@@ -58,7 +58,7 @@ SINGLE = [
     ("proprietary", r"proprietary and confidential|unauthorized copying of this file"),
     ("copyright", r"copyright (?:c )?(?:19|20)\d\d"), ("no-redistribution", r"(?:may|must) not be (?:copied|reproduced|redistributed)"),
 ]
-KEYWORDS = re.compile(rb"licen[sc]e|copyright|reserved|redistribut|reproduced|unlicense|confidential|unencumbered|public domain|permission|creative commons"
+KEYWORDS = re.compile(rb"licen[sc]e|copyright|reserved|redistribut|reproduced|not be copied|unlicense|confidential|unencumbered|public domain|permission|creative commons"
                       rb"| (?:cc|cc0|gpl|lgpl|agpl|gfdl|mpl|epl|eupl|cddl|lppl|wtfpl|cecill|apache|bsd|freebsd|unauthorized) ")
 
 

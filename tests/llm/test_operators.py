@@ -5,6 +5,7 @@ All texts are made up for these tests.
 
 import random
 from collections import Counter
+from re import _parser
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from corpus_pipeline import mix_to_weights
 from lakeforge.llm.components import components
 from lakeforge.llm.language import identify_language
 from lakeforge.llm.lattice_dedup import embedding_near_duplicates
-from lakeforge.llm.licenses import detect, scan_licenses
+from lakeforge.llm.licenses import KEYWORDS, RULES, detect, scan_licenses
 from lakeforge.llm.mixing import leaf_budgets, mix_sources
 from lakeforge.llm.ngram_join import drop_near_duplicates, ngram_jaccard_join
 from lakeforge.llm.packing import pack_documents, plan_bins
@@ -74,6 +75,35 @@ def test_longer_license_matches_win():
     assert detect("Licensed under CC BY-NC 4.0. All rights reserved.")[1:6] == (2, 2, 7, "cc-by,reserved", "cc-by,cc-by-nc-4.0,reserved")
 
 
+def examples(parsed):
+    """Texts that a parsed pattern matches, one for each choice between its branches and optional parts."""
+    found = [""]
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                more = [chr(value)]
+            case "IN":
+                more = [chr(value[0][1])] if str(value[0][0]) == "LITERAL" else ["1"]
+            case "BRANCH":
+                more = [x for branch in value[1] for x in examples(branch)]
+            case "SUBPATTERN":
+                more = examples(value[3])
+            case "MAX_REPEAT":
+                more = [""] * (value[0] == 0) + examples(value[2])
+            case "ASSERT":
+                more = [""]
+        found = [a + b for a in found for b in more]
+    return found
+
+
+def test_every_license_rule_passes_the_keywords():
+    assert detect("This page may not be copied.")[5] == detect("It must not be copied!")[5] == "no-redistribution"
+    for name, _, pattern in RULES:
+        for text in examples(_parser.parse(pattern.pattern)):
+            joined = f" {text} ".encode()
+            assert pattern.search(joined) and (KEYWORDS.search(joined) or b" cc by " in joined), (name, text)
+
+
 def test_repeated_passage_stays_once(docs):
     found = {r.doc_id: r for r in drop_repeated_sentences(docs.filter("doc_id in (1, 3, 8)")).collect()}
     assert found[1].n_removed == found[3].n_removed == 0 and found[8].text.startswith("start here.") and len(found[8].text) < 100
