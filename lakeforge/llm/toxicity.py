@@ -1,4 +1,4 @@
-"""Toxicity scores from the nearest labelled examples by TF-IDF cosine."""
+"""Toxicity scores from the nearest labelled examples, by TF-IDF cosine over terms typical of toxic texts."""
 
 from __future__ import annotations
 
