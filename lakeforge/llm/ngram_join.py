@@ -1,4 +1,4 @@
-"""Near-duplicate documents by Jaccard similarity of word n-grams, found with a MinHash LSH forest."""
+"""Near-duplicate documents by Jaccard similarity of word n-grams, found with MinHash signatures in bands of one length."""
 
 from __future__ import annotations
 
