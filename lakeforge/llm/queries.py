@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import language, lattice_dedup, licenses, mixing, ngram_join, packing, quality_votes, repeated_bytes, repeated_sentences, toxicity
+from lakeforge.llm import (bisectors, importance, language, lattice_dedup, licenses, mixing, ngram_join, packing, quality_votes, repeated_bytes,
+                           repeated_sentences, token_files, toxicity)
+from lakeforge.session import fresh_dir
 
 #: Rows with this remainder of their id's checksum are held out of all training.
 HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 4 = 2"
@@ -83,3 +85,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without byte strings that stand elsewhere too."""
     return repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents")).drop("kept_bytes")
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding."""
+    return bisectors.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in the corpus's token files, from reading them back."""
+    path = fresh_dir(spark, "token_files")
+    token_files.write_token_files(table(spark, folder, "documents"), path)
+    return token_files.token_checksums(spark, path)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents drawn by likeness to the benchmark's texts, and the scores of all."""
+    return importance.resample_by_importance(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
