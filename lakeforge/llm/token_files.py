@@ -21,28 +21,41 @@ FILE_SCHEMA = "doc_id long, n_tokens long, first long, part long, tokens array<i
 PART_SCHEMA = "part long, before long"
 
 #: What the tokenizer counts as white space.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Behind a run of known characters an ASCII one must follow; others may belong to the run.
 KNOWN_END = r"(?=[\x00-\x7f]|\Z)"
 #: Pieces at whose ends the tokenizer always cuts, so that a text's ids are those of its pieces in a row.
 PIECE = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTER}]++{KNOWN_END}| ?[0-9]++{KNOWN_END}| ?[!-/:-@\[-`{{-~]++{KNOWN_END}"
                    rf"| ?[^{SPACE}]++|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+WORD = re.compile(f" ?[{LETTER}]+")
 
 
 class PieceIds(dict):
-    """Token ids of pieces of text, as little-endian 32-bit bytes, kept once made."""
+    """Token ids of pieces of text, as little-endian 32-bit bytes, kept once made.
+
+    New words of Latin letters go straight to the tokenizer's merge rules, in the spelling that it
+    gives to their UTF-8 bytes.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {code: spell(chr(code))[0][0] for code in range(ord("ÿ") + 1) if WORD.fullmatch(f"{chr(code)}a")}
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) > 800_000:
             self.clear()
-        self[piece] = ids = self.encoded(piece)
+        if WORD.fullmatch(piece):
+            found = [x.id for x in self.merge(piece.translate(self.spelling))]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        else:
+            ids = self.encoded(piece)
+        self[piece] = ids
         return ids
 
     def encoded(self, text: str) -> bytes:

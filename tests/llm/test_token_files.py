@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from lakeforge.llm.token_files import piece_ids, read_token_files, read_token_range, token_checksums, write_token_files
 
-PARTS = ["a", "B", "é", "ş", " ", " ", "\n", "'", "s", "re", "'ll", "1", "²", "_", ".", "!", "\t", "\xa0", "　", "\x1c", "漢", "<|endoftext|>", "word", "The"]
+PARTS = ["a", "B", "é", "ş", " ", " ", "\n", "'", "s", "re", "'ll", "1", "²", "_", ".", "!", "\t", "\xa0", "　", "\x1c", "漢", "<|endoftext|>", "word", "The", "Straße", "ñÿÀ"]
 
 
 @pytest.fixture(scope="module")
