@@ -57,7 +57,7 @@ def cells(unit: np.ndarray) -> np.ndarray:
             closeness += (x - own)[:, i : i + 1] * NEIGHBOURS[:, i]
         ways = np.argsort(-closeness, axis=1, kind="stable")[:, :PROBES]
         points = np.concatenate([own[:, None], own[:, None] + NEIGHBOURS[ways]], axis=1)
-        code = np.full(points.shape[:2], t + 1, np.uint64)
+        code = np.full(points.shape[:2], (t + 1) << 40, np.uint64)  # far from any coordinate, so tables share no cells
         for i in range(8):
             code = mixed(code + (2 * points[:, :, i]).astype(np.int64).view(np.uint64))
         out[:, t] = code.view(np.int64)
@@ -130,7 +130,8 @@ def embedding_near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFra
 
     places = written(nodes.select("node", "unit").mapInPandas(placed, "node long, tab int, cell long, lives boolean"), "cells")
     used = places.groupBy("cell").agg(F.count("*").alias("n"), F.max("lives").alias("lived")).filter("n > 1 and lived").drop("lived")
-    members = places.drop("lives").join(nodes.select("node", "copies", "unit"), "node")
+    # Cells with one vector go before the vectors are sent to theirs.
+    members = places.drop("lives").join(used.select("cell"), "cell", "left_semi").join(nodes.select("node", "copies", "unit"), "node")
     named = classes(nodes, linked_in_groups(members, used, "cell", _near(least)), "vec_id")
     return (units.select("vec_id", "node").join(named, "node", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class_id", "vec_id").alias("component_id"))
