@@ -34,7 +34,13 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     turns = np.flatnonzero(step)
     small = step[turns[np.searchsorted(turns, np.arange(n))]] > 0
     text = data.tobytes()
-    direct = np.array(sorted(np.flatnonzero(small).tolist(), key=lambda i: text[i : i + depth]), np.int64)
+    pairs = data.astype(np.uint16) << 8
+    pairs[:-1] |= data[1:]
+    direct = np.flatnonzero(small)
+    direct = direct[np.argsort(pairs[direct], kind="stable")]
+    edges = [0, *(1 + np.flatnonzero(np.diff(pairs[direct]))), len(direct)]
+    for a, b in zip(edges, edges[1:]):  # by first two bytes, so that few keys exist at a time
+        direct[a:b] = sorted(direct[a:b].tolist(), key=lambda i: text[i : i + depth])
     direct_byte = data[direct]
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[data[-1]].append(np.array([n - 1]))
@@ -69,8 +75,12 @@ def repeated_starts(parts: list[bytes], length: int = LENGTH) -> list[np.ndarray
     order = suffix_array(np.frombuffer(text, np.uint8), length + 8)
     room = np.repeat(ends, [len(x) for x in parts]) - np.arange(len(text))
     order = order[room[order] >= length]
-    at = order.tolist()
-    same = np.array([text[a : a + length] == text[b : b + length] for a, b in zip(at, at[1:])], bool)
+    same = np.zeros(max(0, len(order) - 1), bool)
+    if len(same):
+        strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), length)
+        for at in range(0, len(same), 50_000):
+            some = strings[order[at : at + 50_001]]
+            same[at : at + 50_000] = (some[1:] == some[:-1]).all(axis=1)
     marked = np.sort(np.unique(np.concatenate([order[1:][same], order[:-1][same]])))
     cuts = np.searchsorted(marked, ends)
     return [marked[a:b] - (e - len(p)) for a, b, e, p in zip([0, *cuts[:-1]], cuts, ends, parts)]
@@ -136,7 +146,7 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = batch if held is None else pd.concat([held, batch], ignore_index=True)
         values = held[["key", "low", "high"]].to_numpy()
         change = 1 + np.flatnonzero((values[1:] != values[:-1]).any(axis=1))
-        if len(change) and held["data"].str.len().sum() > 4_000_000:
+        if len(change) and held["data"].str.len().sum() > 2_000_000:
             yield load(held.iloc[: change[-1]].drop_duplicates(["key", "piece"]))
             held = held.iloc[change[-1] :].reset_index(drop=True)
     if held is not None and len(held):
@@ -177,7 +187,9 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     kinds = written(kinds.join(keys.select("key", "kinds"), "key"), "kinds")
     open_kinds = kinds.filter("kinds > 1 or twice")
     wanted = open_kinds.groupBy("place.node").agg(F.collect_list(F.struct("key", "piece", "place.first", "place.last")).alias("wanted"))
-    data = texts.join(wanted, "node").select("text", "wanted").mapInPandas(_bytes_of, "key long, piece long, data binary")
+    # Of equal texts only one sends its pieces.
+    chosen = wanted.join(texts.groupBy("node").agg(F.min("doc_id").alias("chosen")), "node")
+    data = texts.join(chosen.withColumnRenamed("node", "its"), (F.col("node") == F.col("its")) & F.col("doc_id").eqNullSafe(F.col("chosen"))).select("text", "wanted").mapInPandas(_bytes_of, "key long, piece long, data binary")
     sizes = open_kinds.groupBy("key").agg(F.count("*").alias("n"))
     shared = in_block_pairs(data, sizes, "key", "piece", 5_000).repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
     partly = shared.select("key", "piece", "data", "low", "high").mapInPandas(_shared, "key long, piece long, `from` int, `to` int")
