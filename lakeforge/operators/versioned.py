@@ -22,14 +22,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeforge.sources.filesystem import delete_path, path_exists
+from lakeforge.sources.filesystem import child_folders, delete_path, path_exists
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -48,6 +49,9 @@ EXPIRED_SCHEMA = "version BIGINT, expired_at TIMESTAMP"
 #: Minimum retention accepted by :meth:`VersionedTable.expire` without override.
 DEFAULT_RETENTION_HOURS = 168
 
+#: Names the folders of tables that are changed part by part.
+PART = "__part"
+
 # Data folders written by this process. Expiry deletes only these, never
 # folders of other writers or of a clone's source.
 _CREATED_HERE: set[str] = set()
@@ -74,6 +78,10 @@ class VersionEntry:
     properties: dict = field(default_factory=dict)
 
 
+def _part_number(folder: str) -> int:
+    return int(folder.rsplit("=", 1)[1])
+
+
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     left = [(f.name.lower(), f.dataType.simpleString()) for f in a.fields]
     right = [(f.name.lower(), f.dataType.simpleString()) for f in b.fields]
@@ -257,6 +265,31 @@ class VersionedTable:
         self._append_log(entry)
         return entry.version
 
+    def read_parts(self, wanted: Callable[[int], bool]) -> DataFrame:
+        """The current rows of the parts whose number is ``wanted`` (see :meth:`replace_parts`)."""
+        e = self.latest()
+        dirs = [d for d in e.data_dirs if wanted(_part_number(d))]
+        return self.spark.read.schema(e.schema).parquet(*dirs) if dirs else self.spark.createDataFrame([], e.schema)
+
+    def replace_parts(self, df: DataFrame, part: Column, wanted: Callable[[int], bool], operation: str,
+                      parameters: dict | None = None) -> int:
+        """Put ``df`` in place of the parts whose number is ``wanted``, as a new version.
+
+        ``part`` gives each row's part, a whole number that follows from the row. Files of all other parts
+        are neither read nor written. A table changed this way holds one folder per part.
+        """
+        current = self.latest() if self.exists() else None
+        kept = [d for d in current.data_dirs if not wanted(_part_number(d))] if current else []
+        # Rebalancing gives each part few files, and splits those that are large.
+        data_dir, rows = self.write_data(df.withColumn(PART, part).hint("rebalance", PART), [PART])
+        if kept:
+            rows += self.spark.read.schema(df.schema).parquet(*kept).count()
+        dirs = kept + [d for d in child_folders(self.spark, data_dir) if f"/{PART}=" in d]
+        entry = VersionEntry(self._next_version(), self._commit_time(), operation, dict(parameters or {}), rows, dirs, df.schema, [],
+                             dict(current.properties) if current else {})
+        self._append_log(entry)
+        return entry.version
+
     def commit_reference(self, source: VersionEntry, operation: str, parameters: dict | None = None,
                          properties: dict | None = None) -> int:
         """Record a version that reuses the folders of ``source`` (no data is copied)."""

@@ -31,8 +31,12 @@ SILVER_COLUMNS = ["artist_id", "artist_name", "artist_genre", "artist_country",
                   "producer_type", "first_project_date", "last_project_date"]
 
 
-def enrich_artists(artists: DataFrame, albums: DataFrame, producers: DataFrame) -> DataFrame:
-    """Silver rows: artist rows left-joined to album and producer lookups.
+#: Columns of a silver row that tell which file it came from and which lookups knew it.
+TRACE_COLUMNS = ["source_file", "has_album", "has_producer"]
+
+
+def enrich_artists(artists: DataFrame, albums: DataFrame, producers: DataFrame, traced: bool = False) -> DataFrame:
+    """Silver rows: artist rows left-joined to album and producer lookups; ``traced`` adds ``TRACE_COLUMNS``.
 
     Works on batch and streaming ``artists`` (stream-static joins). Lookup
     columns are NULL where the id is NULL or has no match; nothing is trimmed
@@ -42,9 +46,13 @@ def enrich_artists(artists: DataFrame, albums: DataFrame, producers: DataFrame)
                                F.col("release_date").alias("album_release_date"), "album_sales_in_million")
     producer_cols = producers.select("producer_id", "producer_name", "producer_country", "producer_type",
                                      "first_project_date", "last_project_date")
+    if traced:
+        album_cols, producer_cols = album_cols.withColumn("has_album", F.lit(True)), producer_cols.withColumn("has_producer", F.lit(True))
     joined = join_lookup(artists, album_cols, "album_id", "album_id")
     joined = join_lookup(joined, producer_cols, "producer_id", "producer_id")
-    return joined.select(*SILVER_COLUMNS)
+    if traced:
+        joined = joined.fillna(False, ["has_album", "has_producer"])
+    return joined.select(*SILVER_COLUMNS, *(TRACE_COLUMNS if traced else []))
 
 
 def silver_from(artists: DataFrame, albums: DataFrame, producers: DataFrame, metrics_name: str | None = None):

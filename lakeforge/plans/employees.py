@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.operators.change_feed import follow, publish_changes
 from lakeforge.operators.changes import WhenMatched, WhenNotMatched, insert_new_rows
 from lakeforge.operators.table_changes import delete_from_table, merge_into_table, update_table, upsert_table
 from lakeforge.operators.versioned import VersionedTable
@@ -51,6 +52,23 @@ def version_sequence(spark: SparkSession, data_dir: str) -> VersionedTable:
     return table
 
 
+def employees_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each version of the employee table changed, published for other systems.
+
+    Three versions follow the first: a raise, a removal and a merge of staged changes. A copy of the first
+    version is brought up to the last by the feed alone.
+    """
+    table = employee_table(spark, data_dir)
+    copy = VersionedTable(spark, fresh_dir(spark, "employees_copy"))
+    copy.commit(table.read(), "CREATE TABLE AS SELECT")
+    raise_salaries_in(table)
+    remove_young_from(table)
+    upsert_table(table, read_table(spark, data_dir, "employee_updates"), ["id"])
+    feed = publish_changes(table, fresh_dir(spark, "employees_feed"), ["id"])
+    follow(copy, feed, ["id"])
+    return feed
+
+
 def employees_update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise salaries of employees aged 60+ by 10 percent, committed as version 1."""
     table = employee_table(spark, data_dir)
@@ -272,6 +290,17 @@ _UPSERT = """
            CASE WHEN u.id IS NOT NULL THEN u.salary ELSE e.salary END AS salary
     FROM employees e FULL OUTER JOIN employee_updates u ON e.id = u.id"""
 
+EMPLOYEES_CHANGE_FEED_SQL = """
+    WITH v0 AS (SELECT * FROM employees), v1 AS (""" + _UPDATED + """), v2 AS (SELECT * FROM v1 WHERE NOT coalesce(age < 20, false)),
+    v3 AS (""" + _UPSERT.replace("FROM employees e", "FROM v2 e") + """),
+    pairs AS (SELECT o AS old, n AS new, 1 AS version FROM v0 o FULL JOIN v1 n ON o.id = n.id
+              UNION ALL SELECT o, n, 2 FROM v1 o FULL JOIN v2 n ON o.id = n.id
+              UNION ALL SELECT o, n, 3 FROM v2 o FULL JOIN v3 n ON o.id = n.id),
+    differing AS (SELECT * FROM pairs WHERE old IS DISTINCT FROM new)
+    SELECT unnest(new), CASE WHEN old.id IS NULL THEN 'insert' ELSE 'update_postimage' END AS change_type, version::BIGINT AS version
+    FROM differing WHERE new.id IS NOT NULL
+    UNION ALL
+    SELECT unnest(old), CASE WHEN new.id IS NULL THEN 'delete' ELSE 'update_preimage' END, version FROM differing WHERE old.id IS NOT NULL"""
 EMPLOYEES_UPDATE_WHERE_SQL = _UPDATED
 EMPLOYEES_DELETE_WHERE_SQL = "SELECT * FROM employees WHERE NOT coalesce(age < 20, false)"
 EMPLOYEES_MERGE_UPSERT_SQL = _UPSERT

@@ -46,6 +46,11 @@ def cdc_opera_artists_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read()
 
 
+def artist_periods(history: DataFrame) -> DataFrame:
+    """The values of every artist with the period in which they held; deletes only end periods."""
+    return history.filter(~is_delete("operation")).select(*CURRENT_COLUMNS, "valid_from", "valid_to")
+
+
 def repertoire_counts(current: DataFrame) -> DataFrame:
     """Gold: number of current artists per repertoire (exact text, NULL its own group)."""
     return current.groupBy("repertoire").agg(F.count(F.lit(1)).alias("count_of_opera_artists"))
@@ -135,6 +140,13 @@ _CURRENT_SQL = """
         FROM artist_changes WHERE artist_id IS NOT NULL AND operation_date IS NOT NULL)
     WHERE rn = 1 AND operation IS DISTINCT FROM 'DELETE'"""
 CDC_OPERA_ARTISTS_APPLY_SQL = _CURRENT_SQL
+OPERA_ARTIST_HISTORY_SQL = """
+    WITH counting AS (
+        SELECT * FROM artist_changes WHERE artist_id IS NOT NULL AND operation_date IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY artist_id, operation_date ORDER BY change_id DESC) = 1)
+    SELECT artist_id, artist_name, artist_surname, repertoire, change_id, operation_date AS valid_from, valid_to
+    FROM (SELECT *, lead(operation_date) OVER (PARTITION BY artist_id ORDER BY operation_date) AS valid_to FROM counting)
+    WHERE operation IS DISTINCT FROM 'DELETE'"""
 CDC_REPERTOIRE_COUNT_SQL = ("SELECT repertoire, count(*) AS count_of_opera_artists FROM (" + _CURRENT_SQL
                             + ") GROUP BY repertoire")
 ARTIST_CHANGES_PER_FILE_LATE_SQL = """

@@ -36,6 +36,18 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents; an existing folder stays as it is."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly inside ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    return sorted(str(x.getPath().toString()) for x in fs.listStatus(hpath) if x.isDirectory())
+
+
 def file_inventory(spark: SparkSession, paths: list[str], glob: str | None = None) -> DataFrame:
     """One row per data file under ``paths``: path, modificationTime, length.
 

@@ -50,12 +50,18 @@ def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn):
 
 def refresh(spark: SparkSession, landing_dir: str, root: str, file_schema: str, apply: ApplyFn) -> None:
     """Ingest new change files into bronze, then fold new bronze rows into the state."""
+    fold_new_changes(spark, landing_dir, root, file_schema, "state", fold_batch(f"{root}/state", f"{root}/quarantine", apply))
+
+
+def fold_new_changes(spark: SparkSession, landing_dir: str, root: str, file_schema: str, name: str,
+                     fold: Callable[[DataFrame, int], None]) -> None:
+    """Ingest new change files into bronze, then hand new bronze rows to ``fold``; ``name`` names its checkpoint."""
     bronze = f"{root}/bronze"
     ingest_files(spark, landing_dir, bronze, f"{root}/_checkpoints/bronze", file_schema)
     bronze_schema = spark.read.parquet(bronze).schema
     stream = spark.readStream.schema(bronze_schema).options(**ANY_AGE).parquet(bronze)
-    query = (stream.writeStream.option("checkpointLocation", f"{root}/_checkpoints/state")
-             .foreachBatch(fold_batch(f"{root}/state", f"{root}/quarantine", apply))
+    query = (stream.writeStream.option("checkpointLocation", f"{root}/_checkpoints/{name}")
+             .foreachBatch(fold)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 

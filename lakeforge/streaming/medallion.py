@@ -18,10 +18,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lakeforge.operators.versioned import VersionedTable
-from lakeforge.plans.artists import ARTIST_FILE_SCHEMA, VALID_ARTIST_ID, silver_from, with_average
+from lakeforge.plans.artists import ARTIST_FILE_SCHEMA, VALID_ARTIST_ID, enrich_artists, silver_from, with_average
 from lakeforge.session import fresh_dir
+from lakeforge.sources.filesystem import make_folder
 from lakeforge.sources.tables import read_table
 from lakeforge.streaming.aggregates import run_complete_aggregate, start_complete_aggregate
 from lakeforge.streaming.ingest import ANY_AGE, ingest_files, read_appended, run_to_table
@@ -129,3 +131,41 @@ def refresh(spark: SparkSession, landing_dir: str, albums: DataFrame, producers:
 
 def gold_table(spark: SparkSession, layout: MedallionLayout, name: str) -> DataFrame:
     return VersionedTable(spark, layout.gold(name)).read()
+
+
+def start_continuous(spark: SparkSession, landing_dir: str, albums: DataFrame, producers: DataFrame, layout: MedallionLayout,
+                     every: str = "1 second") -> list[StreamingQuery]:
+    """Start two streams that run side by side until stopped: files into bronze, and bronze into silver.
+
+    Each looks for new input ``every`` so often and has its own checkpoint, so both can stop and start again at any
+    moment, together or alone. Silver rows also carry their file and whether the lookups knew them.
+    """
+    make_folder(spark, layout.bronze)
+    ingest = ingest_files(spark, landing_dir, layout.bronze, layout.checkpoint("bronze"), ARTIST_FILE_SCHEMA, every=every)
+    bronze = spark.readStream.schema(bronze_schema(spark)).options(**ANY_AGE).parquet(layout.bronze)
+    silver = enrich_artists(bronze.filter(VALID_ARTIST_ID.passes()), albums, producers, traced=True)
+    return [ingest, run_to_table(silver, layout.silver, layout.checkpoint("silver"), every=every)]
+
+
+def finish(queries: list[StreamingQuery]) -> None:
+    """Let everything landed so far pass through the chained streams, then stop them all."""
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def reconcile_files(spark: SparkSession, layout: MedallionLayout) -> DataFrame:
+    """What became of each file's rows: how many reached bronze and silver, were dropped, or lack an album or producer.
+
+    Counts rows as they stand in the two tables; repeated rows count each time.
+    """
+    bronze = read_appended(spark, layout.bronze, bronze_schema(spark)).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("bronze_rows"), F.count_if(~VALID_ARTIST_ID.passes()).alias("dropped_rows"))
+    silver = read_appended(spark, layout.silver).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("silver_rows"), F.count_if(~F.col("has_album")).alias("rows_without_album"),
+        F.count_if(~F.col("has_producer")).alias("rows_without_producer"))
+    return bronze.join(silver, "source_file", "left").fillna(0).select(
+        "source_file", "bronze_rows", "silver_rows", "dropped_rows", "rows_without_album", "rows_without_producer")
