@@ -10,7 +10,6 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeforge.operators.versioned import VersionedTable
 from lakeforge.session import shared_root
@@ -18,6 +17,10 @@ from lakeforge.sources.filesystem import file_inventory, total_bytes
 
 #: Target size of files written by compaction and clustering.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+#: Files that clustering writes at least.
+LEAST_FILES = 16
+#: Rows, at most about, from which clustering takes the values that part its buckets.
+CUT_SAMPLE = 20_000
 
 
 def table_detail(table: VersionedTable) -> DataFrame:
@@ -56,19 +59,20 @@ def compact_files(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BY
                         parameters={"files_before": files, "target_file_bytes": target_file_bytes})
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the column's order; texts count by their first six bytes."""
-    kind = df.schema[name].dataType
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.conv(F.rpad(F.substring(F.hex(name), 1, 12), 12, "0"), 16, 10).cast("double")
-    if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return F.col(name).cast("timestamp").cast("double")
-    return F.col(name).cast("double")
+def _bucket(name: str, cuts: list) -> Column:
+    """How many of ``cuts`` lie below the column's value; 0 for NULL."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col(name))) if cuts else F.lit(0)
 
 
-def _bucket(value: Column, cuts: list[float]) -> Column:
-    """How many of ``cuts`` lie below ``value``; 0 for NULL."""
-    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < value)) if cuts else F.lit(0)
+def _cuts(df: DataFrame, columns: list[str], rows: int, buckets: int) -> list[list]:
+    """Values that part each column into about ``buckets`` groups of equal row counts, from a sample.
+
+    They are values of the column itself, so texts that differ only late are told apart.
+    """
+    sample = df.filter(F.rand(7) < CUT_SAMPLE / rows) if rows > CUT_SAMPLE else df
+    step = max(1, math.ceil(min(rows, CUT_SAMPLE) / buckets))
+    found = sample.agg(*[F.filter(F.array_sort(F.collect_list(c)), lambda _, i: i % step == 0).alias(f"cuts{n}") for n, c in enumerate(columns)]).first()
+    return [values[1:buckets] for values in found]
 
 
 def z_value(buckets: list[Column], bits: int) -> Column:
@@ -83,26 +87,22 @@ def z_value(buckets: list[Column], bits: int) -> Column:
 
 
 def zorder_cluster(table: VersionedTable, columns: list[str], target_file_bytes: int = TARGET_FILE_BYTES,
-                   bits: int = 6) -> int:
+                   bits: int = 6, least_files: int = LEAST_FILES) -> int:
     """Cluster the table's files on several columns (numbers, times or texts) with a Z-order curve.
 
-    One aggregate finds approximate quantiles that cut each column into
-    ``2 ** bits`` buckets of about equal row counts, so outlying values don't
-    squeeze the others together. Each row's Z value interleaves the bits of its
-    buckets; ``repartitionByRange`` on it, then on the columns, gives each file
-    a narrow range of every clustered column, which lets filtered reads skip
-    files. A hot value of one column is spread over files by the others.
+    A sample gives values that cut each column into ``2 ** bits`` buckets of about equal row counts, so outlying
+    values don't squeeze the others together. Each row's Z value interleaves the bits of its buckets;
+    ``repartitionByRange`` on it, then on the columns, gives each file a narrow range of every clustered column, which
+    lets filtered reads skip files. A hot value of one column is spread over files by the others, and equal rows
+    by a hash. There are at least ``least_files`` files, since a single one leaves nothing to skip.
     """
     df = table.read()
     e = table.latest()
-    numbers = [_as_number(df, c) for c in columns]
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*[F.percentile_approx(v, shares, 10_000).alias(f"cuts{i}") for i, v in enumerate(numbers)]).first()
-    buckets = [_bucket(v, found or []) for v, found in zip(numbers, cuts)]
-    files, size = total_bytes(file_inventory(table.spark, e.data_dirs, "*.parquet"))
-    n = files_for(size, target_file_bytes)
+    buckets = [_bucket(c, cuts) for c, cuts in zip(columns, _cuts(df, columns, e.num_rows, 1 << bits))]
+    _, size = total_bytes(file_inventory(table.spark, e.data_dirs, "*.parquet"))
+    n = max(files_for(size, target_file_bytes), least_files)
     clustered = (df.withColumn("__z", z_value(buckets, bits))
-                 .repartitionByRange(n, "__z", *columns).sortWithinPartitions("__z", *columns).drop("__z"))
+                 .repartitionByRange(n, "__z", *columns, F.xxhash64(*df.columns)).sortWithinPartitions("__z", *columns).drop("__z"))
     return table.commit(clustered, "OPTIMIZE", parameters={"zorder_by": columns, "files": n})
 
 

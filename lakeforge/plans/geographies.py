@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.nested import GEOGRAPHY_SCHEMA
+from lakeforge.operators.versioned import VersionedTable
 from lakeforge.session import fresh_dir
 from lakeforge.sources.files import export_text_by, parse_json_lines, scan_binary
 from lakeforge.sources.tables import read_table
@@ -23,6 +24,31 @@ def geographies_directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return geographies(read_table(spark, data_dir, "geo_lines"))
 
 
+def merge_geographies(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
+    """Merge a load of raw lines into the lookup table under ``root``: one row per geography id; returns the table.
+
+    Each field is the latest one known: that of the line with the greatest ``line_id`` in which it is not NULL. What is kept
+    per id and file is those lines' numbers beside the values. Such rows merge in any order, and merging one again changes
+    nothing, so neither the split into loads nor a repeated load matters. Lines that give no row go to the
+    table ``rejects``, once each.
+    """
+    fields = ["region", "country", "city"]
+    parsed = parse_json_lines(lines, "line", GEOGRAPHY_SCHEMA).select("line_id", "source_file", "__j.*")
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("line_id", c))).alias(c) for c in fields]
+    load = parsed.filter("id IS NOT NULL").groupBy("id", "source_file").agg(*latest)
+    known, lookup, rejects = (VersionedTable(spark, f"{root}/{name}") for name in ("known", "lookup", "rejects"))
+    rejected = parsed.filter("id IS NULL").select("line_id", "source_file")
+    if rejects.exists():
+        rejected = rejected.join(rejects.read(), "line_id", "left_anti")
+    rejects.commit(rejected, "MERGE", mode="append")
+    if known.exists():
+        load = load.unionByName(known.read()).groupBy("id", "source_file").agg(*[F.max(c).alias(c) for c in fields])
+    known.commit(load, "MERGE")
+    rows = known.read().groupBy("id").agg(*[F.max(c).alias(c) for c in fields], F.count(F.lit(1)).alias("source_files"))
+    lookup.commit(rows.select("id", *[F.col(f"{c}.{c}").alias(c) for c in fields], "source_files"), "MERGE")
+    return lookup.read()
+
+
 def cities_per_region(geo: DataFrame) -> DataFrame:
     """Per (region, country): sorted distinct non-NULL cities and the number of distinct ids.
 
@@ -59,6 +85,10 @@ _GEO_SQL = """
           FROM (SELECT regexp_replace(line, '\\s*,?\\s*$', '') AS s, source_file FROM geo_lines))
     WHERE j ->> 'id' IS NOT NULL"""
 GEOGRAPHIES_DIRECTORY_SCAN_SQL = _GEO_SQL
+GEOGRAPHIES_MERGE_LOADS_SQL = ("""
+    SELECT id, arg_max(region, line_id) FILTER (WHERE region IS NOT NULL) AS region, arg_max(country, line_id) FILTER (WHERE country IS NOT NULL) AS country,
+           arg_max(city, line_id) FILTER (WHERE city IS NOT NULL) AS city, count(DISTINCT source_file) AS source_files
+    FROM (""" + _GEO_SQL.replace("source_file", "source_file, line_id") + ") GROUP BY id")
 GEOGRAPHIES_CITIES_PER_REGION_SQL = """
     SELECT region, country, list_sort(coalesce(list(DISTINCT city) FILTER (WHERE city IS NOT NULL), []))
            AS cities, count(DISTINCT id) AS n_ids

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeforge.operators.cdc import apply_changes, is_delete
+from lakeforge.operators.cdc import apply_changes, is_delete, split_unappliable
 from lakeforge.operators.maintenance import compact_files, zorder_cluster
 from lakeforge.operators.versioned import VersionedTable
 from lakeforge.session import fresh_dir
@@ -65,6 +65,44 @@ def cdc_repertoire_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read()
 
 
+def repertoire_by_month(changes: DataFrame, first: str, last: str) -> DataFrame:
+    """Artists per repertoire at each month's end (UTC), with those who joined and left it in the month.
+
+    An artist's latest change in a month gives the state at its end, whenever it landed. Only months with a change can
+    alter a state, so each artist's months are compared with the one before, and the numbers of artists follow by
+    adding up joins and leaves. ``first`` and ``last`` are the first days of the months reported; what came
+    before counts as one month ahead of them.
+    """
+    applicable, _ = split_unappliable(changes, KEYS, SEQUENCE)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("operation_date") / 86_400).cast("int"))
+    month = F.greatest(F.trunc(day, "month"), F.add_months(F.lit(first).cast("date"), -1))
+    state = F.struct(*SEQUENCE, "repertoire", (~is_delete("operation")).alias("present"))
+    ends = (applicable.select(*KEYS, month.alias("month"), state.alias("state")).filter(F.col("month") <= F.lit(last).cast("date"))
+            .groupBy(*KEYS, "month").agg(F.max("state").alias("now")))
+    ends = ends.withColumn("before", F.lag("now").over(Window.partitionBy(*KEYS).orderBy("month")))
+    now, before = F.col("now.present"), F.coalesce("before.present", F.lit(False))
+    same = now & before & F.col("now.repertoire").eqNullSafe(F.col("before.repertoire"))
+    moves = F.array(F.struct(F.col("now.repertoire").alias("repertoire"), F.when(now & ~same, 1).otherwise(0).alias("joined"), F.lit(0).alias("left_artists")),
+                    F.struct(F.col("before.repertoire").alias("repertoire"), F.lit(0).alias("joined"), F.when(before & ~same, 1).otherwise(0).alias("left_artists")))
+    moves = ends.select("month", F.explode(moves).alias("m")).select("month", "m.*").filter("joined + left_artists > 0")
+    counts = moves.groupBy("repertoire", "month").agg(F.sum("joined").alias("joined"), F.sum("left_artists").alias("left_artists"))
+    # From here on there is a row per repertoire and month. A month without moves keeps the number of the last one with some.
+    by_repertoire = Window.partitionBy("repertoire").orderBy("month")
+    counts = counts.select("*", F.sum(F.col("joined") - F.col("left_artists")).over(by_repertoire).alias("artists"),
+                           F.coalesce(F.add_months(F.lead("month").over(by_repertoire), -1), F.lit(last).cast("date")).alias("until"))
+    months = counts.withColumn("moved", F.col("month")).withColumn("month", F.explode(F.sequence("month", "until", F.expr("interval 1 month"))))
+    has_moves = F.col("month") == F.col("moved")
+    return (months.select("month", "repertoire", "artists", *[F.when(has_moves, F.col(c)).otherwise(0).alias(c) for c in ("joined", "left_artists")])
+            .filter((F.col("month") >= F.lit(first).cast("date")) & (F.col("artists") + F.col("joined") + F.col("left_artists") > 0)))
+
+
+def opera_repertoire_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly numbers of opera artists per repertoire from 2022 to 2024, written as a whole table."""
+    gold = VersionedTable(spark, fresh_dir(spark, "opera_repertoire_by_month"))
+    gold.commit(repertoire_by_month(read_table(spark, data_dir, "artist_changes"), "2022-01-01", "2024-12-01"), "CREATE OR REPLACE TABLE AS SELECT")
+    return gold.read()
+
+
 def late_changes(changes: DataFrame) -> DataFrame:
     """Applicable changes flagged ``late``: a newer change of the same artist landed earlier.
 
@@ -161,3 +199,20 @@ ARTIST_CHANGES_PER_FILE_LATE_SQL = """
     FROM flagged GROUP BY source_file"""
 CHANGES_COMPACT_FILES_SQL = "SELECT * FROM artist_changes"
 CHANGES_ZORDER_CLUSTER_SQL = "SELECT * FROM artist_changes"
+OPERA_REPERTOIRE_BY_MONTH_SQL = """
+    WITH months AS (SELECT CAST(m AS DATE) AS month FROM generate_series(DATE '2021-12-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(m)),
+    states AS (
+        SELECT month, artist_id, repertoire FROM (
+            SELECT month, artist_id, repertoire, operation,
+                   row_number() OVER (PARTITION BY month, artist_id ORDER BY operation_date DESC, change_id DESC) AS rn
+            FROM months JOIN artist_changes ON operation_date < month + INTERVAL 1 MONTH WHERE artist_id IS NOT NULL)
+        WHERE rn = 1 AND operation IS DISTINCT FROM 'DELETE'),
+    facts AS (
+        SELECT n.month, n.repertoire, 1 AS artist, CAST(p.artist_id IS NULL OR p.repertoire IS DISTINCT FROM n.repertoire AS INT) AS joined, 0 AS gone
+        FROM states n LEFT JOIN states p ON p.artist_id = n.artist_id AND p.month = n.month - INTERVAL 1 MONTH
+        UNION ALL
+        SELECT CAST(p.month + INTERVAL 1 MONTH AS DATE), p.repertoire, 0, 0, 1
+        FROM states p LEFT JOIN states n ON p.artist_id = n.artist_id AND n.month = p.month + INTERVAL 1 MONTH
+        WHERE n.artist_id IS NULL OR p.repertoire IS DISTINCT FROM n.repertoire)
+    SELECT month, repertoire, sum(artist)::BIGINT AS artists, sum(joined)::BIGINT AS joined, sum(gone)::BIGINT AS left_artists
+    FROM facts WHERE month BETWEEN '2022-01-01' AND '2024-12-01' GROUP BY ALL"""

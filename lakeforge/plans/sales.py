@@ -4,13 +4,14 @@ generated columns, constraints, partitioned tables and CSV round trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators.changes import WhenMatched, WhenNotMatched
 from lakeforge.operators.table_changes import merge_into_table
 from lakeforge.operators.constraints import (ConstraintViolation, add_check_constraint, check_violations,
                                              null_counts)
+from lakeforge.operators.maintenance import zorder_cluster
 from lakeforge.operators.versioned import VersionedTable
 from lakeforge.session import fresh_dir, unique_name
 from lakeforge.sources.files import read_csv, read_csv_raw, write_csv
@@ -55,6 +56,41 @@ def sales_insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def sales_cluster_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table with its files laid out by product and date; ``data_file`` names each row's file."""
+    table = sales_table(spark, data_dir)
+    zorder_cluster(table, ["product", "sale_date"])
+    return table.read().select("*", F.col("_metadata.file_name").alias("data_file"))
+
+
+def monthly_report(rows: DataFrame) -> DataFrame:
+    """Units and sales per calendar month and category, with share of the month, month before and year to date.
+
+    The windows run over one row per month and category, after the rows have been added up. Months without
+    sales have no row, so the month before is looked up by date and not by position.
+    """
+    sums = (rows.filter("sale_date IS NOT NULL").groupBy(F.trunc("sale_date", "month").alias("month"), "category")
+            .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("total_sales")))
+    of_month, of_category = Window.partitionBy("month"), Window.partitionBy("category").orderBy("month")
+    of_year = Window.partitionBy("category", F.year("month")).orderBy("month")
+    all_sales = F.sum("total_sales").over(of_month)
+    is_before = F.lag("month").over(of_category) == F.add_months("month", -1)
+    return sums.select("month", "category", "units", "total_sales", F.when(all_sales != 0, F.col("total_sales") / all_sales).alias("share_of_month"),
+                       F.when(is_before, F.lag("total_sales").over(of_category)).alias("previous_month_sales"),
+                       F.sum("total_sales").over(of_year).alias("year_to_date_sales"))
+
+
+def refresh_monthly_report(report: VersionedTable, rows: DataFrame) -> DataFrame:
+    """Replace the whole report by one over ``rows``."""
+    report.commit(monthly_report(rows), "CREATE OR REPLACE TABLE AS SELECT")
+    return report.read()
+
+
+def sales_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly sales report over all sales."""
+    return refresh_monthly_report(VersionedTable(spark, fresh_dir(spark, "sales_report")), sales(spark, data_dir))
+
+
 def sales_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact duplicate rows of the doubled sales table removed."""
     return sales_insert_append(spark, data_dir).distinct()
@@ -203,3 +239,13 @@ SALES_NOT_NULL_GUARD_SQL = """
            (SELECT count(*) FROM product_sales WHERE sale_date IS NULL OR product IS NULL) = 0
     FROM product_sales"""
 SALES_CSV_TYPED_ROUND_TRIP_SQL = PRODUCT_SALES_SQL
+SALES_MONTHLY_REPORT_SQL = """
+    WITH m AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, category, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+                      coalesce(sum(sales), 0) AS total_sales
+               FROM product_sales WHERE sale_date IS NOT NULL GROUP BY ALL)
+    SELECT month, category, units, total_sales,
+           total_sales / nullif((SELECT sum(o.total_sales) FROM m o WHERE o.month = m.month), 0) AS share_of_month,
+           (SELECT o.total_sales FROM m o WHERE o.month = m.month - INTERVAL 1 MONTH AND o.category IS NOT DISTINCT FROM m.category) AS previous_month_sales,
+           (SELECT sum(o.total_sales) FROM m o WHERE year(o.month) = year(m.month) AND o.month <= m.month
+            AND o.category IS NOT DISTINCT FROM m.category) AS year_to_date_sales
+    FROM m"""
