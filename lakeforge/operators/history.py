@@ -6,19 +6,19 @@ their own, since they end the period before them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.operators.versioned import VersionedTable
+from lakeforge.operators.versioned import Parts, VersionedTable
 
 #: Periods are stored by the stretch of days in which they end.
 STRETCH_SECONDS = 30 * 86_400
 STILL_OPEN = 1 << 30
 
 
-def stretch(at: str) -> Column:
-    """Number of the 30 days that hold ``at``; open periods (NULL) come last."""
-    return F.coalesce(F.floor(F.unix_seconds(at) / STRETCH_SECONDS).cast("int"), F.lit(STILL_OPEN))
+def stretch(at: str) -> str:
+    """SQL for the number of the 30 days that hold ``at``; open periods (NULL) come last."""
+    return f"coalesce(CAST(floor(unix_seconds(`{at}`) / {STRETCH_SECONDS}) AS INT), {STILL_OPEN})"
 
 
 def periods(changes: DataFrame, keys: list[str], at: str, rank: str) -> DataFrame:
@@ -46,11 +46,12 @@ def add_changes(history: VersionedTable, changes: DataFrame, keys: list[str], at
     only stretches from the earliest change on, and the open periods, are read and written again; older
     ones stay as they are. A late change splits the period it falls in. Adding changes again alters nothing.
     """
-    earliest = changes.agg(F.min(stretch(at))).first()[0]
+    earliest = changes.agg(F.min(F.expr(stretch(at)))).first()[0]
     if earliest is None:
         return
-    if history.exists():
-        known = history.read_parts(lambda part: part >= earliest)
-        changes = changes.unionByName(known.drop("valid_to").withColumnRenamed("valid_from", at))
-    history.replace_parts(periods(changes, keys, at, rank), stretch("valid_to"), lambda part: part >= earliest,
-                          "ADD CHANGES", parameters)
+    if not history.exists():
+        history.commit(periods(changes, keys, at, rank), "ADD CHANGES", parameters=parameters, parts=Parts(stretch("valid_to"), ["valid_to"]))
+        return
+    known = history.read_parts(lambda part: part >= earliest)
+    changes = changes.unionByName(known.drop("valid_to").withColumnRenamed("valid_from", at))
+    history.replace_parts(periods(changes, keys, at, rank), lambda part: part >= earliest, "ADD CHANGES", parameters)

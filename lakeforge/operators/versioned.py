@@ -15,7 +15,10 @@ overwrites the unaudited folder. A version may reference folders of earlier
 versions (appends, restores, shallow clones), so appends and restores do not
 rewrite data.
 
-Limits: one writer per table at a time; row-level changes rewrite the table.
+A table may be divided into parts, one folder each. Row-level changes then read and write
+only the parts that hold rows to change; a table without parts is rewritten.
+
+Limits: one writer per table at a time.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,7 +52,7 @@ EXPIRED_SCHEMA = "version BIGINT, expired_at TIMESTAMP"
 #: Minimum retention accepted by :meth:`VersionedTable.expire` without override.
 DEFAULT_RETENTION_HOURS = 168
 
-#: Names the folders of tables that are changed part by part.
+#: Names the folders of tables that are changed part by part, and the property that says how they are divided.
 PART = "__part"
 
 # Data folders written by this process. Expiry deletes only these, never
@@ -78,6 +81,18 @@ class VersionEntry:
     properties: dict = field(default_factory=dict)
 
 
+@dataclass
+class Parts:
+    """Divides a table: ``number`` is SQL that gives a row's part as a whole number from ``columns`` alone."""
+    number: str
+    columns: list[str]
+
+
+def by_key(keys: list[str], n: int = 8) -> Parts:
+    """``n`` parts by a hash of the keys."""
+    return Parts(f"CAST(pmod(xxhash64({', '.join(f'`{k}`' for k in keys)}), {n}) AS INT)", keys)
+
+
 def _part_number(folder: str) -> int:
     return int(folder.rsplit("=", 1)[1])
 
@@ -223,9 +238,11 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, operation: str, mode: str = "overwrite",
                parameters: dict | None = None, partition_by: list[str] | None = None,
-               properties: dict | None = None, check_schema: bool = False) -> int:
+               properties: dict | None = None, check_schema: bool = False, parts: Parts | None = None) -> int:
         """Write ``df`` as a new version and record it; return the version number.
 
+        ``parts`` divides the table into folders that later changes can replace one by one; it stays in force.
+
         ``mode="overwrite"`` replaces the rows; ``mode="append"`` adds them and
         keeps the folders of the current version. The table stays partitioned as
         it is unless ``partition_by`` says otherwise. ``check_schema`` rejects a
@@ -239,7 +256,9 @@ class VersionedTable:
         current = self.latest() if self.exists() else None
         props = dict(current.properties) if current is not None else {}
         if properties is not None:
-            props = dict(properties)
+            props = {PART: props[PART]} | properties if PART in props else dict(properties)
+        if parts is not None:
+            props[PART] = {"number": parts.number, "columns": parts.columns}
         df = enforce_on_write(df, props)
         if current is not None and (check_schema or mode == "append"):
             if not _same_schema(df.schema, current.schema):
@@ -251,11 +270,11 @@ class VersionedTable:
         partition_by = list(partition_by or [])
         if partition_by:
             df = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
-        data_dir, rows = self.write_data(df, partition_by)
+        dirs, total = self._write_folders(df, partition_by, props)
         if mode == "append" and current is not None:
-            dirs, total = current.data_dirs + [data_dir], current.num_rows + rows
+            dirs, total = current.data_dirs + dirs, current.num_rows + total
         elif mode in ("overwrite", "append"):
-            dirs, total = [data_dir], rows
+            pass
         else:
             raise ValueError(f"unknown mode {mode!r}")
         params = dict(parameters or {})
@@ -265,28 +284,43 @@ class VersionedTable:
         self._append_log(entry)
         return entry.version
 
+    # --------------------------------------------------------------- parts
+    @property
+    def parts(self) -> Parts | None:
+        """How the table is divided, or None."""
+        found = self.properties.get(PART)
+        return Parts(found["number"], found["columns"]) if found else None
+
+    def _write_folders(self, df: DataFrame, partition_by: list[str], props: dict) -> tuple[list[str], int]:
+        """Write ``df`` for the next version; returns its folders (one per part, if the table has parts) and rows."""
+        if PART not in props:
+            data_dir, rows = self.write_data(df, partition_by)
+            return [data_dir], rows
+        # Rebalancing gives each part few files, and splits those that are large.
+        numbered = df.withColumn(PART, F.expr(props[PART]["number"])).hint("rebalance", PART)
+        data_dir, rows = self.write_data(numbered, [PART])
+        folders = [f"{data_dir}/{name}" for name in child_folders(self.spark, data_dir) if name.startswith(f"{PART}=")]
+        _CREATED_HERE.update(folders)
+        return folders, rows
+
     def read_parts(self, wanted: Callable[[int], bool]) -> DataFrame:
-        """The current rows of the parts whose number is ``wanted`` (see :meth:`replace_parts`)."""
+        """The current rows of the parts whose number is ``wanted``; files of other parts are not read."""
         e = self.latest()
         dirs = [d for d in e.data_dirs if wanted(_part_number(d))]
         return self.spark.read.schema(e.schema).parquet(*dirs) if dirs else self.spark.createDataFrame([], e.schema)
 
-    def replace_parts(self, df: DataFrame, part: Column, wanted: Callable[[int], bool], operation: str,
-                      parameters: dict | None = None) -> int:
-        """Put ``df`` in place of the parts whose number is ``wanted``, as a new version.
+    def replace_parts(self, df: DataFrame, wanted: Callable[[int], bool], operation: str, parameters: dict | None = None) -> int:
+        """Put ``df`` in place of the parts whose number is ``wanted``, as a new version; files of other parts stay."""
+        from lakeforge.operators.constraints import enforce_on_write
 
-        ``part`` gives each row's part, a whole number that follows from the row. Files of all other parts
-        are neither read nor written. A table changed this way holds one folder per part.
-        """
-        current = self.latest() if self.exists() else None
-        kept = [d for d in current.data_dirs if not wanted(_part_number(d))] if current else []
-        # Rebalancing gives each part few files, and splits those that are large.
-        data_dir, rows = self.write_data(df.withColumn(PART, part).hint("rebalance", PART), [PART])
+        current = self.latest()
+        kept = [d for d in current.data_dirs if not wanted(_part_number(d))]
+        df = enforce_on_write(df, current.properties)
+        dirs, rows = self._write_folders(df, [], current.properties)
         if kept:
             rows += self.spark.read.schema(df.schema).parquet(*kept).count()
-        dirs = kept + [d for d in child_folders(self.spark, data_dir) if f"/{PART}=" in d]
-        entry = VersionEntry(self._next_version(), self._commit_time(), operation, dict(parameters or {}), rows, dirs, df.schema, [],
-                             dict(current.properties) if current else {})
+        entry = VersionEntry(self._next_version(), self._commit_time(), operation, dict(parameters or {}), rows, kept + dirs, df.schema, [],
+                             dict(current.properties))
         self._append_log(entry)
         return entry.version
 
@@ -399,7 +433,7 @@ class VersionedTable:
             writer.parquet(dest)
             _CREATED_HERE.add(dest)
             reused[dest] = missing
-        props = dict(src.properties)
+        props = {k: v for k, v in src.properties.items() if k != PART}  # the copy is one folder
         props["_clone_copies"] = reused
         entry = VersionEntry(clone._next_version(), clone._commit_time(), "CLONE",
                              {"source": self.root, "source_version": src.version, "deep": True},

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeforge.operators.change_feed import follow, publish_changes
 from lakeforge.operators.changes import WhenMatched, WhenNotMatched, insert_new_rows
 from lakeforge.operators.table_changes import delete_from_table, merge_into_table, update_table, upsert_table
-from lakeforge.operators.versioned import VersionedTable
+from lakeforge.operators.versioned import VersionedTable, by_key
 from lakeforge.session import fresh_dir, unique_name
 from lakeforge.sources.tables import read_table, table_path
 
@@ -26,9 +26,9 @@ YOUNG_CONDITION = "age < 20"
 
 
 def employee_table(spark: SparkSession, data_dir: str, name: str = "employees") -> VersionedTable:
-    """A new versioned table whose version 0 is created from the employees rows."""
+    """A new versioned table, divided by id, whose version 0 is created from the employees rows."""
     table = VersionedTable(spark, fresh_dir(spark, name))
-    table.commit(read_table(spark, data_dir, "employees"), "CREATE TABLE AS SELECT")
+    table.commit(read_table(spark, data_dir, "employees"), "CREATE TABLE AS SELECT", parts=by_key(["id"]))
     return table
 
 

@@ -12,7 +12,7 @@ from lakeforge.operators.table_changes import merge_into_table
 from lakeforge.operators.constraints import (ConstraintViolation, add_check_constraint, check_violations,
                                              null_counts)
 from lakeforge.operators.maintenance import zorder_cluster
-from lakeforge.operators.versioned import VersionedTable
+from lakeforge.operators.versioned import Parts, VersionedTable
 from lakeforge.session import fresh_dir, unique_name
 from lakeforge.sources.files import read_csv, read_csv_raw, write_csv
 from lakeforge.sources.tables import read_table
@@ -37,10 +37,10 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_sales")
 
 
-def sales_table(spark: SparkSession, data_dir: str) -> VersionedTable:
+def sales_table(spark: SparkSession, data_dir: str, parts: Parts | None = None) -> VersionedTable:
     """Version 0 of a sales table, created from the product_sales rows."""
     table = VersionedTable(spark, fresh_dir(spark, "sales"))
-    table.commit(sales(spark, data_dir), "CREATE TABLE AS SELECT")
+    table.commit(sales(spark, data_dir), "CREATE TABLE AS SELECT", parts=parts)
     return table
 
 

@@ -43,9 +43,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def child_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders directly inside ``path``."""
+    """Names of the folders directly inside ``path``."""
     fs, hpath = _fs_and_path(spark, path)
-    return sorted(str(x.getPath().toString()) for x in fs.listStatus(hpath) if x.isDirectory())
+    return sorted(str(x.getPath().getName()) for x in fs.listStatus(hpath) if x.isDirectory())
 
 
 def file_inventory(spark: SparkSession, paths: list[str], glob: str | None = None) -> DataFrame:

@@ -17,18 +17,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeforge.operators.versioned import VersionedTable
+from lakeforge.operators.versioned import VersionedTable, by_key
 from lakeforge.streaming.aggregates import already_written, query_id
 from lakeforge.streaming.ingest import ANY_AGE, ingest_files
 
 ApplyFn = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame, DataFrame]]
 
 
-def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn):
+def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn, keys: list[str]):
     """A ``foreachBatch`` function folding each batch of changes into the state table.
 
-    The new state is the latest change per key over the stored state and the batch.
+    The new state is the latest change per key over the stored state and the batch. The state is divided by a
+    hash of ``keys``; only parts that hold a key of the batch are read and written.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -38,19 +40,24 @@ def fold_batch(state_root: str, quarantine_root: str, apply: ApplyFn):
             return
         batch = batch.persist()
         try:
-            _, stored, quarantine = apply(batch, state.read() if state.exists() else None)
+            parts, params = by_key(keys), {"batch_id": batch_id, "query_id": query_id(spark)}
+            touched = {r[0] for r in batch.select(F.expr(parts.number)).distinct().collect()}
+            _, stored, quarantine = apply(batch, state.read_parts(touched.__contains__) if state.exists() else None)
             # One folder per batch: a replayed batch overwrites its own folder.
             quarantine.write.mode("overwrite").parquet(f"{quarantine_root}/query_id={query_id(spark)}/batch_id={batch_id}")
-            state.commit(stored, "APPLY CHANGES", parameters={"batch_id": batch_id, "query_id": query_id(spark)})
+            if state.exists():
+                state.replace_parts(stored, touched.__contains__, "APPLY CHANGES", params)
+            else:
+                state.commit(stored, "APPLY CHANGES", parameters=params, parts=parts)
         finally:
             batch.unpersist()
 
     return fold
 
 
-def refresh(spark: SparkSession, landing_dir: str, root: str, file_schema: str, apply: ApplyFn) -> None:
+def refresh(spark: SparkSession, landing_dir: str, root: str, file_schema: str, apply: ApplyFn, keys: list[str]) -> None:
     """Ingest new change files into bronze, then fold new bronze rows into the state."""
-    fold_new_changes(spark, landing_dir, root, file_schema, "state", fold_batch(f"{root}/state", f"{root}/quarantine", apply))
+    fold_new_changes(spark, landing_dir, root, file_schema, "state", fold_batch(f"{root}/state", f"{root}/quarantine", apply, keys))
 
 
 def fold_new_changes(spark: SparkSession, landing_dir: str, root: str, file_schema: str, name: str,

@@ -95,9 +95,9 @@ def test_cdc_stream_equals_batch_for_late_files(spark, workdir):
     os.makedirs(landing, exist_ok=True)
     for i, changes in enumerate(files):
         _write_changes(f"{landing}/changes_{i}.parquet", changes)
-        cdc_stream.refresh(spark, landing, root, opera.CHANGE_FILE_SCHEMA, opera.apply_artist_changes)
+        cdc_stream.refresh(spark, landing, root, opera.CHANGE_FILE_SCHEMA, opera.apply_artist_changes, opera.KEYS)
     version = cdc_stream.stored_state(spark, root).latest().version
-    cdc_stream.refresh(spark, landing, root, opera.CHANGE_FILE_SCHEMA, opera.apply_artist_changes)
+    cdc_stream.refresh(spark, landing, root, opera.CHANGE_FILE_SCHEMA, opera.apply_artist_changes, opera.KEYS)
     state = cdc_stream.stored_state(spark, root)
     assert state.latest().version == version
     current = state.read().where("operation IS NULL OR operation <> 'DELETE'")

@@ -1,8 +1,8 @@
 import pytest
 
-from lakeforge.operators.changes import WhenMatched, WhenNotMatched, update_where
+from lakeforge.operators.changes import WhenMatched, WhenNotMatched, WhenNotMatchedBySource, update_where
 from lakeforge.operators.table_changes import delete_from_table, merge_into_table, update_table, upsert_table
-from lakeforge.operators.versioned import VersionedTable
+from lakeforge.operators.versioned import VersionedTable, by_key
 from tests.conftest import rows
 
 
@@ -58,3 +58,28 @@ def test_expire_says_what_stays_on_disk(spark, workdir, monkeypatch):
     report = {r["version"]: r for r in table.expire(0, enforce_retention=False).collect()}
     assert report[0]["removed_paths"] == [] and len(report[0]["left_paths"]) == 1
     assert report[1]["status"] == "kept" and table.read().count() == 9
+
+
+def test_changes_leave_untouched_parts_alone(spark, workdir):
+    table = VersionedTable(spark, workdir)
+    table.commit(spark.range(200).selectExpr("id", "CAST(id AS DOUBLE) AS pay"), "CREATE", parts=by_key(["id"], 16))
+    source = spark.createDataFrame([(3, -1.0), (1000, 5.0)], "id INT, pay DOUBLE")
+
+    def kept_after(change):
+        before, old = set(table.latest().data_dirs), table.latest().num_rows
+        change()
+        assert table.latest().num_rows == table.read().count()
+        return len(before & set(table.latest().data_dirs)), table.latest().num_rows - old
+
+    assert kept_after(lambda: update_table(table, "id = 7", {"pay": "0"})) == (15, 0)
+    assert kept_after(lambda: delete_from_table(table, "id = 9")) == (15, -1)
+    kept, more = kept_after(lambda: upsert_table(table, source, ["id"]))
+    assert kept >= 14 and more == 1
+    assert kept_after(lambda: delete_from_table(table, "id < 0")) == (16, 0)
+    found = {r.id: r.pay for r in table.read().collect()}
+    assert found == {i: float(i) for i in range(200) if i != 9} | {7: 0.0, 3: -1.0, 1000: 5.0}
+    # Changes that may reach any row, or move it, take the whole table.
+    merge_into_table(table, source, ["id"], [WhenNotMatchedBySource("delete")])
+    update_table(table, "id = 3", {"id": "id + 1"})
+    assert upsert_table(table, spark.createDataFrame([(4, 1.0)], "id LONG, pay DOUBLE"), ["id"])
+    assert {tuple(r) for r in table.read().collect()} == {(4, 1.0), (1000, 5.0)}
