@@ -14,12 +14,14 @@ from lakeforge.llm.storage import sample_rows
 BUCKETS = 1 << 16
 
 
-def ngrams(text: str) -> np.ndarray:
-    """Buckets of all runs of one to three characters of the lower-cased text."""
-    c = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    two = c[:-1] * np.uint32(2654435761) + c[1:] * np.uint32(40503)
-    three = two[:-1] * np.uint32(2246822519) + c[2:] * np.uint32(97)
-    return np.concatenate([(x ^ (x >> np.uint32(15))) % BUCKETS for x in (c, two, three)])
+def ngrams(text: str, size: int = 1 << 20) -> Iterator[np.ndarray]:
+    """Buckets of all runs of one to three characters of the lower-cased text, those of ``size`` characters at a time."""
+    text = text.lower()
+    for at in range(0, len(text), size):
+        c = np.frombuffer(text[at : at + size + 2].encode("utf-32-le", "surrogatepass"), np.uint32)
+        two = c[:-1] * np.uint32(2654435761) + c[1:] * np.uint32(40503)
+        three = two[:-1] * np.uint32(2246822519) + c[2:] * np.uint32(97)
+        yield np.concatenate([(x ^ (x >> np.uint32(15))) % BUCKETS for x in (c[:size], two[:size], three[:size])])
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -27,7 +29,8 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     docs: dict[str, int] = {}
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
-            sums[lang] = sums.get(lang, 0) + np.bincount(ngrams(text), minlength=BUCKETS)
+            for found in ngrams(text):
+                sums[lang] = sums.get(lang, 0) + np.bincount(found, minlength=BUCKETS)
             docs[lang] = docs.get(lang, 0) + 1
     if sums:
         yield pd.DataFrame({"lang": list(sums), "docs": list(docs.values()), "counts": [x.astype("<i8").tobytes() for x in sums.values()]})
@@ -68,7 +71,10 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
                 if not langs or not text or not any(map(str.isalpha, text)):
                     found.append(("und", 0.0))
                     continue
-                each = model.value[ngrams(text)].mean(axis=0, dtype=np.float64)
+                sums, n = np.zeros(len(langs)), 0
+                for grams in ngrams(text):
+                    sums, n = sums + model.value[grams].sum(axis=0, dtype=np.float64), n + len(grams)
+                each = sums / n
                 chance = np.exp((each - each.max()) * 300)
                 found.append((langs[int(each.argmax())], float(chance.max() / chance.sum())))
             out = batch[keep].copy()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -88,22 +89,30 @@ def detect(text: str | None) -> tuple:
     """Counts, places and labels for one whole text; see ``scan_licenses``."""
     words = utf8(text).translate(WORDS).split()
     joined = b" " + b" ".join(words) + b" "
-    starts, base = [], set()
+    found, base = [], set()
     for phrase, label in PHRASES.items():
         at = joined.find(b" " + phrase + b" ")
         while at >= 0:
-            starts.append(joined.count(b" ", 0, at))
+            found.append(at)
             base.add(label)
             at = joined.find(b" " + phrase + b" ", at + 1)
-    kept: list[tuple[int, int, str, float]] = []
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32) if found else []
+    starts = np.searchsorted(spaces, found).tolist()
+    labels, score = set(base), 0.5 * bool(base)
     if starts or KEYWORDS.search(joined):
+        begins, reach = np.empty(0, np.int64), np.empty(0, np.int64)  # matches kept so far in order, and the furthest end up to each
         for name, sure, pattern in RULES:
-            for m in pattern.finditer(joined):
-                if not any(a <= m.start() and m.end() <= b for a, b, _, _ in kept):
-                    kept.append((m.start(), m.end(), name, sure))
-    score = max([s for *_, s in kept] + [0.5] * bool(base), default=0.0)
-    return (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
-            ",".join(sorted(base | {x[2] for x in kept})), score)
+            spans = np.array([m.span() for m in pattern.finditer(joined)], np.int64).reshape(-1, 2)
+            if len(spans) and len(begins):
+                before = np.searchsorted(begins, spans[:, 0], side="right") - 1
+                spans = spans[(before < 0) | (reach[before] < spans[:, 1])]
+            if len(spans):
+                labels.add(name)
+                score = max(score, sure)
+                begins, ends = np.concatenate([begins, spans[:, 0]]), np.concatenate([reach, spans[:, 1]])
+                order = np.argsort(begins, kind="stable")
+                begins, reach = begins[order], np.maximum.accumulate(ends[order])
+    return (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score)
 
 
 def _scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
