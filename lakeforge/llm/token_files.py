@@ -10,7 +10,7 @@ from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,19 +87,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, part, before, end = piece_ids(tokenizer_path), TaskContext.get().partitionId(), 0, struct.pack("<I", end_id)
-        for batch in (x.iloc[at : at + 500] for x in batches for at in range(0, len(x), 500)):
-            tokens = [np.frombuffer(ids.of(text) + end, "<i4") for text in batch["text"]]
-            sizes = np.array([len(x) for x in tokens], np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_tokens": sizes, "first": before + np.cumsum(sizes) - sizes, "part": part, "tokens": tokens})
-            before += int(sizes.sum())
+        for batch in (x.slice(at, 500) for x in batches for at in range(0, len(x), 500)):
+            found = [ids.of(text) + end for text in batch.column("text").to_pylist()]
+            ends = np.cumsum([0, *(len(x) // 4 for x in found)])
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends)), pa.array(before + ends[:-1]), pa.array(np.full(len(batch), part)), tokens],
+                                             names=["doc_id", "n_tokens", "first", "part", "tokens"])
+            before += int(ends[-1])
 
     order = ["doc_id", F.xxhash64("text")]
     options = {"parquet.block.size": group_bytes, "parquet.page.size": page_bytes, "parquet.writer.version": "v2",
                "parquet.enable.dictionary": "false", "parquet.enable.dictionary#tokens.list.element": "true"}
     # Texts are put in order before they are encoded: finding the ranges reads them, but encodes nothing.
-    rows = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(encode, FILE_SCHEMA)
+    rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, FILE_SCHEMA)
     rows.write.options(**options).parquet(f"{path}/tokens")
     files = docs.sparkSession.read.schema(FILE_SCHEMA).parquet(f"{path}/tokens")
     totals_before(files, F.col("n_tokens")).write.parquet(f"{path}/parts")
@@ -130,10 +132,13 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
 def token_checksums(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of each document, from its files."""
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), ids_crc32=[crc32(np.asarray(x, "<u4").tobytes()) for x in batch["tokens"]]).drop(columns="tokens")
+            tokens = batch.column("tokens")
+            data, ends = memoryview(tokens.values.to_numpy()).cast("B"), (4 * tokens.offsets.to_numpy()).tolist()
+            sums = pa.array([crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], sums], names=[*batch.schema.names[:4], "ids_crc32"])
 
     files = spark.read.schema(FILE_SCHEMA).parquet(f"{path}/tokens")
-    sums = files.mapInPandas(check, "doc_id long, n_tokens long, first long, part long, ids_crc32 long")
+    sums = files.mapInArrow(check, "doc_id long, n_tokens long, first long, part long, ids_crc32 long")
     return with_start(sums, path).select("doc_id", "start", "n_tokens", "ids_crc32")
