@@ -9,13 +9,16 @@ incremental pipeline in :mod:`lakeforge.streaming.medallion`.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.metrics import rounded_ratio
+from lakeforge.operators.change_feed import row_changes
 from lakeforge.operators.joins import distinct_keys, join_lookup, sized_broadcast, unmatched_rows
 from lakeforge.operators.quality import Expectation, apply_expectations, flag_violations, quality_metrics, record_counts
-from lakeforge.operators.versioned import VersionedTable
+from lakeforge.operators.versioned import VersionedTable, by_key
 from lakeforge.session import fresh_dir
 from lakeforge.sources.tables import read_table
 
@@ -31,8 +34,14 @@ SILVER_COLUMNS = ["artist_id", "artist_name", "artist_genre", "artist_country",
                   "producer_type", "first_project_date", "last_project_date"]
 
 
-#: Columns of a silver row that tell which file it came from and which lookups knew it.
-TRACE_COLUMNS = ["source_file", "has_album", "has_producer"]
+#: Columns of a silver row that tell which file and album it came from and which lookups knew it.
+TRACE_COLUMNS = ["source_file", "album_id", "has_album", "has_producer"]
+
+
+def album_lookup(albums: DataFrame, traced: bool = False) -> DataFrame:
+    """The album columns of silver rows, by ``album_id``."""
+    found = albums.select("album_id", "album_name", "album_genre", F.col("release_date").alias("album_release_date"), "album_sales_in_million")
+    return found.withColumn("has_album", F.lit(True)) if traced else found
 
 
 def enrich_artists(artists: DataFrame, albums: DataFrame, producers: DataFrame, traced: bool = False) -> DataFrame:
@@ -42,12 +51,11 @@ def enrich_artists(artists: DataFrame, albums: DataFrame, producers: DataFrame,
     columns are NULL where the id is NULL or has no match; nothing is trimmed
     or case-folded.
     """
-    album_cols = albums.select("album_id", "album_name", "album_genre",
-                               F.col("release_date").alias("album_release_date"), "album_sales_in_million")
+    album_cols = album_lookup(albums, traced)
     producer_cols = producers.select("producer_id", "producer_name", "producer_country", "producer_type",
                                      "first_project_date", "last_project_date")
     if traced:
-        album_cols, producer_cols = album_cols.withColumn("has_album", F.lit(True)), producer_cols.withColumn("has_producer", F.lit(True))
+        producer_cols = producer_cols.withColumn("has_producer", F.lit(True))
     joined = join_lookup(artists, album_cols, "album_id", "album_id")
     joined = join_lookup(joined, producer_cols, "producer_id", "producer_id")
     if traced:
@@ -113,6 +121,53 @@ def gold_artist_producer_metrics(spark: SparkSession, data_dir: str) -> DataFram
     return _replace_gold(spark, "producer", sales_metrics(artist_silver_enrich(spark, data_dir), "producer_name"))
 
 
+@dataclass
+class RestatedSilver:
+    """A silver table that follows changes of its album lookup, with the gold tables over it.
+
+    ``albums`` keeps the lookup that the silver rows were made with.
+    """
+    silver: VersionedTable
+    albums: VersionedTable
+    gold_genre: VersionedTable
+    gold_producer: VersionedTable
+
+    @classmethod
+    def under(cls, spark: SparkSession, root: str) -> RestatedSilver:
+        return cls(*[VersionedTable(spark, f"{root}/{name}") for name in ("silver", "albums", "gold_genre", "gold_producer")])
+
+    def build(self, artists: DataFrame, albums: DataFrame, producers: DataFrame) -> None:
+        """Write all tables from the artist rows; silver is divided by album."""
+        self.albums.commit(albums, "CREATE TABLE AS SELECT")
+        rows = enrich_artists(artists.filter(VALID_ARTIST_ID.passes()), albums, producers, traced=True)
+        self.silver.commit(rows, "CREATE TABLE AS SELECT", parts=by_key(["album_id"], 16))
+        self._refresh_gold()
+
+    def restate(self, albums: DataFrame) -> bool:
+        """Bring silver and gold up to date with a new lookup; returns whether anything changed.
+
+        Albums that changed, appeared or left are found by comparing the lookups. Only parts of silver with
+        such albums get their album columns anew; the version before stays readable. The new lookup is recorded last, so a
+        restatement that was stopped is done again.
+        """
+        changed = row_changes(self.albums.read(), albums, ["album_id"])
+        touched = {r[0] for r in changed.select(F.expr(self.silver.parts.number)).distinct().collect()}
+        if not touched:
+            return False
+        rows = self.silver.read_parts(touched.__contains__)
+        lookup = album_lookup(albums, traced=True)
+        restated = join_lookup(rows.drop(*[c for c in lookup.columns if c != "album_id"]), lookup, "album_id", "album_id")
+        self.silver.replace_parts(restated.fillna(False, ["has_album"]).select(*rows.columns), touched.__contains__, "RESTATE")
+        self._refresh_gold()
+        self.albums.commit(albums, "REPLACE")
+        return True
+
+    def _refresh_gold(self) -> None:
+        silver = self.silver.read()
+        self.gold_genre.commit(sales_metrics(silver, "artist_genre"), "CREATE OR REPLACE TABLE AS SELECT")
+        self.gold_producer.commit(sales_metrics(silver, "producer_name"), "CREATE OR REPLACE TABLE AS SELECT")
+
+
 def gold_artist_clean_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold metrics per cleaned genre: genre text trimmed and lower-cased, so
     variants such as ``'rock '`` and ``'ROCK'`` form one group."""
