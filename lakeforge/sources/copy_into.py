@@ -29,10 +29,10 @@ def copy_into(spark: SparkSession, source_dir: str, target: VersionedTable, sche
               source_col: str = "source_file") -> int:
     """Append rows of files in ``source_dir`` that no earlier run loaded; return the file count."""
     log_dir = f"{target.root}/_copy_into"
-    committed = [e.operation_parameters["load_id"] for e in target.entries() if "load_id" in e.operation_parameters] if target.exists() else []
+    committed = target.history().select(F.get_json_object("operation_parameters", "$.load_id").alias("load_id"))
     listing = file_inventory(spark, [source_dir], glob).select("path")
     if path_exists(spark, log_dir):
-        loaded = spark.read.schema(LOADED_SCHEMA).parquet(log_dir).where(F.col("load_id").isin(committed))
+        loaded = spark.read.schema(LOADED_SCHEMA).parquet(log_dir).join(committed, "load_id", "left_semi")
         listing = listing.join(loaded.select("path").distinct(), "path", "left_anti")
     new_files = sorted(r["path"] for r in listing.collect())
     if not new_files:
