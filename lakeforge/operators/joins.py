@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: Compressed Parquet grows several times in memory, so the bound is kept well
 #: below executor memory.
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-#: Lookups without input files (derived frames) are broadcast up to this many rows.
+#: Lookups without input files (derived frames) are broadcast up to this many rows, and as many bytes as above.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
@@ -41,13 +41,15 @@ def fits_broadcast(df: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT,
                    row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` is proven small enough to copy to every task.
 
-    File-backed frames are checked by input bytes; others by counting rows
-    (the count stops past the limit).
+    File-backed frames are checked by input bytes; others by their rows and the bytes of their
+    values as text (the count stops past the row limit).
     """
     size = input_bytes(df) if not df.isStreaming else None
     if size is not None:
         return size <= byte_limit
-    return df.limit(row_limit + 1).count() <= row_limit
+    width = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    rows, found = df.limit(row_limit + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return rows <= row_limit and found <= byte_limit
 
 
 def sized_broadcast(df: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:

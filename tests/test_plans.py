@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from lakeforge.operators.joins import fits_broadcast
 from lakeforge.plans import artists, employees, geographies, opera, planets, purchases
 from lakeforge.sources.tables import read_table
 
@@ -58,3 +59,8 @@ def test_planet_parsing_needs_no_shuffle(spark, data_dir):
 def test_no_python_evaluation(spark, data_dir, query):
     text = plan(query(spark, data_dir))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_wide_lookups_without_files_are_not_broadcast(spark):
+    few = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "id LONG, name STRING")
+    assert fits_broadcast(few) and not fits_broadcast(few, byte_limit=10_000) and not fits_broadcast(few, row_limit=49)
