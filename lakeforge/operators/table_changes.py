@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.operators.changes import WhenMatched, WhenNotMatched, delete_where, merge, update_where
+from lakeforge.operators.joins import unmatched_rows
 from lakeforge.operators.versioned import VersionedTable
 
 
@@ -38,6 +39,19 @@ def delete_from_table(table: VersionedTable, condition: str) -> int:
     return _change(table, touched, lambda rows: delete_where(rows, condition), "DELETE", {"predicate": condition})
 
 
+def delete_keys(table: VersionedTable, keys: DataFrame, key: str) -> int:
+    """Delete the rows whose ``key`` is one of ``keys`` as a new version, if there are any; returns their number.
+
+    Rows with a NULL key stay.
+    """
+    held = table.read().join(keys.select(key), key, "left_semi")
+    if held.isEmpty():
+        return 0
+    before = table.latest().num_rows
+    _change(table, held if table.parts else None, lambda rows: unmatched_rows(rows, keys, key, key), "DELETE", {"keys": key})
+    return before - table.latest().num_rows
+
+
 def merge_into_table(table: VersionedTable, source: DataFrame, keys: list[str], clauses: list,
                      schema_evolution: bool = False, parameters: dict | None = None) -> int:
     """``MERGE INTO t USING source ON keys ...`` as a new version."""

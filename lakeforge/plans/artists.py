@@ -18,6 +18,7 @@ from lakeforge.functions.metrics import rounded_ratio
 from lakeforge.operators.change_feed import row_changes
 from lakeforge.operators.joins import distinct_keys, join_lookup, sized_broadcast, unmatched_rows
 from lakeforge.operators.quality import Expectation, apply_expectations, flag_violations, quality_metrics, record_counts
+from lakeforge.operators.ranking import with_rank
 from lakeforge.operators.versioned import VersionedTable, by_key
 from lakeforge.session import fresh_dir
 from lakeforge.sources.tables import read_table
@@ -168,6 +169,33 @@ class RestatedSilver:
         self.gold_producer.commit(sales_metrics(silver, "producer_name"), "CREATE OR REPLACE TABLE AS SELECT")
 
 
+def artist_sales(artists: DataFrame, albums: DataFrame) -> DataFrame:
+    """Latest name, albums and album sales of every artist; an album counts once for each artist that it was loaded with.
+
+    The best album has the greatest sales, then the smallest id. Albums missing from the lookup don't count.
+    """
+    rows = artists.filter(VALID_ARTIST_ID.passes())
+    # The latest landing is the smallest negated time; of its names, the smallest wins.
+    named = F.when(F.col("artist_name").isNotNull(), F.struct((-F.unix_micros("landed_at")).alias("t"), "artist_name"))
+    names = rows.groupBy("artist_id").agg(F.min(named)["artist_name"].alias("artist_name"))
+    sold = F.col("album_sales_in_million").cast("bigint")
+    best = F.min(F.struct(sold.isNull().alias("unknown"), (-sold).alias("sold"), "album_id", "album_name"))
+    lookup = albums.select(F.col("album_id").alias("__album"), "album_name", "album_sales_in_million")
+    pairs = join_lookup(rows.select("artist_id", "album_id").distinct(), lookup, "album_id", "__album", how="inner")
+    totals = pairs.groupBy("artist_id").agg(F.count(F.lit(1)).alias("albums"), F.coalesce(F.sum(sold), F.lit(0)).alias("total_sales_in_million"), best.alias("best"))
+    return names.join(totals, "artist_id", "left").select(
+        "artist_id", "artist_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("albums", "total_sales_in_million")],
+        F.col("best.album_id").alias("best_album_id"), F.col("best.album_name").alias("best_album_name"))
+
+
+def gold_artist_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists ranked by the sales of their albums; equal sales share a rank."""
+    artists, albums, _ = _inputs(spark, data_dir)
+    sales, target = artist_sales(artists, albums), fresh_dir(spark, "artist_sales")
+    sales.write.parquet(target)
+    return _replace_gold(spark, "chart", with_rank(spark.read.schema(sales.schema).parquet(target), "total_sales_in_million", "sales_rank"))
+
+
 def gold_artist_clean_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold metrics per cleaned genre: genre text trimmed and lower-cased, so
     variants such as ``'rock '`` and ``'ROCK'`` form one group."""
@@ -326,6 +354,17 @@ GOLD_ARTIST_CLEAN_GENRE_METRICS_SQL = _METRICS_SQL.replace(
     "FROM (SELECT *, lower(trim(artist_genre)) AS genre_key FROM (" + _SILVER_SQL + ")) GROUP BY {key}").format(
     key="genre_key")
 
+GOLD_ARTIST_CHART_SQL = """
+    WITH pairs AS (SELECT DISTINCT artist_id, b.* FROM artist_loads a JOIN albums b USING (album_id) WHERE artist_id IS NOT NULL),
+    best AS (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY album_sales_in_million DESC NULLS LAST, album_id) AS place FROM pairs),
+    names AS (SELECT artist_id, artist_name, row_number() OVER (PARTITION BY artist_id ORDER BY artist_name IS NULL, landed_at DESC, artist_name) AS place
+              FROM artist_loads WHERE artist_id IS NOT NULL),
+    sales AS (SELECT n.artist_id, any_value(n.artist_name) AS artist_name, count(b.album_id) AS albums,
+                     CAST(coalesce(sum(b.album_sales_in_million), 0) AS BIGINT) AS total_sales_in_million,
+                     min(b.album_id) FILTER (WHERE b.place = 1) AS best_album_id, min(b.album_name) FILTER (WHERE b.place = 1) AS best_album_name
+              FROM names n LEFT JOIN best b ON b.artist_id = n.artist_id WHERE n.place = 1 GROUP BY n.artist_id)
+    SELECT *, rank() OVER (ORDER BY total_sales_in_million DESC) AS sales_rank FROM sales"""
+
 ARTIST_QUALITY_METRICS_SQL = """
     SELECT 'valid_artist_id' AS rule, 'drop' AS action,
            count(*) FILTER (WHERE artist_id IS NOT NULL) AS passed_records,

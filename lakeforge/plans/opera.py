@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeforge.operators.cdc import apply_changes, is_delete, split_unappliable
+from lakeforge.operators.cdc import apply_changes, is_delete, latest_per_key, split_unappliable
+from lakeforge.operators.erasure import erase_keys
 from lakeforge.operators.maintenance import compact_files, zorder_cluster
-from lakeforge.operators.versioned import VersionedTable
+from lakeforge.operators.near_names import near_names
+from lakeforge.operators.versioned import VersionedTable, by_key
 from lakeforge.session import fresh_dir
 from lakeforge.sources.tables import read_table
 
@@ -46,6 +48,52 @@ def cdc_opera_artists_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read()
 
 
+def erase_deleted_artists(bronze: VersionedTable, current: VersionedTable, quarantine: VersionedTable, record_dir: str) -> None:
+    """Erase the artists whose latest change is a delete from all three tables, older versions included.
+
+    Artists known only from changes that cannot be applied stay, and so do changes without an artist id.
+    """
+    applicable, _ = split_unappliable(bronze.read().select(*KEYS, *SEQUENCE, "operation"), KEYS, SEQUENCE)
+    deleted = latest_per_key(applicable, KEYS, SEQUENCE).filter(is_delete("operation"))
+    erase_keys({"current": current, "quarantine": quarantine, "bronze": bronze}, deleted, "artist_id", record_dir)
+
+
+def opera_artists_erase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw change table after deleted artists were erased from it, from the current artists and from the quarantine."""
+    changes = read_table(spark, data_dir, "artist_changes")
+    published, _, unappliable = apply_artist_changes(changes)
+    root = fresh_dir(spark, "opera_erase")
+    bronze, current, quarantine = [VersionedTable(spark, f"{root}/{name}") for name in ("bronze", "current", "quarantine")]
+    for table, rows in ((bronze, changes), (current, published), (quarantine, unappliable)):
+        table.commit(rows, "CREATE TABLE AS SELECT", parts=by_key(KEYS))
+    erase_deleted_artists(bronze, current, quarantine, f"{root}/erasures")
+    return bronze.read()
+
+
+def duplicate_artists(current: DataFrame) -> DataFrame:
+    """Artists whose full name equals another's, or differs from it by one character, with the closest of them.
+
+    Case and extra spaces don't count. Artists without a name or surname are left out.
+    """
+    spaced = F.regexp_replace(F.concat_ws(" ", "artist_name", "artist_surname"), " +", " ")
+    artists = current.filter("artist_name IS NOT NULL AND artist_surname IS NOT NULL").select("artist_id", F.lower(F.trim(spaced)).alias("full_name"))
+    names = artists.groupBy("full_name").agg(F.count(F.lit(1)).alias("n"), F.min("artist_id").alias("first"))
+    pairs = near_names(names.select("full_name"), "full_name")
+    others = names.select(F.col("full_name").alias("other"), F.col("n").alias("near_name"), F.col("first").alias("near_id"))
+    near = pairs.join(others, "other").groupBy("full_name").agg(F.sum("near_name").alias("near_name"), F.min("near_id").alias("near_id"))
+    named = artists.join(names, "full_name")
+    second = named.filter("artist_id != first").groupBy("full_name").agg(F.min("artist_id").alias("second"))
+    found = named.join(near, "full_name", "left").join(second, "full_name", "left")
+    return found.filter("n > 1 OR near_id IS NOT NULL").select(
+        "artist_id", "full_name", (F.col("n") - 1).alias("same_name"), F.coalesce("near_name", F.lit(0)).alias("near_name"),
+        F.expr("CASE WHEN artist_id != first THEN first ELSE coalesce(second, near_id) END").alias("closest_id"))
+
+
+def opera_duplicate_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current opera artists who may be registered twice."""
+    return duplicate_artists(cdc_opera_artists_apply(spark, data_dir))
+
+
 def artist_periods(history: DataFrame) -> DataFrame:
     """The values of every artist with the period in which they held; deletes only end periods."""
     return history.filter(~is_delete("operation")).select(*CURRENT_COLUMNS, "valid_from", "valid_to")
@@ -178,6 +226,23 @@ _CURRENT_SQL = """
         FROM artist_changes WHERE artist_id IS NOT NULL AND operation_date IS NOT NULL)
     WHERE rn = 1 AND operation IS DISTINCT FROM 'DELETE'"""
 CDC_OPERA_ARTISTS_APPLY_SQL = _CURRENT_SQL
+OPERA_ARTISTS_ERASE_SQL = """
+    SELECT * FROM artist_changes WHERE artist_id IS NULL OR artist_id NOT IN (
+        SELECT artist_id FROM artist_changes WHERE artist_id IS NOT NULL AND operation_date IS NOT NULL GROUP BY artist_id
+        HAVING arg_max(coalesce(operation, ''), (operation_date, change_id)) = 'DELETE')"""
+OPERA_DUPLICATE_ARTISTS_SQL = """
+    WITH a AS (SELECT artist_id, lower(trim(regexp_replace(artist_name || ' ' || artist_surname, ' +', ' ', 'g'), ' ')) AS full_name
+               FROM (""" + _CURRENT_SQL + """) WHERE artist_name IS NOT NULL AND artist_surname IS NOT NULL),
+    n AS (SELECT full_name, count(*) AS n, min(artist_id) AS first FROM a GROUP BY full_name),
+    cuts AS (SELECT full_name, n, first, i, CASE WHEN i = 0 THEN full_name ELSE left(full_name, i - 1) || substr(full_name, i + 1) END AS cut
+             FROM (SELECT *, CAST(unnest(range(0, length(full_name) + 1)) AS INT) AS i FROM n)),
+    p AS (SELECT DISTINCT x.full_name, y.full_name AS other, y.n, y.first FROM cuts x JOIN cuts y ON x.cut = y.cut AND x.full_name != y.full_name
+          AND (x.i = y.i OR x.i = 0 OR y.i = 0)),
+    near AS (SELECT full_name, sum(n) AS near_name, min(first) AS near_id FROM p GROUP BY full_name)
+    SELECT a.artist_id, a.full_name, (SELECT count(*) FROM a b WHERE b.full_name = a.full_name) - 1 AS same_name,
+           CAST(coalesce(near_name, 0) AS BIGINT) AS near_name,
+           coalesce((SELECT min(b.artist_id) FROM a b WHERE b.full_name = a.full_name AND b.artist_id != a.artist_id), near_id) AS closest_id
+    FROM a LEFT JOIN near USING (full_name) WHERE closest_id IS NOT NULL"""
 OPERA_ARTIST_HISTORY_SQL = """
     WITH counting AS (
         SELECT * FROM artist_changes WHERE artist_id IS NOT NULL AND operation_date IS NOT NULL

@@ -56,6 +56,27 @@ def sales_insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def write_days(sales_rows: DataFrame, folder: str) -> None:
+    """Write sales into ``folder``, which keeps the files of each sale date apart. Dates that occur replace all that was there.
+
+    Files of other dates stay as they are, and an empty delivery changes nothing. Spark puts the new files in place once all are
+    written, so a load that fails before leaves the old rows readable.
+    """
+    (sales_rows.hint("rebalance", "sale_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("sale_date").parquet(folder))
+
+
+def reload_days(delivery: DataFrame, folder: str) -> None:
+    """Replace the days in ``delivery`` whole; one with rows without a date fails, as they name no day."""
+    dated = F.coalesce("sale_date", F.raise_error(F.lit("the delivery has rows without a sale date")).cast("date"))
+    write_days(delivery.withColumn("sale_date", dated), folder)
+
+
+def read_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales in a folder divided by day."""
+    return spark.read.schema(SALES_DDL).parquet(folder).select(*[c.split()[0] for c in SALES_DDL.split(", ")])
+
+
 def sales_cluster_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table with its files laid out by product and date; ``data_file`` names each row's file."""
     table = sales_table(spark, data_dir)

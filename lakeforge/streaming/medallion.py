@@ -47,6 +47,10 @@ class MedallionLayout:
     def silver(self) -> str:
         return self.path("silver")
 
+    @property
+    def quarantine(self) -> str:
+        return self.path("quarantine")
+
     @property
     def rule_counts(self) -> str:
         return self.path("rule_counts")
@@ -92,6 +96,15 @@ def append_silver(bronze: DataFrame, albums: DataFrame, producers: DataFrame, la
     return {rule.name: dropped() - before}
 
 
+def append_quarantine(spark: SparkSession, layout: MedallionLayout) -> None:
+    """Append new bronze rows that the silver rule drops to the quarantine table, as they are.
+
+    The stream has its own checkpoint, so it can be run at any time and again without loss or repeats.
+    """
+    bronze = spark.readStream.schema(bronze_schema(spark)).options(**ANY_AGE).parquet(layout.bronze)
+    run_to_table(bronze.filter(~VALID_ARTIST_ID.passes()), layout.quarantine, layout.checkpoint("quarantine"))
+
+
 def artist_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver artist table, appended from the bronze rows by a stream with its own checkpoint."""
     albums, producers = read_table(spark, data_dir, "albums"), read_table(spark, data_dir, "producers")
