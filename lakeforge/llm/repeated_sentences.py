@@ -15,8 +15,11 @@ from lakeforge.llm.text import mixed, utf8
 
 #: Any so many words in a row hold the end of a piece.
 REACH = 12
+#: Windows of one word grow to ``REACH`` words by these steps, none larger than the window before it.
+STEPS = (1, 2, 4, 4)
 #: An odd number, so it has an inverse modulo 2 to the 64.
 BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 WHITE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 #: How well a piece ends behind a word, by the word's last byte: 0 at a sentence's end, 1 at a comma or the like.
 RANK = np.array([0 if c in b".!?" else 1 if c in b",;:" else 2 for c in range(256)], np.uint64)
@@ -31,18 +34,17 @@ def piece_ends(data: bytes, starts: np.ndarray, codes: np.ndarray) -> np.ndarray
     """
     letters = np.frombuffer(data, np.uint8)
     white = WHITE[letters]
-    rank = RANK[letters[np.flatnonzero(~white & np.append(white[1:], True))]]
+    rank = RANK[letters[np.flatnonzero(~white & np.concatenate([white[1:], [True]]))]]
     behind = np.searchsorted(starts, np.flatnonzero(letters == 10))
     rank[behind[behind > 0] - 1] = 0
     keys = np.where(rank == 0, np.uint64(0), rank << np.uint64(62) | codes >> np.uint64(2))
     ends = rank == 0
-    n = len(keys) - REACH + 1
-    if n > 0:
-        least, place = keys[:n], np.zeros(n, np.int64)
-        for k in range(1, REACH):
-            lower = keys[k : k + n] <= least
-            least, place = np.where(lower, keys[k : k + n], least), np.where(lower, k, place)
-        ends[place + np.arange(n)] = True
+    if len(keys) >= REACH:
+        least, place = keys, np.arange(len(keys))
+        for step in STEPS:  # the last of the least keys in windows that grow by each step
+            later = least[step:] <= least[:-step]
+            least, place = np.where(later, least[step:], least[:-step]), np.where(later, place[step:], place[:-step])
+        ends[place] = True
     ends[-1] = True
     return ends
 
@@ -59,7 +61,7 @@ def runs(text: str | None, words: int) -> tuple[bytes, np.ndarray, np.ndarray, n
     if n < max(1, words):
         return data, np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, 2), np.int64)
     white = WHITE[np.frombuffer(data, np.uint8)]
-    starts = np.flatnonzero(~white & np.insert(white[:-1], 0, True))
+    starts = np.flatnonzero(~white & np.concatenate([[True], white[:-1]]))
     codes = mixed(np.fromiter(map(crc32, tokens), np.uint64, n) + np.uint64(1))
     bounds = np.append(0, np.flatnonzero(piece_ends(data, starts, codes)) + 1)
     to = np.searchsorted(bounds, bounds[:-1] + words)
@@ -68,7 +70,7 @@ def runs(text: str | None, words: int) -> tuple[bytes, np.ndarray, np.ndarray, n
     begin, end = np.divmod(np.unique(begin * (n + 1) + end), n + 1)
     # A running sum of word hashes, each times a power that marks its place, gives any run's hash.
     powers = np.cumprod(np.full(n, BASE, np.uint64))
-    back_again = np.cumprod(np.full(n, pow(BASE, -1, 1 << 64), np.uint64))
+    back_again = np.cumprod(np.full(n, INVERSE, np.uint64))
     totals = np.append(np.uint64(0), np.cumsum(codes * powers, dtype=np.uint64))
     return data, starts, mixed((totals[end] - totals[begin]) * back_again[begin]).view(np.int64), np.stack([begin, end], axis=1)
 
@@ -105,13 +107,27 @@ def drop_repeated_sentences(docs: DataFrame, words: int = 25) -> DataFrame:
     keep = [c for c in docs.columns if c not in ("n_removed", "text")]
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, codes, places, size = [], [], [], 0
+
+        def frame() -> pd.DataFrame:
+            doc_id = pd.Series(ids, dtype="Int64").repeat([len(x) for x in codes])
+            return pd.DataFrame({"run": np.concatenate(codes), "doc_id": doc_id.array, "at": np.concatenate(places)})
+
         for batch in batches:
             for i, text in zip(batch["doc_id"], batch["text"]):
                 _, _, found, spans = runs(text, words)
                 if len(found):
-                    yield pd.DataFrame({"run": found, "doc_id": pd.array([i] * len(found), "Int64"), "at": spans[:, 0]})
-
-    found = docs.select("doc_id", "text").mapInPandas(_joined(hashed), "run long, doc_id long, at long")
+                    ids.append(i)
+                    codes.append(found)
+                    places.append(spans[:, 0])
+                    size += len(found)
+                if size >= 50_000:
+                    yield frame()
+                    ids, codes, places, size = [], [], [], 0
+        if ids:
+            yield frame()
+
+    found = docs.select("doc_id", "text").mapInPandas(hashed, "run long, doc_id long, at long")
     place = F.struct("doc_id", "at")
     once = written(found.groupBy("run", "doc_id").agg(F.min("at").alias("at"), F.count("*").alias("n")), "sentence_runs")
     first = once.groupBy("run").agg(F.min(place).alias("first"), F.sum("n").alias("n")).filter("n > 1").drop("n")
@@ -133,20 +149,3 @@ def drop_repeated_sentences(docs: DataFrame, words: int = 25) -> DataFrame:
     schema = ", ".join([*(f"`{c}` {t}" for c, t in docs.dtypes if c in keep), "text string, n_removed long"])
     joined = docs.select(*keep, "text").join(cut.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id"), "left").select(*keep, "text", "__cut")
     return joined.mapInPandas(removed, schema).select(*[c for c in docs.columns if c != "n_removed"], "n_removed")
-
-
-def _joined(make):
-    """Gather the small frames that ``make`` yields into frames of some size."""
-
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for frame in make(batches):
-            held.append(frame)
-            size += len(frame)
-            if size >= 50_000:
-                yield pd.concat(held)
-                held, size = [], 0
-        if held:
-            yield pd.concat(held)
-
-    return gather
