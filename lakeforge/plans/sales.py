@@ -4,6 +4,8 @@ generated columns, constraints, partitioned tables and CSV round trips.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +58,41 @@ def sales_insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def monthly_units_forecast(sales_rows: DataFrame, first: str, until: str, half_life: int = 24) -> DataFrame:
+    """Units that each product may sell in any month from ``until`` on, judged by the months from ``first`` to then.
+
+    This is the average month, in which a month counts half as much as one ``half_life`` months later. Both dates are first
+    days of months. Products are told apart without case and outer spaces. Those sold only before ``first`` get 0.
+    """
+    start, end = date.fromisoformat(first), date.fromisoformat(until)
+    months = (end.year - start.year) * 12 + end.month - start.month
+    total = sum(0.5 ** (age / half_life) for age in range(1, months + 1))
+    age = (F.lit(end.year) - F.year("sale_date")) * 12 + end.month - F.month("sale_date")
+    units = F.when(F.col("sale_date") >= F.lit(start), F.col("quantity") * F.pow(F.lit(0.5), age / half_life))
+    rows = sales_rows.filter(F.col("product").isNotNull() & (F.col("sale_date") < F.lit(end)))
+    return rows.groupBy(F.lower(F.trim("product")).alias("product")).agg((F.coalesce(F.sum(units), F.lit(0.0)) / total).alias("forecast_units"))
+
+
+def for_months(forecast: DataFrame, first: str, last: str) -> DataFrame:
+    """One row per product and month."""
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month"))
+    return forecast.select("product", F.explode(months).alias("month"), "forecast_units")
+
+
+def sales_units_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would have been forecast for the last three months of 2024, beside the units sold in them.
+
+    Also writes the forecast for the three months after, from all sales.
+    """
+    rows = sales(spark, data_dir)
+    ahead = monthly_units_forecast(rows, "2022-01-01", "2025-01-01")
+    VersionedTable(spark, fresh_dir(spark, "units_forecast")).commit(for_months(ahead, "2025-01-01", "2025-03-01"), "CREATE OR REPLACE TABLE AS SELECT")
+    past = for_months(monthly_units_forecast(rows, "2022-01-01", "2024-10-01"), "2024-10-01", "2024-12-01")
+    sold = rows.filter("sale_date >= '2024-10-01'").groupBy(F.lower(F.trim("product")).alias("product"), F.trunc("sale_date", "month").alias("month")).agg(
+        F.sum("quantity").alias("actual_units"))
+    return past.join(sold, ["product", "month"], "left").fillna(0, ["actual_units"])
+
+
 def write_days(sales_rows: DataFrame, folder: str) -> None:
     """Write sales into ``folder``, which keeps the files of each sale date apart. Dates that occur replace all that was there.
 

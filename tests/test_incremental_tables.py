@@ -1,4 +1,4 @@
-"""Whole days are replaced alone, and suppliers keep their keys from load to load."""
+"""Tables that later loads extend or replace in part, and a forecast held against what was sold."""
 
 from datetime import date, datetime
 
@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeforge.operators.versioned import VersionedTable
-from lakeforge.plans.purchases import load_keyed_orders
-from lakeforge.plans.sales import SALES_DDL, read_days, reload_days, write_days
+from lakeforge.plans.purchases import close_months, load_keyed_orders, spend_ledger
+from lakeforge.plans.sales import SALES_DDL, read_days, reload_days, sales_units_forecast, write_days
 from lakeforge.sources.filesystem import file_inventory
+from lakeforge.sources.tables import read_table
 
 
 def test_reload_touches_only_delivered_days(spark, workdir):
@@ -52,3 +53,24 @@ def test_suppliers_keep_their_keys(spark, workdir):
         got = {r.order_id: (r.supplier_name, r.supplier_key) for r in orders.read().collect()}
         assert got == {i: (name, after.get(name)) for i, name in {1: "acme", 2: "acme", 3: None, 4: None, 5: "cedar", 6: "acme"}.items()}
     assert suppliers.read().filter(F.col("supplier_name") == "acme").first().first_landed_at == datetime(2024, 1, 1)
+
+
+def test_closed_months_never_change(spark, data_dir, workdir):
+    purchases = read_table(spark, data_dir, "purchases")
+    ledger = VersionedTable(spark, workdir)
+    close_months(ledger, purchases.filter("landed_at < timestamp'2023-06-01 00:00:00 UTC'"))
+    closed = {tuple(r) for r in ledger.read().collect()}
+    for _ in range(2):
+        close_months(ledger, purchases)
+        assert ledger.latest().version == 1
+    found = {tuple(r) for r in ledger.read().collect()}
+    assert closed < found and {r[:3] for r in found} == {tuple(r)[:3] for r in spend_ledger(purchases).collect()}
+
+
+def test_forecast_is_as_good_as_the_plain_average(spark, data_dir):
+    rows = sales_units_forecast(spark, data_dir).collect()
+    past = read_table(spark, data_dir, "product_sales").filter("sale_date >= '2022-01-01' AND sale_date < '2024-10-01' AND product IS NOT NULL")
+    average = {r[0]: (r[1] or 0) / 33 for r in past.groupBy(F.lower(F.trim("product"))).agg(F.sum("quantity")).collect()}
+    assert len(rows) == 3 * len({r["product"] for r in rows}) > 0
+    error = sum((r.forecast_units - r.actual_units) ** 2 for r in rows)
+    assert error <= 1.25 * sum((average.get(r["product"], 0) - r.actual_units) ** 2 for r in rows)
