@@ -1,4 +1,4 @@
-"""Near-duplicate documents by Jaccard similarity of word n-grams, found with MinHash signatures in bands of one length."""
+"""Near-duplicate documents by Jaccard similarity of word n-grams, found with a forest of MinHash prefix trees."""
 
 from __future__ import annotations
 
@@ -9,12 +9,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.blocks import classes, linked_in_groups
-from lakeforge.llm.components import components
+from lakeforge.llm.blocks import classes
+from lakeforge.llm.ordering import numbered
 from lakeforge.llm.storage import written
 from lakeforge.llm.text import mixed, shingles
 
+#: Trees in the forest, and values in a signature: eight of eight bits fill a 64-bit number.
 TREES, LONGEST = 16, 8
+#: Texts in a block. Two blocks at most are compared in one task.
+BLOCK = 512
 SEEDS = np.random.default_rng(8).integers(1, 1 << 63, TREES * LONGEST, dtype=np.uint64)
 
 
@@ -30,20 +33,21 @@ def prefix_length(similarity: float, recall: float) -> int:
     return length
 
 
-def signature(values: np.ndarray, length: int) -> list[int]:
-    """For each tree, a hash of the first ``length`` minima of the shingles under its own orders."""
-    out = []
-    for tree in range(TREES):
-        code = np.uint64(tree + 1)
-        for seed in SEEDS[tree * LONGEST : tree * LONGEST + length]:
-            least = ((values ^ seed) * np.uint64(0xFF51AFD7ED558CCD)).min()
-            code = mixed(np.array([code ^ least]))[0]
-        out.append(int(code.view(np.int64)))
-    return out
+def signatures(values: np.ndarray) -> np.ndarray:
+    """One number for each tree: eight bits of the least shingle under each of eight orders, the first on top.
+
+    Sorted, a tree's numbers are the leaves of its prefix trie, and texts below one branch share the upper bits.
+    """
+    least = np.full(len(SEEDS), np.iinfo(np.uint64).max)
+    for at in range(0, len(values), 2048):
+        part = (values[None, at : at + 2048] ^ SEEDS[:, None]) * np.uint64(0xFF51AFD7ED558CCD)
+        least = np.minimum(least, part.min(axis=1))
+    return (mixed(least) >> np.uint64(56)).astype(np.uint8).reshape(TREES, LONGEST).view(">u8")[:, 0].astype(np.uint64)
 
 
-def linked(sets: list[np.ndarray], sizes: np.ndarray, least: float) -> np.ndarray:
-    """Which pairs of sets have a Jaccard similarity of ``least`` or more, by exact counts."""
+def similarities(sets: list[np.ndarray]) -> np.ndarray:
+    """The Jaccard similarity of each two sets, by exact counts."""
+    sizes = np.array([len(x) for x in sets], np.float32)
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     many = np.bincount(column)
@@ -58,15 +62,75 @@ def linked(sets: list[np.ndarray], sizes: np.ndarray, least: float) -> np.ndarra
         part = np.zeros((len(sets), 8192 if b < len(column) else int(column[-1]) - at + 1), np.float32)
         part[row[a:b], column[a:b] - at] = 1
         both += part @ part.T
-    return both >= least * (sizes[:, None] + sizes[None, :] - both) - 1e-6
-
-
-def _near(least: float):
-    def near(rows: pd.DataFrame) -> np.ndarray:
-        sets = [shingles(x) for x in rows["text"]]
-        return linked(sets, np.array([len(x) for x in sets], np.float32), least)
-
-    return near
+    return both / (sizes[:, None] + sizes[None, :] - both)
+
+
+def share_prefix(trees: np.ndarray, length: int) -> np.ndarray:
+    """Which pairs of rows have the first ``length`` values in common in any tree."""
+    found = np.zeros((len(trees), len(trees)), bool)
+    for prefix in (trees >> np.uint64(64 - 8 * length)).T:
+        found |= prefix[:, None] == prefix[None, :]
+    return found
+
+
+def groups_of(linked: np.ndarray) -> np.ndarray:
+    """For each row the smallest row that links lead to."""
+    root = np.arange(len(linked))
+    while True:
+        new = np.minimum(root, np.where(linked, root[None, :], len(root)).min(axis=1))
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
+def compare(rows: pd.DataFrame, length: int, known: int | None, least: float) -> pd.DataFrame:
+    """Links among the texts of one block, or between two, that share a prefix of ``length`` but none of ``known`` values."""
+    rows = rows.drop_duplicates("node", ignore_index=True)
+    trees = np.stack(rows["trees"].to_numpy()).astype(np.int64).view(np.uint64)
+    pending = share_prefix(trees, length)
+    if known:
+        pending &= ~share_prefix(trees, known)
+    if rows["low"].iloc[0] != rows["high"].iloc[0]:
+        block = rows["block"].to_numpy()
+        pending &= block[:, None] != block[None, :]
+    np.fill_diagonal(pending, False)
+    near, lowest = np.zeros_like(pending), 1.0
+    group = groups_of(pending)
+    order = np.argsort(group, kind="stable")
+    for at in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+        if len(at) > 1:
+            alike = similarities([shingles(x) for x in rows["text"].iloc[at]])
+            some = pending[np.ix_(at, at)] & (alike >= np.float32(least))
+            near[np.ix_(at, at)] = some
+            lowest = min(lowest, float(alike[some].min(initial=1)))
+    nodes = rows["node"].to_numpy()
+    found = pd.DataFrame({"node": nodes, "links": near @ rows["copies"].to_numpy(), "root": nodes[groups_of(near)], "lowest": lowest})
+    return found[near.any(axis=1)]
+
+
+def links_at(nodes: DataFrame, texts: DataFrame, length: int, known: int | None, least: float) -> DataFrame:
+    """Links between texts that share a prefix of ``length`` values in any tree, but none of ``known`` values.
+
+    Texts are put in an order that keeps those below one branch together, and cut into blocks. A
+    text is sent only to pairs of blocks that a branch above it spans, so a chain of branches
+    costs no more than the branches themselves, and each pair of texts is compared once.
+    """
+    branch = ["tree", "prefix"]
+    paths = nodes.select("node", F.posexplode("trees").alias("tree", "path")).withColumn("prefix", F.shiftrightunsigned("path", 64 - 8 * length))
+    longer = F.shiftrightunsigned("path", 64 - 8 * (known or LONGEST))
+    shared = paths.groupBy(*branch).agg(F.min("node").alias("first"), F.count("*").alias("n"), (F.min(longer) != F.max(longer)).alias("forks"))
+    shared = shared.filter("n > 1 and forks" if known else "n > 1").select(*branch, "first")
+    paths = written(paths.join(shared, branch).select("node", *branch, "first"), "branches")
+    order = numbered(paths.groupBy("node").agg(F.min("first").alias("first")), F.col("first"), F.col("node"))
+    paths = paths.join(order.select("node", F.expr(f"place div {BLOCK}").alias("block")), "node").select("node", "block", *branch)
+    spans = paths.groupBy(*branch).agg(F.collect_set("block").alias("others"))
+    units = paths.join(spans, branch).select("node", "block", F.explode("others").alias("other")).distinct()
+    units = units.select("node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    rows = units.join(nodes.withColumnRenamed("doc_id", "id"), "node").join(texts, "body").filter("id <=> doc_id")
+    found = rows.select("node", "copies", "trees", "text", "block", "low", "high").groupBy("low", "high").applyInPandas(
+        lambda unit: compare(unit, length, known, least), "node long, links long, root long, lowest double")
+    return written(found, "links")
 
 
 def ngram_jaccard_join(docs: DataFrame, least: float = 0.8, recall: float = 0.995) -> DataFrame:
@@ -76,13 +140,14 @@ def ngram_jaccard_join(docs: DataFrame, least: float = 0.8, recall: float = 0.99
     ``least`` or more; ``n_links`` counts a document's links, and ``class_id`` is the smallest
     ``doc_id`` that links lead to. Texts with equal sets are compared once, with the number of
     copies as weight. Texts without words (null, empty) link with nothing. Rows that share a
-    ``doc_id`` stay separate rows. Other columns are left out.
+    ``doc_id`` stay separate rows. Other columns are left out. An empty table gives an empty result.
 
-    Sets are named by 64-bit hashes. Texts that share a prefix of a signature in any tree come
-    into one group, and all texts of a group are compared exactly, in blocks: a group's work is
-    split over many tasks, and pairs are counted without being written out.
+    Every text has a signature in each tree of a forest. Texts that share whole signatures are
+    compared first, exactly. The least similar link found tells how short prefixes must be to
+    find such links with the target ``recall``; texts that share a prefix of that length come
+    next, until no link asks for shorter ones. Whole signatures find 19 of 20 pairs even at a
+    similarity of 0.8, so links that ask for shorter prefixes show up unless there are hardly any.
     """
-    length = prefix_length(least, recall)
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -90,20 +155,20 @@ def ngram_jaccard_join(docs: DataFrame, least: float = 0.8, recall: float = 0.99
             for doc_id, text, body in zip(batch["doc_id"], batch["text"], batch["body"]):
                 values = shingles(text)
                 node = int((mixed(values + np.uint64(9)).sum() ^ np.uint64(len(values))).view(np.int64)) if len(values) else None
-                out.append((doc_id, body, node, signature(values, length) if len(values) else None))
-            yield pd.DataFrame(out, columns=["doc_id", "body", "node", "prefixes"]).astype({"doc_id": "Int64", "node": "Int64"})
+                out.append((doc_id, body, node, signatures(values).view(np.int64) if len(values) else None))
+            yield pd.DataFrame(out, columns=["doc_id", "body", "node", "trees"]).astype({"doc_id": "Int64", "node": "Int64"})
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("body"))
-    signed_docs = written(texts.mapInPandas(signed, "doc_id long, body long, node long, prefixes array<long>"), "signatures")
+    signed_docs = written(texts.mapInPandas(signed, "doc_id long, body long, node long, trees array<long>"), "signatures")
     nodes = signed_docs.filter("node is not null").groupBy("node").agg(
-        F.min_by(F.struct("doc_id", "body"), F.coalesce("doc_id", F.lit((1 << 63) - 1))).alias("first"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes"))
-    nodes = written(nodes.select("node", "first.*", "copies", "prefixes"), "texts")
-    prefixes = nodes.select("node", F.explode("prefixes").alias("prefix"))
-    shared = prefixes.groupBy("prefix").agg(F.min("node").alias("low"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    groups = written(components(prefixes.join(shared, "prefix").filter("node != low").select("node", "low")), "groups")
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    members = groups.join(nodes.drop("prefixes"), "node").withColumnRenamed("doc_id", "id").join(texts, ["body"]).filter("id <=> doc_id").select("node", "copies", "component", "text")
-    named = classes(nodes, linked_in_groups(members, sizes, "component", _near(least)), "doc_id")
+        F.min_by(F.struct("doc_id", "body"), F.coalesce("doc_id", F.lit((1 << 63) - 1))).alias("first"), F.count("*").alias("copies"), F.first("trees").alias("trees"))
+    nodes = written(nodes.select("node", "first.*", "copies", "trees"), "texts")
+    length, known = LONGEST, None
+    found = links_at(nodes, texts, length, known, least)
+    while (shorter := prefix_length(found.agg(F.min("lowest")).first()[0] or 1.0, recall)) < length:
+        length, known = shorter, length
+        found = found.union(links_at(nodes, texts, length, known, least))
+    named = classes(nodes, found, "doc_id")
     return (signed_docs.select("doc_id", "node").join(named, "node", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
