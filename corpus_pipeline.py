@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,21 @@ from lakeforge.llm import ngram_join, packing, queries, repeated_sentences, toxi
 from lakeforge.llm.storage import written
 
 
+def keeping_columns(docs: DataFrame, added: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` returns for ``docs``, with the columns of ``docs``, even those named like the ones it adds."""
+    aside = {name: f"__input_{name}" for name in added if name in docs.columns}
+    found = step(docs.withColumnsRenamed(aside)).drop(*added)
+    return found.withColumnsRenamed({there: name for name, there in aside.items()}).select(*docs.columns)
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are not predicted toxic."""
-    return toxicity.score_toxicity(docs, queries.labelled_texts(spark, folder)).filter("predicted = 0").select(*docs.columns)
+    """Documents that are not predicted toxic; null and empty texts are judged by the rate of toxic labels."""
+    labelled = queries.labelled_texts(spark, folder)
+    return keeping_columns(docs, ["score", "predicted", "evidence"], lambda rows: toxicity.score_toxicity(rows, labelled).filter("predicted = 0"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near copies."""
+    """One document of each class of near copies, that of the smallest id; texts without words all stay."""
     return ngram_join.drop_near_duplicates(docs)
 
 
@@ -27,7 +37,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents mixed to the target weights; those of scarce domains, languages and sources repeat."""
-    return queries.mix(docs).select(*docs.columns)
+    return keeping_columns(docs, ["epoch"], queries.mix)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
