@@ -15,6 +15,9 @@ from lakeforge.operators.versioned import Parts, VersionedTable
 STRETCH_SECONDS = 30 * 86_400
 STILL_OPEN = 1 << 30
 
+#: Keys with more changes than this are worked on day by day. There are few of them, so their list is broadcast.
+BUSY = 10_000
+
 
 def stretch(at: str) -> str:
     """SQL for the number of the 30 days that hold ``at``; open periods (NULL) come last."""
@@ -25,17 +28,20 @@ def periods(changes: DataFrame, keys: list[str], at: str, rank: str) -> DataFram
     """``changes`` with ``valid_from`` (in place of ``at``) and ``valid_to``, the key's next change or NULL.
 
     Of changes with equal ``keys`` and ``at`` only the one with the greatest ``rank`` counts, so repeated
-    deliveries collapse. Keys and ``at`` must not be NULL. The next change is looked for among the same day's
-    first, then in a table of the first changes per day, so a key with very many changes spreads over tasks.
+    deliveries collapse. Keys and ``at`` must not be NULL. Whole rows are shuffled once, by key. A key with
+    very many changes spreads over tasks by day, and a day's last change finds the next in a table of the
+    first changes per day.
     """
     rest = [c for c in changes.columns if c not in (*keys, at, rank)]
-    counting = (changes.groupBy(*keys, at).agg(F.max(F.struct(rank, *rest)).alias("__row"))
-                .select(*keys, "__row.*", F.col(at).alias("valid_from"), F.to_date(at).alias("__day")))
-    same_day = Window.partitionBy(*keys, "__day").orderBy("valid_from")
-    days = counting.groupBy(*keys, "__day").agg(F.min("valid_from").alias("__first"))
+    busy = changes.groupBy(*keys).agg(F.count("*").alias("__n")).filter(F.col("__n") > BUSY).select(*keys, F.lit(True).alias("__busy"))
+    split = changes.join(F.broadcast(busy), keys, "left").withColumn("__day", F.when(F.col("__busy"), F.to_date(at)))
+    days = split.filter("__busy").groupBy(*keys, "__day").agg(F.min(at).alias("__first"))
     days = days.select(*keys, "__day", F.lead("__first").over(Window.partitionBy(*keys).orderBy("__day")).alias("__later"))
-    found = counting.withColumn("__next", F.lead("valid_from").over(same_day)).join(days, [*keys, "__day"])
-    return found.withColumn("valid_to", F.coalesce("__next", "__later")).drop("__day", "__next", "__later")
+    # The last of the rows with equal keys and time has the greatest rank.
+    following = F.lead(at).over(Window.partitionBy(*keys, "__day").orderBy(at, rank, *rest))
+    counting = split.drop("__busy").withColumn("__next", following).filter(F.col("__next").isNull() | (F.col("__next") != F.col(at)))
+    return counting.join(days, [*keys, "__day"], "left").select(
+        *keys, rank, *rest, F.col(at).alias("valid_from"), F.coalesce("__next", "__later").alias("valid_to"))
 
 
 def add_changes(history: VersionedTable, changes: DataFrame, keys: list[str], at: str, rank: str,

@@ -1,10 +1,12 @@
 """Periods of keyed rows: any split and order of deliveries gives the same table. The changes are made up."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
+import lakeforge.operators.history
 from lakeforge.operators.history import add_changes, periods
 from lakeforge.operators.versioned import VersionedTable
 
@@ -40,6 +42,18 @@ def test_periods_equal_plain_computation(spark):
     assert periods(spark.createDataFrame([], SCHEMA), ["id"], "at", "change").count() == 0
 
 
+def test_keys_with_many_changes_give_the_same_periods(spark, monkeypatch):
+    rows = some_changes(random.Random(4), 300)
+    monkeypatch.setattr(lakeforge.operators.history, "BUSY", 60)
+    assert found(periods(spark.createDataFrame(rows, SCHEMA), ["id"], "at", "change")) == expected(rows)
+
+
+def test_whole_rows_are_shuffled_once(spark, capsys):
+    periods(spark.createDataFrame(some_changes(random.Random(1), 10), SCHEMA), ["id"], "at", "change").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("name#" in columns or "max#" in columns for columns in shuffled) == 1
+
+
 @pytest.mark.parametrize("seed", [2, 3])
 def test_any_split_and_order_gives_the_same_history(spark, workdir, seed):
     rng = random.Random(seed)
