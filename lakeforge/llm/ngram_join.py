@@ -109,6 +109,17 @@ def compare(rows: pd.DataFrame, length: int, known: int | None, least: float) ->
     return found[near.any(axis=1)]
 
 
+def blocks_to_meet(paths: DataFrame) -> DataFrame:
+    """One row for each node with ``others``, the blocks that its branches reach, each once.
+
+    ``paths`` has ``node``, its ``block``, and ``tree`` and ``prefix`` of each of its branches. Near copies share
+    branches in most trees, so their blocks are gathered before anything is sent to them.
+    """
+    branch = ["tree", "prefix"]
+    spans = paths.groupBy(*branch).agg(F.sort_array(F.collect_set("block")).alias("others"))
+    return paths.join(spans, branch).groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+
+
 def links_at(nodes: DataFrame, texts: DataFrame, length: int, known: int | None, least: float) -> DataFrame:
     """Links between texts that share a prefix of ``length`` values in any tree, but none of ``known`` values.
 
@@ -124,8 +135,7 @@ def links_at(nodes: DataFrame, texts: DataFrame, length: int, known: int | None,
     paths = written(paths.join(shared, branch).select("node", *branch, "first"), "branches")
     order = numbered(paths.groupBy("node").agg(F.min("first").alias("first")), F.col("first"), F.col("node"))
     paths = paths.join(order.select("node", F.expr(f"place div {BLOCK}").alias("block")), "node").select("node", "block", *branch)
-    spans = paths.groupBy(*branch).agg(F.collect_set("block").alias("others"))
-    units = paths.join(spans, branch).select("node", "block", F.explode("others").alias("other")).distinct()
+    units = blocks_to_meet(paths).select("node", "block", F.explode("others").alias("other"))
     units = units.select("node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     rows = units.join(nodes.withColumnRenamed("doc_id", "id"), "node").join(texts, "body").filter("id <=> doc_id")
     found = rows.select("node", "copies", "trees", "text", "block", "low", "high").groupBy("low", "high").applyInPandas(

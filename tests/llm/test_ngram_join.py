@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from lakeforge.llm.ngram_join import LONGEST, TREES, ngram_jaccard_join, prefix_length, signatures
+from lakeforge.llm.ngram_join import LONGEST, TREES, blocks_to_meet, ngram_jaccard_join, prefix_length, signatures
 
 
 def shingle_set(text):
@@ -54,6 +54,13 @@ def test_large_group_spans_blocks(spark):
     assert all(result[i][1] <= plain[i][1] for i in plain)
 
 
+def test_blocks_reached_in_many_trees_are_met_once(spark):
+    paths = [(node, node // 2, tree, 7) for node in range(6) for tree in range(TREES)] + [(5, 2, 0, 9), (6, 3, 0, 9)]
+    rows = blocks_to_meet(spark.createDataFrame(paths, "node LONG, block LONG, tree INT, prefix LONG")).collect()
+    assert sorted((r.node, r.block, sorted(r.others)) for r in rows) == [
+        *((node, node // 2, [0, 1, 2]) for node in range(5)), (5, 2, [0, 1, 2, 3]), (6, 3, [2, 3])]
+
+
 def test_signatures_share_prefixes_as_often_as_similarity_says():
     rng = np.random.default_rng(1)
     equal = np.zeros(LONGEST)
